@@ -31,7 +31,7 @@ NULL_MARKERS = (
 
 def is_marker(text: Column, markers: tuple[str, ...] = NULL_MARKERS) -> Column:
     """Whether the text is a null marker; null for null."""
-    return F.array_contains(_literal_array(markers), text)
+    return text.isin(_literals(markers))
 
 
 def is_missing(text: Column) -> Column:
@@ -50,6 +50,6 @@ def fill(value: Column | str, default: str | float) -> Column:
 
 
 @cache
-def _literal_array(values: tuple[str, ...]) -> Column:
-    # Each element costs several calls into the JVM, and nearly every column needs this array.
-    return F.lit(list(values))
+def _literals(values: tuple[str, ...]) -> list[Column]:
+    # Each literal costs several calls into the JVM, and nearly every column needs the same ones.
+    return [F.lit(value) for value in values]

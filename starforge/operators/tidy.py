@@ -1,7 +1,7 @@
 """Repairs applied to several columns at once."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from starforge.functions.nulls import null_if_marker
 from starforge.functions.parsing import parse_as
 from starforge.functions.text import strip
 
+Rule = Callable[[Column], Column]
+
 
 def text_columns(frame: DataFrame) -> list[str]:
     """The names of the string columns."""
@@ -19,7 +21,7 @@ def text_columns(frame: DataFrame) -> list[str]:
 
 def markers_to_null(frame: DataFrame) -> DataFrame:
     """Turn null markers into null in every string column."""
-    return frame.withColumns({name: _without_markers(name) for name in text_columns(frame)})
+    return repair(frame, **dict.fromkeys(text_columns(frame), null_if_marker))
 
 
 def apply_schema(text: DataFrame, schema: StructType) -> DataFrame:
@@ -29,16 +31,27 @@ def apply_schema(text: DataFrame, schema: StructType) -> DataFrame:
     return markers_to_null(text.withColumns(typed))
 
 
-def repair(frame: DataFrame, **rules: Callable[[Column], Column]) -> DataFrame:
+def repair(frame: DataFrame, /, **rules: Rule) -> DataFrame:
     """Replace each named column with its rule applied to it, as in ``repair(df, name=strip)``."""
-    return frame.withColumns({name: rule(F.col(name)) for name, rule in rules.items()})
+    return frame.withColumns({name: _applied(rule, name) for name, rule in rules.items()})
 
 
 def strip_columns(frame: DataFrame, *names: str) -> DataFrame:
     """Strip the named columns. A blank value ends as empty text, and null stays null."""
-    return frame.withColumns({name: strip(name) for name in names})
+    return repair(frame, **dict.fromkeys(names, strip))
+
+
+def evaluate_once(frame: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept from moving into the plan that computes them.
+
+    Spark pushes a filter down by copying the expressions behind its columns. For costly repairs
+    and filters that drop little, that multiplies the work, and it keeps the branches of a job
+    from sharing one shuffle. No filter moves below the output of a generator.
+    """
+    return frame.select(F.inline(F.array(F.struct("*"))))
 
 
-@cache
-def _without_markers(name: str) -> Column:
-    return null_if_marker(F.col("`" + name.replace("`", "``") + "`"))
+@lru_cache(maxsize=1024)
+def _applied(rule: Rule, name: str) -> Column:
+    # Building an expression takes many calls into the JVM, and tables share most of their rules.
+    return rule(F.col("`" + name.replace("`", "``") + "`"))

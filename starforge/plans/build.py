@@ -4,10 +4,11 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans.clean import read_clean_layer, write_clean_layer
+from starforge.plans.clean import export_clean_layer, read_clean_layer, write_clean_layer
 from starforge.plans.extract import RawLayer
 from starforge.plans.publish import export_star, load_star_table, loaded_tables
 from starforge.plans.star import read_star, write_star
@@ -55,7 +56,7 @@ class WarehouseBuild:
 
     def extract(self, workbooks: DataFrame) -> None:
         """Decode the workbooks into the raw layer."""
-        with self._step("extract"):
+        with self._step("extract", starts_build=True):
             self._raw_layer().extract(workbooks)
 
     def clean(self, raw: Tables | None = None) -> None:
@@ -75,7 +76,7 @@ class WarehouseBuild:
         exports = f"{self.folder}/export"
         if not self._finished("export"):
             with self._step("export"):
-                export_star(self.spark, read_star(self.spark, f"{self.folder}/star"), exports)
+                export_star(self.spark, self.star(), exports)
         for table in STAR_SCHEMAS:
             if table == stop_before:
                 return
@@ -83,6 +84,22 @@ class WarehouseBuild:
                 with self._step(table):
                     load_star_table(self.spark, table, exports, self.warehouse, "replace")
 
+    def star(self) -> Tables:
+        """The tables of the finished star layer."""
+        self._require("transform")
+        return read_star(self.spark, f"{self.folder}/star")
+
+    def export_csv(self, layer: Literal["raw", "clean", "star"], target: str) -> None:
+        """Write each table of a finished layer as header CSV."""
+        if layer == "raw":
+            self._require("extract")
+            self._raw_layer().export_csv(target)
+        elif layer == "clean":
+            self._require("clean")
+            export_clean_layer(self.spark, f"{self.folder}/clean", target)
+        else:
+            export_star(self.spark, self.star(), target)
+
     def next_step(self) -> str:
         """The first of ``STEPS`` that has not finished."""
         markers = self._markers()
@@ -90,15 +107,18 @@ class WarehouseBuild:
 
     @contextmanager
     def _step(self, step: str, starts_build: bool = False) -> Iterator[None]:
-        pending = self.next_step()
-        if not starts_build and STEPS.index(pending) < STEPS.index(step):
-            raise StageNotReady(f"Cannot start {step}: {pending} has not finished in {self.folder}")
-        # Input from elsewhere is not stored, so until it is cleaned there is nothing to resume.
+        if not starts_build:
+            self._require(STEPS[STEPS.index(step) - 1])
+        # The first step's input is not stored, so until it ends there is nothing to resume.
         self._mark(STEPS[0] if starts_build else step)
         logger.info("Starting %s in %s", step, self.folder)
         yield
         self._mark(STEPS[STEPS.index(step) + 1])
 
+    def _require(self, step: str) -> None:
+        if not self._finished(step):
+            raise StageNotReady(f"The step {self.next_step()} has not finished in {self.folder}.")
+
     def _finished(self, step: str) -> bool:
         return STEPS.index(step) < STEPS.index(self.next_step())
 

@@ -4,16 +4,15 @@ Later stages read the clean layer with null markers turned into null once more,
 makes new ones: a blank value is empty text in a clean table and null in everything built on it.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.operators.tidy import markers_to_null
+from starforge.operators.tidy import evaluate_once, markers_to_null
 from starforge.plans.cleaners import CLEANERS
 from starforge.schemas import CLEAN_SCHEMAS
 from starforge.session import run_concurrently
-from starforge.sinks.files import write_parquet
+from starforge.sinks.files import write_csv, write_parquet
 from starforge.sources.tables import LazyTables, Tables
+from starforge.storage import list_names
 
 
 def write_clean_layer(spark: SparkSession, raw: Tables, folder: str) -> Tables:
@@ -25,18 +24,25 @@ def write_clean_layer(spark: SparkSession, raw: Tables, folder: str) -> Tables:
     return dict(zip(raw, run_concurrently(spark, store, raw), strict=True))
 
 
-def read_clean_layer(
-    spark: SparkSession, folder: str, names: Iterable[str] = CLEAN_SCHEMAS
-) -> Tables:
+def read_clean_layer(spark: SparkSession, folder: str) -> Tables:
     """A stored clean layer, ready to build on."""
 
     def open_table(name: str) -> DataFrame:
         stored = spark.read.schema(CLEAN_SCHEMAS[name]).parquet(f"{folder}/{name}_clean")
         return markers_to_null(stored)
 
-    return LazyTables(names, open_table)
+    return LazyTables(CLEAN_SCHEMAS, open_table)
+
+
+def export_clean_layer(spark: SparkSession, folder: str, target: str) -> None:
+    """Write each table of a stored clean layer as header CSV, under the same name."""
+
+    def export(name: str) -> None:
+        write_csv(spark.read.parquet(f"{folder}/{name}"), f"{target}/{name}")
+
+    run_concurrently(spark, export, list_names(spark, folder))
 
 
 def clean_views(raw: Tables) -> Tables:
     """The same rows as a stored clean layer, cleaned as part of the job that reads them."""
-    return LazyTables(raw, lambda name: markers_to_null(CLEANERS[name](raw[name])))
+    return LazyTables(raw, lambda name: evaluate_once(markers_to_null(CLEANERS[name](raw[name]))))

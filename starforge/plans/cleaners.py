@@ -6,8 +6,10 @@ Columns that a cleaner does not know pass through.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.nulls import fill
@@ -17,7 +19,7 @@ from starforge.functions.text import strip, title_case
 from starforge.functions.values import clamp_floor
 from starforge.operators.dedupe import keep_first
 from starforge.operators.impute import impute_median, impute_nearest_mode
-from starforge.operators.tidy import markers_to_null, repair, strip_columns
+from starforge.operators.tidy import Rule, evaluate_once, markers_to_null, repair, strip_columns
 from starforge.plans import labels
 from starforge.plans.labels import UNKNOWN
 from starforge.schemas import ROW_ID
@@ -64,7 +66,8 @@ def clean_classrooms(raw: DataFrame) -> DataFrame:
 def clean_course_prerequisites(raw: DataFrame) -> DataFrame:
     """Remove repeated links, then strip the ids and drop courses that require themselves."""
     links = strip_columns(markers_to_null(raw).distinct(), "course_id", "prerequisite_course_id")
-    return links.where(differ_or_unknown(F.col("course_id"), F.col("prerequisite_course_id")))
+    two_courses = differ_or_unknown(F.col("course_id"), F.col("prerequisite_course_id"))
+    return evaluate_once(links).where(two_courses)
 
 
 def clean_courses(raw: DataFrame) -> DataFrame:
@@ -110,9 +113,8 @@ def clean_exam_schedule(raw: DataFrame) -> DataFrame:
         scheduled_date=parse_date,
         exam_type=lambda kind: title_case(strip(fill(kind, "Unknown Type"))),
     )
-    for column, placeholder in PLACEHOLDER_IDS.items():
-        exams = exams.where(is_not(F.col(column), placeholder))
-    return exams.distinct()
+    real_ids = (is_not(F.col(column), unwanted) for column, unwanted in PLACEHOLDER_IDS.items())
+    return evaluate_once(exams).where(reduce(and_, real_ids)).distinct()
 
 
 def clean_faculties(raw: DataFrame) -> DataFrame:
@@ -211,7 +213,7 @@ def clean_students(raw: DataFrame) -> DataFrame:
     return repair_students(raw).drop(ROW_ID).distinct()
 
 
-def _text_or(default: str) -> Callable[[Column], Column]:
+def _text_or(default: str) -> Rule:
     return lambda text: strip(fill(text, default))
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starforge.functions.nulls import fill
 from starforge.operators.tidy import apply_schema
-from starforge.schemas import FACT, STAR_SCHEMAS
-from starforge.session import run_concurrently
+from starforge.schemas import FACT, INT, LONG, STAR_SCHEMAS, TEXT, schema_of
+from starforge.session import run_concurrently, small_frame
 from starforge.sinks.catalog import Warehouse
 from starforge.sinks.files import write_csv
+from starforge.sinks.jdbc import JdbcWarehouse
 from starforge.sinks.tolerant import judge_files, load_judged
 from starforge.sources.csv_files import text_reader
 from starforge.sources.tables import LazyTables, Tables
@@ -74,6 +75,21 @@ def publish_star(
     }
 
 
+def append_to_external(
+    spark: SparkSession, star: Tables, warehouse: JdbcWarehouse, rejects_folder: str
+) -> DataFrame:
+    """Append the star to the existing tables of an outside warehouse, dimensions first.
+
+    Refused rows are stored under ``rejects_folder``. Returns the counts of each table.
+    """
+    counts = []
+    for order, name in enumerate(STAR_SCHEMAS, 1):
+        loaded, refused = warehouse.append(star[name], name, f"{rejects_folder}/{name}")
+        counts.append((name, order, loaded, refused.count()))
+    schema = schema_of(table_name=TEXT, load_order=INT, loaded_rows=LONG, refused_rows=LONG)
+    return small_frame(spark, counts, schema)
+
+
 def loaded_tables(spark: SparkSession, warehouse: Warehouse) -> Tables:
     """The star tables of a warehouse, registered in this session's catalog if need be."""
     return LazyTables(

@@ -27,6 +27,17 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Jobs share their cleaning steps, so compiled code is worth keeping, across streams too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# For data that fits one machine, where Spark's usual sizes would leave most cores idle.
+_LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -35,7 +46,17 @@ def start_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master``, whatever ``spark-submit`` chose applies."""
     builder = SparkSession.builder.appName("starforge").config(map=_DEFAULTS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_process(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        for key, value in (_LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores}).items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the application's own JVM, as in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

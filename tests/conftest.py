@@ -3,11 +3,14 @@ import os
 import pytest
 
 from starforge.session import start_session
+from tests.awkward_records import awkward_tables
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    # A task gets a second attempt, as on a cluster, so that tests can make one fail.
+    session = start_session("local[*,2]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -18,6 +21,26 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def small_data(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

@@ -4,10 +4,13 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starforge.schemas import DELIVERY_SCHEMAS, RAW_SCHEMAS, ROW_ID, STAR_INPUTS
 from starforge.session import small_frame
@@ -15,6 +18,10 @@ from starforge.session import small_frame
 STORED_SCHEMAS = {name: RAW_SCHEMAS[name] for name in STAR_INPUTS} | DELIVERY_SCHEMAS
 
 
+def frame(spark, schema: str, *rows: Sequence) -> DataFrame:
+    return small_frame(spark, rows, StructType.fromDDL(schema))
+
+
 def complete_rows(table: str, columns: str, rows: Iterable[Sequence]) -> list[tuple]:
     """Full rows of a raw table from some of its columns. Rows are numbered; the rest is null."""
     names = (RAW_SCHEMAS | DELIVERY_SCHEMAS)[table].names
@@ -66,10 +73,22 @@ def assert_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows. A ``fact_id`` need only run from 1 to n."""
     found = actual.toArrow()
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
+    assert len(found) == len(expected), f"{len(found)} rows, not {len(expected)}"
     if "fact_id" in found.column_names:
-        assert sorted(found["fact_id"].to_pylist()) == list(range(1, len(found) + 1))
+        assert np.array_equal(np.sort(found["fact_id"].to_numpy()), np.arange(len(found)) + 1)
         found, expected = found.drop_columns("fact_id"), expected.drop_columns("fact_id")
-    assert_rows(found, expected)
+    found, expected = _sorted(found), _sorted(expected)
+    for name in found.column_names:
+        left, right = found[name], expected[name]
+        if pa.types.is_floating(left.type):
+            agree = left.null_count == right.null_count and np.allclose(
+                left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True
+            )
+        else:
+            agree = left.equals(right)
+        if not agree:
+            # The slow comparison names the first row that differs.
+            assert_rows(found, expected)
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -85,6 +104,15 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    keys = {
+        name: pc.round(column, 7) if pa.types.is_floating(column.type) else column
+        for name, column in zip(table.column_names, table.columns, strict=True)
+        if not pa.types.is_list(column.type)
+    }
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)
