@@ -41,7 +41,7 @@ PLACEHOLDER_IDS = {
 MARK_KEY = ("student_id", "course_id", "session_date")
 
 
-def read_marks(raw: DataFrame) -> DataFrame:
+def repair_marks(raw: DataFrame) -> DataFrame:
     """Every attendance row that has a status, with date and status standardised."""
     return repair(
         markers_to_null(raw).dropna(subset="attendance_status"),
@@ -52,14 +52,18 @@ def read_marks(raw: DataFrame) -> DataFrame:
 
 def clean_attendance(raw: DataFrame) -> DataFrame:
     """Keep the first mark entered for each session. Ids are stripped only afterwards."""
-    first_marks = keep_first(read_marks(raw), MARK_KEY, ROW_ID).drop(ROW_ID)
+    first_marks = keep_first(repair_marks(raw), MARK_KEY, ROW_ID).drop(ROW_ID)
     return strip_columns(first_marks, "student_id", "course_id")
 
 
+def usable_rooms(raw: DataFrame) -> DataFrame:
+    """Every room but those with a capacity of zero. Unknown and negative capacities stay."""
+    return markers_to_null(raw).where(is_not(F.col("capacity"), 0))
+
+
 def clean_classrooms(raw: DataFrame) -> DataFrame:
     """Drop rooms without seats, and guess a missing room type from the capacity."""
-    rooms = markers_to_null(raw).where(is_not(F.col("capacity"), 0))
-    typed = impute_nearest_mode(rooms, label="resource_type", value="capacity")
+    typed = impute_nearest_mode(usable_rooms(raw), label="resource_type", value="capacity")
     return strip_columns(typed, "room_id", "building_name", "resource_type").distinct()
 
 
@@ -91,8 +95,8 @@ def clean_departments(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def clean_exam_results(raw: DataFrame) -> DataFrame:
-    """Raise negative scores to zero, standardise exam types and remove repeats."""
+def repair_exam_results(raw: DataFrame) -> DataFrame:
+    """Every exam with a negative score raised to zero and its type standardised."""
     return repair(
         markers_to_null(raw),
         student_id=strip,
@@ -100,7 +104,12 @@ def clean_exam_results(raw: DataFrame) -> DataFrame:
         exam_type=labels.exam_type,
         score=lambda score: clamp_floor(score, 0),
         exam_date=parse_date,
-    ).distinct()
+    )
+
+
+def clean_exam_results(raw: DataFrame) -> DataFrame:
+    """Repair the exams and remove repeats, those that the repairs made equal included."""
+    return repair_exam_results(raw).distinct()
 
 
 def clean_exam_schedule(raw: DataFrame) -> DataFrame:
@@ -170,8 +179,8 @@ def clean_semesters(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_student_course_enrollments(raw: DataFrame) -> DataFrame:
-    """Keep enrollments with a well-formed semester, fill missing statuses and remove repeats."""
+def repair_enrollments(raw: DataFrame) -> DataFrame:
+    """Every enrollment that has a well-formed semester, with a missing status filled."""
     enrollments = repair(
         markers_to_null(raw),
         student_id=strip,
@@ -179,7 +188,12 @@ def clean_student_course_enrollments(raw: DataFrame) -> DataFrame:
         semester_id=strip,
         enrollment_status=labels.enrollment_status,
     )
-    return enrollments.where(matches_fully(F.col("semester_id"), SEMESTER_ID)).distinct()
+    return enrollments.where(matches_fully(F.col("semester_id"), SEMESTER_ID))
+
+
+def clean_student_course_enrollments(raw: DataFrame) -> DataFrame:
+    """Repair the enrollments and remove repeats. Dropped enrollments stay."""
+    return repair_enrollments(raw).distinct()
 
 
 def clean_student_dropout_log(raw: DataFrame) -> DataFrame:

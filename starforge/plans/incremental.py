@@ -37,8 +37,10 @@ class StudentDimension:
         self._table = MergeTable(spark, path, _STUDENT_SCHEMA, _latest)
 
     def merge(self, raw_students: DataFrame) -> None:
-        """Merge a delivery of register rows. Order and repeats of deliveries do not matter."""
-        self._table.commit(latest_students(raw_students))
+        """Store the new and corrected students of a delivery. Order and repeats do not matter."""
+        arrived, stored = latest_students(raw_students), self._table.unmerged()
+        superseded = [arrived.student_id == stored.student_id, arrived[ROW_ID] <= stored[ROW_ID]]
+        self._table.commit(arrived.join(stored, superseded, "anti"))
 
     def read(self) -> DataFrame:
         """The dimension as it stands."""
@@ -49,7 +51,7 @@ class DateDimension:
     """A stored date dimension whose keys never change once given out."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, _DATE_SCHEMA, merge=lambda rows: rows)
+        self._table = MergeTable(spark, path, _DATE_SCHEMA)
 
     def add(self, frame: DataFrame, day: str) -> None:
         """Give the next keys, in calendar order, to the days of a column that have none yet.

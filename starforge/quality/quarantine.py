@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.nulls import is_missing
 from starforge.operators.joins import join_null_safe
-from starforge.plans.cleaners import MARK_KEY, read_marks
+from starforge.plans.cleaners import MARK_KEY, repair_marks
 from starforge.schemas import ROW_ID
 
 
@@ -16,7 +16,7 @@ def dropped_attendance(raw: DataFrame) -> DataFrame:
     its session, which ``kept_row_id`` names.
     """
     unmarked = raw.where(is_missing(F.col("attendance_status")))
-    marks = read_marks(raw.withColumn("raw", F.struct("*")))
+    marks = repair_marks(raw.withColumn("raw", F.struct("*")))
     contested = (
         marks.groupBy(*MARK_KEY)
         .agg(

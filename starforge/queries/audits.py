@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.quality import keys, values
+from starforge.quality import coverage, keys, plausibility, values
 from starforge.quality.quarantine import dropped_attendance
 from starforge.queries.folders import cleaned, output_folder
 from starforge.schemas import STAR_INPUTS
@@ -55,6 +55,26 @@ def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.fact_fanout(cleaned(spark, data_dir))
 
 
+def unmatched_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the enrollments that the fact leaves out for lack of a student or a teacher."""
+    return coverage.enrollments_left_out(cleaned(spark, data_dir))
+
+
+def unenrolled_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find attendance, exams and feedback that belong to no enrollment."""
+    return coverage.activity_without_enrollment(cleaned(spark, data_dir))
+
+
+def exam_result_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the impossible and contradictory scores that remain after cleaning."""
+    return plausibility.doubtful_exams(cleaned(spark, data_dir)["exam_results"])
+
+
+def room_type_guess_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the rule that guesses room types on the rooms whose type is known."""
+    return plausibility.room_type_guesses(raw_tables(spark, data_dir)["classrooms"])
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the student and course ids that dominate the large raw tables."""
     columns = dict.fromkeys(_LARGE_TABLES, ("student_id", "course_id"))

@@ -1,6 +1,7 @@
 """The results of ``audits`` in DuckDB SQL."""
 
 from starforge.queries.cleaning_sql import CLEAN, LABELS, MARK_SESSION
+from starforge.queries.ingest_sql import CLASSROOM_RECORDS
 from starforge.queries.sql_terms import (
     MARKERS,
     SPACE,
@@ -141,3 +142,63 @@ SELECT p.course_id, p.semester_id, count(*) AS grain_rows, base_rows,
 FROM pairs p JOIN base b ON {same("p", "b", "course_id", "semester_id")}
 GROUP BY ALL
 """
+
+ENROLLMENTS_LEFT_OUT = f"""
+FROM (
+    SELECT *,
+           NOT EXISTS (FROM {CLEAN["students"]} s WHERE {same("e", "s", "student_id")})
+           AS lacks_student,
+           NOT EXISTS (
+               FROM {CLEAN["faculty_course_assignments"]} a
+               WHERE {same("e", "a", "course_id", "semester_id")}
+           ) AS lacks_teacher
+    FROM {CLEAN["student_course_enrollments"]} e
+)
+WHERE lacks_student OR lacks_teacher
+"""
+
+ACTIVITY_WITHOUT_ENROLLMENT = f"""
+SELECT student_id, course_id, count(mark) AS mark_count, count(exam_type) AS exam_count,
+       count(rating) AS response_count
+FROM (
+    SELECT *, 1 AS mark FROM {CLEAN["attendance_records"]}
+    UNION ALL BY NAME FROM {CLEAN["exam_results"]}
+    UNION ALL BY NAME FROM {CLEAN["feedback_responses"]}
+)
+ANTI JOIN {CLEAN["student_course_enrollments"]} USING (student_id, course_id)
+WHERE student_id IS NOT NULL AND course_id IS NOT NULL
+GROUP BY student_id, course_id
+"""
+
+DOUBTFUL_EXAMS = union_all(
+    *(
+        f"""
+        SELECT student_id, course_id, exam_type, exam_date, min(score) AS lowest_score,
+               max(score) AS highest_score, '{finding}' AS finding
+        FROM {CLEAN["exam_results"]} WHERE score IS NOT NULL
+        GROUP BY student_id, course_id, exam_type, exam_date
+        HAVING {condition}
+        """
+        for finding, condition in {
+            "above_maximum": "count(*) FILTER (max_score > 0 AND score > max_score) > 0",
+            "no_maximum": "min(coalesce(max_score, 0)) <= 0",
+            "conflicting_scores": "count(DISTINCT student_id || course_id || exam_date || score) > 1",
+        }.items()
+    )
+)
+
+ROOM_TYPE_GUESSES = f"""
+WITH rooms AS (FROM ({CLASSROOM_RECORDS}) WHERE capacity <> 0 AND resource_type IS NOT NULL),
+modes AS (
+    SELECT resource_type AS label, capacity AS usual FROM rooms GROUP BY resource_type, capacity
+    QUALIFY row_number() OVER (PARTITION BY resource_type ORDER BY count(*) DESC, capacity) = 1
+),
+tried AS (
+    SELECT resource_type,
+           (SELECT label FROM modes ORDER BY abs(usual::BIGINT - capacity), label LIMIT 1) AS guess
+    FROM rooms
+)
+SELECT {stripped("resource_type")} AS stated_type, {stripped("guess")} AS guessed_type,
+       count(*) AS room_count
+FROM tried GROUP BY ALL
+"""

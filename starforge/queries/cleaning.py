@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans.clean import write_clean_layer
+from starforge.plans.extract import RawLayer
 from starforge.quality.balances import clean_balance
 from starforge.queries.folders import output_folder
-from starforge.sources.tables import raw_tables
+from starforge.sources.csv_files import csv_tables
+from starforge.sources.tables import raw_tables, read_table
 
 
 def clean_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -14,6 +16,15 @@ def clean_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return clean_balance(raw, write_clean_layer(spark, raw, output_folder(spark, out_dir)))
 
 
+def clean_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extract the workbooks to raw CSV, clean all tables from those files and balance the rows."""
+    folder = output_folder(spark, out_dir)
+    layer = RawLayer(spark, f"{folder}/raw")
+    layer.extract(read_table(spark, data_dir, "workbooks"))
+    raw = csv_tables(spark, {table.name: table.path for table in layer.export_csv(folder)})
+    return clean_balance(raw, write_clean_layer(spark, raw, folder))
+
+
 def clean_attendance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardise attendance marks and keep the first one entered for each session."""
     return _clean_table(spark, data_dir, out_dir, "attendance_records")

@@ -36,6 +36,8 @@ def missed_streaks(attendance: DataFrame, min_days: int = 3) -> DataFrame:
     days = (
         dated_marks(attendance)
         .dropna(subset="course_id")
+        # Cleaning left one mark per day and spelling of the ids, so one shuffle serves all steps.
+        .repartition(*STUDENT_COURSE)
         .groupBy(*STUDENT_COURSE, "session_date")
         .agg(F.bool_or(attended()).alias("attended"))
     )

@@ -47,11 +47,18 @@ def start_session(
     """Start or join a session. Without ``master``, whatever ``spark-submit`` chose applies."""
     builder = SparkSession.builder.appName("starforge").config(map=_DEFAULTS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in preferred_settings(spark).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def preferred_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The settings that suit this session, and ``more``, less any that its owner has chosen."""
+    preferred = dict(more or {})
     if is_single_process(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        for key, value in (_LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores}).items():
-            spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+        preferred |= _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -1,5 +1,6 @@
 """A Parquet table that takes changes without being rewritten."""
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,36 +9,40 @@ from pyspark.sql.types import StructType
 
 from starforge.session import small_frame
 from starforge.sinks.files import write_parquet
-from starforge.storage import list_names, write_marker
+from starforge.storage import folder_size, list_names, write_marker
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
+# A version number and one of the two kinds above.
+Commit = tuple[int, str]
+
 
 @dataclass(frozen=True)
 class MergeTable:
     """Numbered folders of changes, which ``merge`` folds into the current rows on reading.
 
     A folder counts once its marker exists and is never touched again, so a stopped write leaves
-    the earlier state readable. Every ``snapshot_every`` versions the folded rows are stored too,
-    and reading starts from there. There must be one writer at a time.
+    the earlier state readable. There must be one writer at a time. Without ``merge``, rows are
+    only ever added.
+
+    Once the changes outweigh the last snapshot, the folded rows are stored as a new one and
+    reading starts from there. So a row is rewritten only a few times, however long the table lives.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 16
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    weigh_every: int = 16
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.merge(self.unmerged())
+        return self.merge(self.unmerged()) if self.merge else self.unmerged()
 
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows of all versions below ``before``, to filter ahead of merging."""
-        commits = [commit for commit in self._commits() if before is None or commit[0] < before]
-        start = max((i for i, (_, kind) in enumerate(commits) if kind == _SNAPSHOT), default=0)
-        return self._scan(commits[start:])
+        return self._scan(self._in_force(before))
 
     def commit(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Store changes as the given or else the next version, and return them as stored.
@@ -46,9 +51,12 @@ class MergeTable:
         """
         if version is None:
             version = self.next_version()
-        if (version, _CHANGES) not in self._commits():
+        if (version, _CHANGES) in self._commits():
+            # A stateful stream saves its state only as the batch is computed.
+            changes.write.format("noop").mode("overwrite").save()
+        else:
             self._write(changes, version, _CHANGES)
-            if (version + 1) % self.snapshot_every == 0:
+            if self.merge and (version + 1) % self.weigh_every == 0 and self._outgrown():
                 self._write(self.read(), version, _SNAPSHOT)
         return self._scan([(version, _CHANGES)])
 
@@ -57,7 +65,18 @@ class MergeTable:
         commits = self._commits()
         return commits[-1][0] + 1 if commits else 0
 
-    def _scan(self, commits: list[tuple[int, str]]) -> DataFrame:
+    def _in_force(self, before: int | None = None) -> list[Commit]:
+        commits = [commit for commit in self._commits() if before is None or commit[0] < before]
+        start = max((i for i, (_, kind) in enumerate(commits) if kind == _SNAPSHOT), default=0)
+        return commits[start:]
+
+    def _outgrown(self) -> bool:
+        sizes = Counter()
+        for version, kind in self._in_force():
+            sizes[kind] += folder_size(self.spark, f"{self.path}/{_name(version, kind)}")
+        return sizes[_CHANGES] >= sizes[_SNAPSHOT]
+
+    def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return small_frame(self.spark, [], self.schema)
         folders = [f"{self.path}/{_name(*commit)}" for commit in commits]
@@ -67,7 +86,7 @@ class MergeTable:
         write_parquet(rows.select(*self.schema.names), f"{self.path}/{_name(version, kind)}")
         write_marker(self.spark, f"{self.path}/_commits/{_name(version, kind)}")
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def _commits(self) -> list[Commit]:
         markers = (name.split("-") for name in list_names(self.spark, f"{self.path}/_commits"))
         return [(int(version), kind) for version, kind in markers]
 

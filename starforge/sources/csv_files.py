@@ -1,6 +1,7 @@
 """Header CSV files: commas, optional double quotes, and inner quotes doubled."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -29,20 +30,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def raw_csv_tables(spark: SparkSession, folder: str) -> Tables:
-    """The raw tables in a folder of ``<table>_raw.csv`` files or ``<table>_raw`` part folders.
-
-    Columns are matched by header text. A table without a file is empty.
-    """
+    """The raw tables in a folder of ``<table>_raw.csv`` files or ``<table>_raw`` part folders."""
     if not exists(spark, folder):
         raise FileNotFoundError(folder)
-    present = list_names(spark, folder)
+    matches = (re.fullmatch(r"(.+)_raw(\.csv)?", name) for name in list_names(spark, folder))
+    return csv_tables(spark, {match[1]: f"{folder}/{match[0]}" for match in matches if match})
+
+
+def csv_tables(spark: SparkSession, paths: Mapping[str, str]) -> Tables:
+    """The raw tables, from CSV whose columns are matched by header. One without a path is empty."""
 
     def open_table(name: str) -> DataFrame:
         schema = RAW_SCHEMAS[name]
-        files = [file for file in (f"{name}_raw", f"{name}_raw.csv") if file in present]
-        if not files:
+        if name not in paths:
             return small_frame(spark, [], schema)
-        text = text_reader(spark).load(f"{folder}/{files[0]}")
+        text = text_reader(spark).load(paths[name])
         columns = [_raw_column(column, text.columns).alias(column) for column in schema.names]
         return apply_schema(text.select(*columns), schema)
 

@@ -87,6 +87,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def write_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, whose name is all it says. Fails if it exists already."""
     file_system, path = _resolve(spark, location)

@@ -15,7 +15,7 @@ from starforge.operators.dedupe import keep_first, keep_last
 from starforge.operators.joins import join_null_safe
 from starforge.operators.tidy import markers_to_null, strip_columns
 from starforge.plans import labels
-from starforge.plans.cleaners import MARK_KEY, read_marks
+from starforge.plans.cleaners import MARK_KEY, repair_marks
 from starforge.plans.measures import STUDENT_COURSE, attended, with_attendance_rate
 from starforge.schemas import DATE, DOUBLE, LONG, ROW_ID, TEXT, schema_of
 from starforge.sinks.merge_table import MergeTable
@@ -59,7 +59,7 @@ class AttendanceRates(StreamJob):
     def _update(self, raw: DataFrame, batch: int) -> None:
         # Reading only earlier versions makes a repeated batch compute what it did the first time.
         marks, rates = self._marks(), self._rates()
-        changes = marks.commit(_changed_marks(marks.unmerged(before=batch), read_marks(raw)), batch)
+        changes = marks.commit(_changed_marks(marks.unmerged(before=batch), repair_marks(raw)), batch)
         revised = _revised_rates(rates.unmerged(before=batch), changes)
         rates.commit(revised.withColumn("batch", F.lit(batch).cast("long")), batch)
 

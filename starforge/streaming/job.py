@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from starforge.session import session_settings
+from starforge.session import preferred_settings, session_settings
 
 # Records may be corrected years later, so no state ever expires and it cannot live on the heap.
 _STATE_STORE = {
@@ -15,6 +15,7 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -63,8 +64,7 @@ class StreamJob(ABC):
         return self._launch(rows.writeStream.outputMode("update").foreachBatch(store), table)
 
     def _launch(self, writer: DataStreamWriter, table: str) -> StreamingQuery:
-        chosen = {key: self.spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
         # A query copies the session's settings as it starts.
-        with session_settings(self.spark, chosen):
+        with session_settings(self.spark, preferred_settings(self.spark, _STATE_STORE)):
             progress = f"{self.folder}/progress/{table}"
             return writer.trigger(**self._trigger).start(checkpointLocation=progress)

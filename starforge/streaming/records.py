@@ -1,30 +1,45 @@
-"""Cleaning and joining records as they arrive.
-
-These jobs use the batch cleaners unchanged. On a stream, a cleaner's ``distinct`` remembers every
-row it has passed, so a repeat is recognised however late it comes.
-"""
+"""Cleaning and joining records as they arrive, by the same rules as in a batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.operators.tidy import markers_to_null
-from starforge.plans.cleaners import clean_exam_results, clean_student_course_enrollments
+from starforge.plans.cleaners import repair_enrollments, repair_exam_results
 from starforge.plans.fact import BASE_SCHEMA, pair_with_teachers, student_date_keys
 from starforge.schemas import CLEAN_SCHEMAS
 from starforge.session import run_concurrently
+from starforge.sinks.merge_table import MergeTable
 from starforge.sources.tables import Tables
 from starforge.storage import stage
 from starforge.streaming.job import StreamJob
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch that first brings it. For update mode.
+
+    A streaming ``distinct`` sends every copy of a row to one task. An aggregation merges the
+    copies before the shuffle, and a row is new if it has been seen under one batch time only.
+    Spark records that time, so a repeated batch gives the same rows.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def _clean_table(job: StreamJob, name: str) -> MergeTable:
+    return MergeTable(job.spark, f"{job.folder}/{name}_clean", CLEAN_SCHEMAS[name])
+
+
 class CleanExamResults(StreamJob):
-    """Appends each different cleaned exam result to the clean table, once."""
+    """Appends each different cleaned exam result once, however late its repeats come."""
 
     def start(self, arrivals: DataFrame) -> list[StreamingQuery]:
-        return [self._append(clean_exam_results(arrivals), "exam_results_clean")]
+        exams = first_arrivals(repair_exam_results(arrivals))
+        return [self._for_each_batch(exams, "exams", _clean_table(self, "exam_results").commit)]
 
     def read(self) -> DataFrame:
-        return self._appended("exam_results_clean", CLEAN_SCHEMAS["exam_results"])
+        return _clean_table(self, "exam_results").read()
 
 
 class EnrollmentBase(StreamJob):
@@ -41,8 +56,16 @@ class EnrollmentBase(StreamJob):
         self._sides = run_concurrently(spark, lambda side: stage(side, "join-side"), sides)
 
     def start(self, arrivals: DataFrame) -> list[StreamingQuery]:
-        enrollments = markers_to_null(clean_student_course_enrollments(arrivals))
-        return [self._append(pair_with_teachers(enrollments, *self._sides), "base")]
+        enrollments = first_arrivals(repair_enrollments(arrivals))
+        return [self._for_each_batch(enrollments, "base", self._extend)]
 
     def read(self) -> DataFrame:
-        return self._appended("base", BASE_SCHEMA)
+        return self._base().read()
+
+    def _extend(self, enrollments: DataFrame, batch: int) -> None:
+        # A join of stored rows adapts to their size and skew, which a stateful query cannot.
+        stored = _clean_table(self, "student_course_enrollments").commit(enrollments, batch)
+        self._base().commit(pair_with_teachers(markers_to_null(stored), *self._sides), batch)
+
+    def _base(self) -> MergeTable:
+        return MergeTable(self.spark, f"{self.folder}/base", BASE_SCHEMA)

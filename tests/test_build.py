@@ -1,16 +1,21 @@
+from contextlib import suppress
 from pathlib import Path
+from zipfile import BadZipFile
 
+import pyarrow.parquet as pq
 import pytest
 
 from starforge import cli
+from starforge.functions.nulls import NULL_MARKERS
 from starforge.plans import build as build_module
 from starforge.plans.build import StageNotReady, WarehouseBuild
-from starforge.queries import loading, star
-from starforge.schemas import FACT, STAR_INPUTS, STAR_SCHEMAS, accepted_headers
+from starforge.queries import cleaning, cleaning_sql, loading, star, star_sql
+from starforge.schemas import FACT, RAW_SCHEMAS, STAR_INPUTS, STAR_SCHEMAS, TEXT, accepted_headers
 from starforge.sinks.catalog import Warehouse
 from starforge.sources.tables import raw_tables
+from starforge.sources.xlsx import Workbook
 from tests import small_campus
-from tests.support import assert_rows, write_data_folder
+from tests.support import assert_rows, assert_table, run_sql, write_data_folder
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +47,31 @@ def test_workbooks_become_queryable_tables(spark, campus_data, tmp_path):
     assert len(list(tmp_path.glob("clean/*_clean"))) == 15
 
 
+def test_the_sample_workbooks_give_the_fact_that_sql_builds_from_their_cells(
+    spark, medium_data, tmp_path
+):
+    sheets = {}
+    workbooks = pq.read_table(f"{medium_data}/workbooks.parquet").sort_by("workbook_id")
+    for workbook in workbooks.drop_null().to_pylist():
+        with suppress(BadZipFile):
+            for name, rows in Workbook(workbook["file_bytes"]).sheets():
+                table = name.strip().replace(" ", "_").lower()
+                sheets[workbook["folder"], table] = (workbook["workbook_id"], list(rows))
+    tables = {table: [] for table in STAR_INPUTS}
+    for (_, table), (workbook_id, ((_, header), *rows)) in sheets.items():
+        for row_no, cells in rows if table in tables else ():
+            row = {header[at]: text for at, text in cells.items() if text not in NULL_MARKERS}
+            row["row_id"] = workbook_id * 10**7 + row_no
+            values = ((row.get(field.name), field.dataType) for field in RAW_SCHEMAS[table])
+            tables[table].append([v and (v if kind == TEXT else int(v)) for v, kind in values])
+    expected = run_sql(write_data_folder(tmp_path, tables), star_sql.ENGAGEMENT_FACT)
+    assert len(expected) > 0
+    assert_table(loading.etl_end_to_end(spark, medium_data), expected)
+    cleaned = cleaning.clean_raw_csv(spark, medium_data)
+    balance = f"FROM ({cleaning_sql.CLEAN_BALANCE}) WHERE table_name IN {STAR_INPUTS}"
+    assert_rows(cleaned.where(cleaned.table_name.isin(*STAR_INPUTS)), run_sql(tmp_path, balance))
+
+
 def test_a_crash_in_the_load_is_resumed_without_repeating_work(
     spark, campus_data, folder, monkeypatch
 ):

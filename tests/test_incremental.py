@@ -18,7 +18,7 @@ WIDE_SEMESTER = "SEM\N{FULLWIDTH DIGIT FOUR}"
 @pytest.fixture
 def table(spark, folder):
     latest = partial(keep_last, keys=["k"], order="v")
-    return MergeTable(spark, folder, schema_of(k=INT, v=INT), latest, snapshot_every=3)
+    return MergeTable(spark, folder, schema_of(k=INT, v=INT), latest, weigh_every=3)
 
 
 def test_reading_starts_from_the_latest_snapshot(spark, table):
@@ -30,6 +30,13 @@ def test_reading_starts_from_the_latest_snapshot(spark, table):
     assert_rows(table.unmerged(before=2), [(0, 0), (0, 1), (1, 0), (2, 0)])
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, table):
+    table.commit(spark.range(50_000).select(F.hash("id").alias("k"), F.lit(0).alias("v")))
+    for version in range(1, 6):
+        table.commit(frame(spark, "k int, v int", (0, version)))
+    assert len(list(Path(table.path).glob("*-snapshot"))) == 1
+
+
 def test_a_stopped_or_repeated_commit_changes_nothing(spark, table):
     table.commit(frame(spark, "k int, v int", (1, 1)))
     failing = spark.range(1).select(F.lit(1).alias("k"), F.raise_error("stop").cast(INT).alias("v"))

@@ -19,6 +19,7 @@ from starforge.queries import (
     streams,
     streams_sql,
 )
+from starforge.session import run_concurrently
 from tests.support import assert_table, run_sql
 
 STATED_IN_SQL = {
@@ -69,6 +70,10 @@ STATED_IN_SQL = {
     audits.dimension_key_conflicts: audits_sql.KEY_CONFLICTS,
     audits.duplicate_student_candidates: audits_sql.DUPLICATE_STUDENTS,
     audits.fact_fanout_audit: audits_sql.FACT_FANOUT,
+    audits.unmatched_enrollments: audits_sql.ENROLLMENTS_LEFT_OUT,
+    audits.unenrolled_activity: audits_sql.ACTIVITY_WITHOUT_ENROLLMENT,
+    audits.exam_result_anomalies: audits_sql.DOUBTFUL_EXAMS,
+    audits.room_type_guess_audit: audits_sql.ROOM_TYPE_GUESSES,
     reports.engagement_by_enrollment: reports_sql.ENROLLMENT_ENGAGEMENT,
     reports.course_semester_engagement: reports_sql.OFFERING_ENGAGEMENT,
     reports.engagement_cube: reports_sql.ENGAGEMENT_CUBE,
@@ -101,14 +106,27 @@ STATED_IN_SQL = {
 OTHERS = [job for job in JOBS.values() if job not in STATED_IN_SQL]
 
 
+@pytest.fixture(scope="module")
+def setups(spark, small_data, awkward_data, empty_data):
+    """Each data folder with a session of its own, since results must not depend on settings."""
+    small, awkward, empty = (spark.newSession() for _ in range(3))
+    small.conf.set("spark.sql.ansi.enabled", "false")
+    small.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    awkward.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    awkward.conf.set("spark.sql.shuffle.partitions", "3")
+    return [(small, small_data), (awkward, awkward_data), (empty, empty_data)]
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
-def test_job_agrees_with_sql(spark, request, data, job):
-    data_dir = request.getfixturevalue(data)
-    assert_table(job(spark, data_dir), run_sql(data_dir, STATED_IN_SQL[job]))
+def test_job_agrees_with_sql(spark, setups, job):
+    def check(setup):
+        session, data_dir = setup
+        assert_table(job(session, data_dir), run_sql(data_dir, STATED_IN_SQL[job]))
+
+    run_concurrently(spark, check, setups)
 
 
 @pytest.mark.parametrize("job", OTHERS)
-def test_job_without_sql_copes_with_odd_and_empty_tables(spark, awkward_data, empty_data, job):
-    odd, empty = (job(spark, data_dir).toArrow() for data_dir in (awkward_data, empty_data))
+def test_job_without_sql_copes_with_odd_and_empty_tables(spark, setups, job):
+    odd, empty = run_concurrently(spark, lambda setup: job(*setup).toArrow(), setups[1:])
     assert (odd.schema.names, odd.schema.types) == (empty.schema.names, empty.schema.types)

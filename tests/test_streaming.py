@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -21,6 +22,21 @@ def deliver(job, rows):
     return job.read()
 
 
+@contextmanager
+def crash_after_writing(table_name, monkeypatch):
+    commit = MergeTable.commit
+
+    def commit_then_crash(table, *arguments):
+        stored = commit(table, *arguments)
+        if Path(table.path).name == table_name:
+            raise ConnectionError("lost before the batch was recorded")
+        return stored
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(MergeTable, "commit", commit_then_crash)
+        yield
+
+
 def marks(spark, *rows):
     columns = "row_id student_id course_id session_date attendance_status"
     return raw_frame(spark, "attendance_records", columns, *rows)
@@ -38,22 +54,23 @@ def test_an_earlier_mark_that_arrives_late_displaces_the_one_counted(spark, fold
 
 @pytest.mark.parametrize("last_written", ["marks", "rates"])
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, folder, monkeypatch, last_written):
-    commit = MergeTable.commit
-
-    def commit_then_crash(table, *arguments):
-        stored = commit(table, *arguments)
-        if Path(table.path).name == last_written:
-            raise ConnectionError("lost before the batch was recorded")
-        return stored
-
     job = AttendanceRates(spark, folder)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergeTable, "commit", commit_then_crash)
+    with crash_after_writing(last_written, monkeypatch):
         deliver(job, marks(spark, (1, "S1", "C1", "2020-01-01", "P")))
     rates = deliver(job, marks(spark, (2, "S1 ", "C1", "2020-01-01", "A")))
     assert_rows(rates, [("S1", "C1", 1, 2, 0.5)])
 
 
+def test_a_repeated_batch_still_updates_what_the_job_remembers(spark, folder, monkeypatch):
+    def exams(*scores):
+        return raw_frame(spark, "exam_results", "score", *((score,) for score in scores))
+
+    job = CleanExamResults(spark, folder)
+    with crash_after_writing("exam_results_clean", monkeypatch):
+        deliver(job, exams(1, 2))
+    assert_rows(deliver(job, exams(2, 3)).select("score"), [(1,), (2,), (3,)])
+
+
 def test_a_mark_years_late_revises_its_own_week(spark, folder):
     job = WeeklyAttendance(spark, folder)
     deliver(job, marks(spark, (1, "S1", "C1", "2020-01-05", "p"), (2, "S1", "C1", "2024-01-01", "")))
