@@ -1,4 +1,4 @@
-"""One row per key, chosen by an order column.
+"""One row per key, chosen by an order column that is never null and tells a key's rows apart.
 
 ``dropDuplicates`` keeps an arbitrary row. These are aggregations, so each task reduces its rows
 to one per key before the shuffle, however many copies a key has.
@@ -21,8 +21,8 @@ def keep_last(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def _keep(
-    frame: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column, str], Column]
+    frame: DataFrame, keys: Sequence[str], order: str, pick: Callable[[str, str], Column]
 ) -> DataFrame:
-    others = [name for name in frame.columns if name not in keys]
-    kept = frame.groupBy(*keys).agg(pick(F.struct(*others), order).alias("_kept"))
-    return kept.select(*keys, "_kept.*").select(*frame.columns)
+    # Column by column, unused ones can be pruned and fixed-width ones need no sort.
+    picks = [pick(name, order).alias(name) for name in frame.columns if name not in keys]
+    return frame.groupBy(*keys).agg(*picks).select(*frame.columns)

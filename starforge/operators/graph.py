@@ -76,9 +76,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     on the first of either set. Where the two are one node, the component is found. Elsewhere,
     edges between nodes that disagree are on no cycle, and the search repeats without them.
     """
-    edges, remaining = stage_and_count(edges, "edges", F.lit(True))
+    edges = stage(edges, "edges")
     inner_edges = [edges.limit(0).select("source", F.col("source").alias("component"))]
     for seed in count():
+        edges, remaining = stage_and_count(_without_loose_ends(edges), "edges", F.lit(True))
         if not remaining:
             break
         firsts = _first_reachable(edges, seed)
@@ -87,12 +88,20 @@ def strong_components(edges: DataFrame) -> DataFrame:
             labelled, firsts.withColumnRenamed("node", "target"), ["target", "ahead", "behind"]
         )
         undecided = F.col("ahead") != F.col("behind")
-        agreed, remaining = stage_and_count(agreed, "edges", undecided)
+        agreed = stage(agreed, "edges")
         inner_edges.append(agreed.where(~undecided).select("source", "ahead"))
         edges = agreed.where(undecided).select("source", "target")
     return reduce(DataFrame.union, inner_edges).toDF("node", "component").distinct()
 
 
+def _without_loose_ends(edges: DataFrame) -> DataFrame:
+    """The edges that have an edge before them and one after them, as any on a cycle must."""
+    entered = edges.select(F.col("target").alias("source")).distinct()
+    left = edges.select(F.col("source").alias("target")).distinct()
+    preceded = join_hot_keys(edges, entered, ["source"], "semi")
+    return join_hot_keys(preceded, left, ["target"], "semi")
+
+
 def _first_reachable(edges: DataFrame, seed: int) -> DataFrame:
     """Per node, the first node ``ahead`` of it and ``behind`` it, in a seeded random order."""
     links = edges.select(

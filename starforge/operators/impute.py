@@ -23,7 +23,8 @@ def impute_median(frame: DataFrame, column: str, sentinel: int) -> DataFrame:
 def group_mode(frame: DataFrame, key: str, value: str) -> DataFrame:
     """The commonest non-null ``value`` for each non-null ``key``; the smallest wins a tie."""
     histogram = frame.dropna(subset=[key, value]).groupBy(key, value).count()
-    return histogram.groupBy(key).agg(F.min_by(value, F.struct(-F.col("count"), value)).alias(value))
+    commonest = F.min_by(value, F.struct(-F.col("count"), value))
+    return histogram.groupBy(key).agg(commonest.alias(value))
 
 
 def nearest_label(values: DataFrame, anchors: DataFrame, value: str, label: str) -> DataFrame:

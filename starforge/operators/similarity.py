@@ -12,24 +12,21 @@ def one_edit_apart(frame: DataFrame, block: str, text: str) -> DataFrame:
     just if one is a variant of the other, or both give the same variant at the same place. A
     variant has no more texts than places times characters, however large the block is.
     """
+    texts = frame.select(block, text).dropna().distinct().withColumn("_id", F.xxhash64(text))
     gap = F.col("_gap")
     shortened = F.when(gap == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), gap, 1))
-    variants = (
-        frame.select(block, text)
-        .dropna()
-        .distinct()
-        .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(block, F.xxhash64(shortened).alias("_variant"), "_gap", text)
+    # Variants travel as hashes, so the shuffle grows only linearly with the length of a text.
+    variants = texts.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
+        block, F.xxhash64(shortened), "_gap", "_id"
     )
-    first, second = (
-        variants.toDF(block, "_variant", f"_gap_{side}", f"{text}_{side}") for side in "ab"
-    )
-    text_a, text_b, gap_a, gap_b = map(F.col, (f"{text}_a", f"{text}_b", "_gap_a", "_gap_b"))
+    first, second = (variants.toDF(block, "_variant", f"_gap_{s}", f"_id_{s}") for s in "ab")
+    aligned = (F.col("_gap_a") == F.col("_gap_b")) | (F.least("_gap_a", "_gap_b") == 0)
     # The planner takes an exploded side to be as small as its input, and might broadcast it.
-    return (
-        first.join(second.hint("merge"), [block, "_variant"])
-        .where((text_a < text_b) & ((gap_a == gap_b) | (F.least(gap_a, gap_b) == 0)))
-        .where(F.levenshtein(text_a, text_b, threshold=1) == 1)
-        .select(block, text_a, text_b)
-        .distinct()
-    )
+    pairs = first.join(second.hint("merge"), [block, "_variant"])
+    pairs = pairs.where(aligned & (F.col("_id_a") < F.col("_id_b")))
+    pairs = pairs.select(block, "_id_a", "_id_b").distinct()
+    both = [f"{text}_a", f"{text}_b"]
+    for name, key in zip(both, ("_id_a", "_id_b"), strict=True):
+        pairs = pairs.join(texts.toDF(block, name, key), [block, key])
+    confirmed = pairs.where(F.levenshtein(*both, threshold=1) == 1)
+    return confirmed.select(block, F.least(*both), F.greatest(*both)).toDF(block, *both)

@@ -21,6 +21,13 @@ def admission_date_keys(students: DataFrame) -> DataFrame:
     return number_days(students, "admission_date", "date_id")
 
 
+def with_date_id(students: DataFrame) -> DataFrame:
+    """Each register row with the ``date_id`` of its admission, which is null without a date."""
+    # At most one row per calendar day.
+    keys = F.broadcast(admission_date_keys(students))
+    return students.join(keys, "admission_date", "left").select(*students.columns, "date_id")
+
+
 def date_dimension(students: DataFrame) -> DataFrame:
     """The admission dates of all students, enrolled or not, split into day, month and year."""
     return admission_date_keys(students).select(

@@ -9,14 +9,13 @@ the widest fan-out, to teachers, comes last, and repeats appear only as the tabl
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starforge.functions.nulls import fill
 from starforge.operators.copies import COPIES, count_copies, join_copies, single_copies
 from starforge.operators.joins import join_null_safe
 from starforge.operators.numbering import expand_and_number
 from starforge.plans import measures
-from starforge.plans.dimensions import admission_date_keys
+from starforge.plans.dimensions import with_date_id
 from starforge.plans.measures import STUDENT_COURSE
 from starforge.schemas import FACT, LONG, STAR_SCHEMAS, TEXT, schema_of
 from starforge.sources.tables import Tables
@@ -33,9 +32,7 @@ BASE_SCHEMA = schema_of(
 
 def student_date_keys(students: DataFrame) -> DataFrame:
     """Each register row's ``student_id`` and the ``date_id`` of its admission, if dated."""
-    # At most one row per calendar day.
-    keys = F.broadcast(admission_date_keys(students))
-    return students.join(keys, "admission_date", "left").select("student_id", "date_id")
+    return with_date_id(students).select("student_id", "date_id")
 
 
 def pair_with_teachers(
@@ -43,7 +40,7 @@ def pair_with_teachers(
 ) -> DataFrame:
     """The base of the fact: each enrollment of a known student with each assigned teacher.
 
-    Status and role do not matter. ``enrollments`` may be a stream.
+    Status and role do not matter, and null keys match each other.
     """
     known = join_null_safe(enrollments.select(*ENROLLMENT), student_keys, ["student_id"])
     taught = join_null_safe(known, assignments.select("faculty_id", *OFFERING), OFFERING)

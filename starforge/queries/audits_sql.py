@@ -182,7 +182,9 @@ DOUBTFUL_EXAMS = union_all(
         for finding, condition in {
             "above_maximum": "count(*) FILTER (max_score > 0 AND score > max_score) > 0",
             "no_maximum": "min(coalesce(max_score, 0)) <= 0",
-            "conflicting_scores": "count(DISTINCT student_id || course_id || exam_date || score) > 1",
+            "conflicting_scores": (
+                "count(DISTINCT student_id || course_id || exam_date || score) > 1"
+            ),
         }.items()
     )
 )

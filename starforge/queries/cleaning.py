@@ -1,4 +1,4 @@
-"""Cleaning. Each job stores its result as ``<table>_clean``; the rules are in ``plans.cleaners``."""
+"""Cleaning. Tables are stored as ``<table>_clean``; the rules are in ``plans.cleaners``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

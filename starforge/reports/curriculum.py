@@ -79,7 +79,8 @@ def shared_students(enrollments: DataFrame) -> DataFrame:
         course = f"course_id_{side}"
         pairs = join_hot_keys(pairs, sizes.toDF(course, f"size_{side}"), [course])
     in_either = F.col("size_a") + F.col("size_b") - F.col("shared_students")
-    return pairs.withColumn("jaccard", F.col("shared_students") / in_either).drop("size_a", "size_b")
+    jaccard = F.col("shared_students") / in_either
+    return pairs.withColumn("jaccard", jaccard).drop("size_a", "size_b")
 
 
 def _edges(prerequisites: DataFrame) -> DataFrame:

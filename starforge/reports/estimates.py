@@ -7,6 +7,7 @@ from starforge.functions.nulls import null_if_marker
 from starforge.functions.parsing import parse_date
 from starforge.functions.text import strip
 from starforge.functions.values import clamp_floor
+from starforge.operators.tidy import evaluate_once
 
 # 2**13 registers give a standard error of about 1.2%.
 _HLL_PRECISION = 13
@@ -21,10 +22,12 @@ def distinct_students(raw_attendance: DataFrame) -> DataFrame:
         F.year(parse_date(F.col("session_date"))).alias("session_year"),
         _tidy_id("course_id"),
         _tidy_id("student_id"),
-    ).dropna()
+    )
     keys = ["session_year", "course_id"]
     return (
-        marks.groupBy(*keys)
+        evaluate_once(marks)
+        .dropna()
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("marks"),
             F.hll_sketch_agg("student_id", _HLL_PRECISION).alias("students"),
@@ -42,7 +45,7 @@ def score_quantiles(raw_exams: DataFrame) -> DataFrame:
     score = clamp_floor(F.col("score"), 0).alias("score")
     quantiles = F.percentile_approx("score", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        raw_exams.select(_tidy_id("course_id"), score)
+        evaluate_once(raw_exams.select(_tidy_id("course_id"), score))
         .dropna()
         .rollup("course_id")
         .agg(

@@ -52,7 +52,9 @@ def start_session(
     return spark
 
 
-def preferred_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> dict[str, str]:
+def preferred_settings(
+    spark: SparkSession, more: Mapping[str, str] | None = None
+) -> dict[str, str]:
     """The settings that suit this session, and ``more``, less any that its owner has chosen."""
     preferred = dict(more or {})
     if is_single_process(spark):

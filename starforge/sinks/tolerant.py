@@ -14,7 +14,7 @@ from starforge.functions.nulls import null_if_marker
 from starforge.functions.parsing import parse_as
 from starforge.sinks.files import CSV_WRITE_DIALECT, write_parquet
 from starforge.sources.csv_files import text_reader
-from starforge.sources.csv_lines import data_lines, field_count, split_fields
+from starforge.sources.csv_lines import data_lines, split_fields
 
 LOADED = "loaded"
 FIELD_COUNT = "field_count"
@@ -27,7 +27,7 @@ LOAD_NULLS = ("", "NULL", "null")
 def judge_lines(lines: DataFrame, file_name: str, schema: StructType) -> DataFrame:
     """Judge the data lines of one file name in a table or stream of CSV lines."""
     fields = split_fields(data_lines(lines, file_name), schema.names)
-    return _judge(fields, schema, field_count("csv_text") != len(schema), {})
+    return _judge(fields, schema, F.col("field_count") != len(schema), {}).drop("field_count")
 
 
 def judge_files(

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 from starforge.operators.tidy import apply_schema
 from starforge.schemas import RAW_SCHEMAS, ROW_ID, TEXT, accepted_headers, schema_of
 from starforge.session import small_frame
+from starforge.sources.csv_lines import QUOTING
 from starforge.sources.tables import LazyTables, Tables
 from starforge.storage import exists, list_names
 
-CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_DIALECT = QUOTING | {"header": True}
 
 
 def text_reader(spark: SparkSession, names: Sequence[str] | None = None) -> DataFrameReader:

@@ -6,7 +6,7 @@ Everything here works on streams as well.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,9 @@ from starforge.functions.text import strip
 from starforge.operators.tidy import apply_schema
 from starforge.schemas import TEXT, schema_of
 
+# Without the third option, the parser drops a NUL character that follows a quote.
+QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
 
 
@@ -23,18 +26,17 @@ def data_lines(lines: DataFrame, file_name: str) -> DataFrame:
     return lines.where(in_file & (strip("csv_text") != "")).select("line_id", "csv_text")
 
 
-def field_count(line: Column | str) -> Column:
-    """The number of fields on a line. The parser itself pads and cuts lines without telling."""
-    return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1
-
-
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add one text column per name, by position. Empty and missing fields are null."""
-    fields = F.from_csv(
-        "csv_text", schema_of(**dict.fromkeys(names, TEXT)).toDDL(), {"escape": '"'}
-    )
+    """Add each line's ``field_count`` and one text column per name, by position.
+
+    Empty and missing fields are null, and so are all fields of a line that has too many.
+    """
+    # The parser pads and cuts lines without telling, so the commas outside quotes are counted.
+    commas = F.regexp_count(F.regexp_replace("csv_text", _QUOTED_FIELD, ""), F.lit(","))
+    fitting = F.when(F.col("field_count") <= len(names), F.col("csv_text"))
+    fields = F.from_csv(fitting, schema_of(**dict.fromkeys(names, TEXT)).toDDL(), QUOTING)
     # Filters are not pushed below a generator, so a line is parsed once however it is used.
-    return lines.select("*", F.inline(F.array(fields)))
+    return lines.withColumn("field_count", commas + 1).select("*", F.inline(F.array(fields)))
 
 
 def read_records(lines: DataFrame, file_name: str, schema: StructType) -> DataFrame:
@@ -42,5 +44,6 @@ def read_records(lines: DataFrame, file_name: str, schema: StructType) -> DataFr
 
     Lines with too many fields are left out. Null markers and unreadable numbers become null.
     """
-    fitting = data_lines(lines, file_name).where(field_count("csv_text") <= len(schema))
-    return apply_schema(split_fields(fitting, schema.names).drop("csv_text"), schema)
+    fields = split_fields(data_lines(lines, file_name), schema.names)
+    fitting = fields.where(F.col("field_count") <= len(schema))
+    return apply_schema(fitting.select("line_id", *schema.names), schema)

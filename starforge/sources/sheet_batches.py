@@ -1,6 +1,7 @@
 """The task function that turns Arrow batches of workbooks into Arrow batches of sheet rows."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ MISSING = "missing"
 UNREADABLE = "unreadable"
 
 BATCH_ROWS = 10_000
+HELD_BATCHES = 100
 
 SCHEMA = pa.schema(
     {
@@ -34,21 +36,35 @@ def decode(
     for batch in batches:
         for workbook_id, folder, content in zip(*batch.columns, strict=True):
             origin = {"workbook_id": workbook_id.as_py(), "folder": folder.as_py()}
-            skipped = origin | {"sheet_no": 0, "data_rows": 0}
-            if not content.is_valid:
-                yield from _pack([skipped | {"problem": MISSING}])
-                continue
-            # Nothing leaves until the file has been read to its end: it counts whole or not at all.
-            try:
-                records = _records(Workbook(content.as_py()), origin, markers)
-                packed = _pack(record for record in records if with_rows or "row_no" not in record)
-            except DAMAGE:
-                packed = _pack([skipped | {"problem": UNREADABLE}])
-            yield from packed
-
-
-def _records(workbook: Workbook, origin: dict, markers: frozenset[str]) -> Iterator[dict]:
-    for sheet_no, (sheet_name, stored) in enumerate(workbook.sheets(), 1):
+            if content.is_valid:
+                read = partial(_records, content.as_py(), origin, markers, with_rows)
+                yield from _whole_or_nothing(read, origin)
+            else:
+                yield from _skipped(origin, MISSING)
+
+
+def _whole_or_nothing(read: Callable[[], Iterator[dict]], origin: dict) -> Iterator[pa.RecordBatch]:
+    """Give out a workbook's rows only once it has been read to its end without damage.
+
+    What does not fit in ``HELD_BATCHES`` meanwhile is read a second time.
+    """
+    batches = _pack(read())
+    try:
+        held = list(islice(batches, HELD_BATCHES))
+        overflow = sum(1 for _ in batches)
+    except DAMAGE:
+        return _skipped(origin, UNREADABLE)
+    return chain(held, islice(_pack(read()), HELD_BATCHES, None) if overflow else ())
+
+
+def _skipped(origin: dict, problem: str) -> Iterator[pa.RecordBatch]:
+    return _pack([origin | {"sheet_no": 0, "data_rows": 0, "problem": problem}])
+
+
+def _records(
+    content: bytes, origin: dict, markers: frozenset[str], with_rows: bool
+) -> Iterator[dict]:
+    for sheet_no, (sheet_name, stored) in enumerate(Workbook(content).sheets(), 1):
         header, rows = _split_header(stored)
         columns = range(min(header, default=0), max(header, default=-1) + 1)
         names = [header.get(column) for column in columns]
@@ -56,8 +72,9 @@ def _records(workbook: Workbook, origin: dict, markers: frozenset[str]) -> Itera
         count = 0
         for row_no, cells in rows:
             count += 1
-            aligned = [None if text in markers else text for text in map(cells.get, columns)]
-            yield sheet | {"row_no": row_no, "cells": aligned}
+            if with_rows:
+                aligned = [None if text in markers else text for text in map(cells.get, columns)]
+                yield sheet | {"row_no": row_no, "cells": aligned}
         yield sheet | {"data_rows": count}
 
 
@@ -66,9 +83,7 @@ def _split_header(rows: Iterator[Row]) -> tuple[dict[int, str], Iterator[Row]]:
     return (cells, rows) if number == 1 else ({}, chain([first], rows))
 
 
-def _pack(records: Iterable[dict]) -> list[pa.RecordBatch]:
+def _pack(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     remaining = iter(records)
-    packed = []
     while chunk := list(islice(remaining, BATCH_ROWS)):
-        packed.append(pa.RecordBatch.from_pylist(chunk, SCHEMA))
-    return packed
+        yield pa.RecordBatch.from_pylist(chunk, SCHEMA)

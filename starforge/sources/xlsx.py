@@ -47,8 +47,8 @@ class Workbook:
         links = [link.attrib for link in self._parse("xl/_rels/workbook.xml.rels")]
         self._parts = {link["Id"]: _part_name(link["Target"]) for link in links}
         by_kind = {posixpath.basename(link["Type"]): self._parts[link["Id"]] for link in links}
-        strings = by_kind.get("sharedStrings")
-        self._strings = [self._text(item) for item in self._stream(strings, "si")] if strings else []
+        shared = self._stream(by_kind["sharedStrings"], "si") if "sharedStrings" in by_kind else ()
+        self._strings = [self._text(item) for item in shared]
         self._date_styles = self._find_date_styles(by_kind["styles"]) if "styles" in by_kind else ()
         self._counts_from_1904 = any(
             options.get("date1904") in ("1", "true")

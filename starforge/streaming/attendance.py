@@ -1,9 +1,8 @@
 """Attendance figures that follow the marks as they arrive. No mark is ever too late."""
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,21 +12,24 @@ from starforge.functions.text import strip
 from starforge.functions.values import flag
 from starforge.operators.dedupe import keep_first, keep_last
 from starforge.operators.joins import join_null_safe
-from starforge.operators.tidy import markers_to_null, strip_columns
+from starforge.operators.tidy import evaluate_once, markers_to_null, strip_columns
 from starforge.plans import labels
 from starforge.plans.cleaners import MARK_KEY, repair_marks
 from starforge.plans.measures import STUDENT_COURSE, attended, with_attendance_rate
-from starforge.schemas import DATE, DOUBLE, LONG, ROW_ID, TEXT, schema_of
+from starforge.schemas import BOOLEAN, DATE, DOUBLE, LONG, ROW_ID, TEXT, schema_of
 from starforge.sinks.merge_table import MergeTable
 from starforge.streaming.job import StreamJob
 
+# Up to this many bytes of session keys are broadcast to look up the marks that they displace.
+_BROADCAST_BYTES = 64 * 2**20
+
 _MARKS = schema_of(
     student_id=TEXT,
     course_id=TEXT,
     session_date=DATE,
     row_id=LONG,
     attendance_status=TEXT,
-    displaced_status=TEXT,
+    displaces=BOOLEAN,
 )
 _RATES = schema_of(
     student_id=TEXT,
@@ -45,22 +47,24 @@ _WEEKS = schema_of(
 class AttendanceRates(StreamJob):
     """Keeps each student's attendance rate per course current.
 
-    Of the marks for a session, the one entered first counts, even if it arrives last. So the job
-    stores the marks that count, and takes a mark's share back out when another displaces it.
-    A batch writes only the marks and rates that it changes.
+    Of the marks for a session, the one entered first counts, even if it arrives last. The stream's
+    state tells which arrivals count. Those are logged, and the log is read only when a mark is
+    displaced and its share must be taken back out. A batch writes only the rates that it changes.
     """
 
     def start(self, arrivals: DataFrame) -> list[StreamingQuery]:
-        return [self._for_each_batch(arrivals, "rates", self._update)]
+        counting = _marks_that_now_count(repair_marks(arrivals))
+        return [self._for_each_batch(counting, "rates", self._update)]
 
     def read(self) -> DataFrame:
         return self._rates().read().drop("batch")
 
-    def _update(self, raw: DataFrame, batch: int) -> None:
+    def _update(self, counting: DataFrame, batch: int) -> None:
         # Reading only earlier versions makes a repeated batch compute what it did the first time.
         marks, rates = self._marks(), self._rates()
-        changes = marks.commit(_changed_marks(marks.unmerged(before=batch), repair_marks(raw)), batch)
-        revised = _revised_rates(rates.unmerged(before=batch), changes)
+        added = marks.commit(counting, batch)
+        displaced = _displaced_marks(marks.unmerged(before=batch), added)
+        revised = _revised_rates(rates.unmerged(before=batch), added, displaced)
         rates.commit(revised.withColumn("batch", F.lit(batch).cast("long")), batch)
 
     def _marks(self) -> MergeTable:
@@ -75,35 +79,43 @@ def _latest_rates(rates: DataFrame) -> DataFrame:
     return keep_last(rates, STUDENT_COURSE, "batch")
 
 
-def _changed_marks(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived marks that now count, each with the status of the one that counted before."""
-    rivals = join_null_safe(stored, arrived.select(*STUDENT_COURSE).distinct(), STUDENT_COURSE)
-    columns = [*MARK_KEY, ROW_ID, "attendance_status"]
+def _marks_that_now_count(marks: DataFrame) -> DataFrame:
+    """Each session's first mark, in the batch that brings it, and whether it displaces another."""
     return (
-        rivals.select(*columns, F.col(ROW_ID).alias("stored_row_id"))
-        .union(arrived.select(*columns, F.lit(None)))
+        marks.withColumn("batch_time", F.current_timestamp())
         .groupBy(*MARK_KEY)
         .agg(
             F.min(ROW_ID).alias(ROW_ID),
-            F.min("stored_row_id").alias("stored_row_id"),
             F.min_by("attendance_status", ROW_ID).alias("attendance_status"),
-            F.min_by("attendance_status", "stored_row_id").alias("displaced_status"),
+            F.min_by("batch_time", ROW_ID).alias("arrived"),
+            (F.min("batch_time") != F.max("batch_time")).alias("displaces"),
         )
-        .where(~F.col(ROW_ID).eqNullSafe(F.col("stored_row_id")))
+        # In a stream this is the time recorded for the batch, the same on every attempt.
+        .where(F.col("arrived") == F.current_timestamp())
     )
 
 
-def _revised_rates(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new counts and rate of each student and course with a changed mark."""
+def _displaced_marks(logged: DataFrame, added: DataFrame) -> DataFrame:
+    """The marks that counted until ``added`` came."""
+    sessions = added.where("displaces").select(*MARK_KEY)
+    size = sessions.agg(F.sum(F.octet_length(F.concat_ws(",", *MARK_KEY)))).first()[0]
+    if size is None:
+        return logged.limit(0)
+    lookup = F.broadcast(sessions) if size <= _BROADCAST_BYTES else sessions
+    return keep_first(join_null_safe(logged, lookup, MARK_KEY, "semi"), MARK_KEY, ROW_ID)
 
-    def gain(counts: Callable[[str], Column]) -> Column:
-        return F.sum(flag(counts("attendance_status")) - flag(counts("displaced_status")))
 
+def _revised_rates(stored: DataFrame, added: DataFrame, displaced: DataFrame) -> DataFrame:
+    """The new counts and rate of each student and course whose marks changed."""
+    changes = added.withColumn("sign", F.lit(1)).union(displaced.withColumn("sign", F.lit(-1)))
     gains = (
-        markers_to_null(strip_columns(changes, *STUDENT_COURSE))
+        evaluate_once(markers_to_null(strip_columns(changes, *STUDENT_COURSE)))
         .dropna(subset=STUDENT_COURSE)
         .groupBy(*STUDENT_COURSE)
-        .agg(gain(attended).alias("attended_sessions"), gain(F.isnotnull).alias("total_sessions"))
+        .agg(
+            F.sum(F.col("sign") * flag(attended())).alias("attended_sessions"),
+            F.sum(F.col("sign") * flag(F.isnotnull("attendance_status"))).alias("total_sessions"),
+        )
     )
     before = _latest_rates(stored.join(gains, STUDENT_COURSE, "semi")).select(*gains.columns)
     counts = [F.sum(name).alias(name) for name in ("attended_sessions", "total_sessions")]
@@ -135,7 +147,8 @@ def weekly_marks(raw: DataFrame) -> DataFrame:
         is_missing(status).alias("unmarked"),
     )
     return (
-        marks.dropna(subset=["course_id", "week_start"])
+        evaluate_once(marks)
+        .dropna(subset=["course_id", "week_start"])
         .groupBy("course_id", "week_start")
         .agg(
             F.count("*").alias("mark_count"),

@@ -15,17 +15,20 @@ def cut_into_deliveries(table: DataFrame, count: int) -> list[str]:
     folder = scratch_folder(spark, "deliveries")
     dealt = table.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(count)))
     dealt.write.parquet(folder, mode="append", partitionBy="delivery")
-    return [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("delivery=")]
+    names = list_names(spark, folder)
+    return [f"{folder}/{name}" for name in names if name.startswith("delivery=")]
 
 
 def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     """Stream a whole table through a job in batches, and return the job's result.
 
     The job stops before the last delivery arrives and then resumes from its saved progress.
+    The rows come on top of any that the job has seen before.
     """
     spark = table.sparkSession
     pending = list(enumerate(cut_into_deliveries(table, deliveries)))
-    files = sum(name.endswith(".parquet") for _, path in pending for name in list_names(spark, path))
+    names = (name for _, path in pending for name in list_names(spark, path))
+    files = sum(name.endswith(".parquet") for name in names)
     inbox = scratch_folder(spark, "inbox")
     arrivals = (
         spark.readStream.schema(table.schema)

@@ -43,7 +43,7 @@ def test_fact_and_date_dimension_as_worked_out_by_hand(spark, campus_data):
 
 def test_workbooks_become_queryable_tables(spark, campus_data, tmp_path):
     assert_campus_fact(loading.etl_end_to_end(spark, campus_data, str(tmp_path), "campus"))
-    assert {row.tableName for row in spark.sql("SHOW TABLES IN campus").collect()} == {*STAR_SCHEMAS}
+    assert {table.name for table in spark.catalog.listTables("campus")} == {*STAR_SCHEMAS}
     assert len(list(tmp_path.glob("clean/*_clean"))) == 15
 
 
@@ -89,7 +89,8 @@ def test_a_crash_in_the_load_is_resumed_without_repeating_work(
         patch.setattr(build_module, "load_star_table", load_then_crash)
         new_build().resume()
     assert new_build().next_step() == "dim_date"
-    finished = [f"{folder}/{part}" for part in ("clean", "star", "export", "warehouse/dim_students")]
+    parts = ("clean", "star", "export", "warehouse/dim_students")
+    finished = [f"{folder}/{part}" for part in parts]
     before = files_under(*finished)
 
     # A new application starts with an empty catalog.

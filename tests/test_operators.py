@@ -18,9 +18,8 @@ from tests.support import assert_rows, frame, rows_of
 
 
 def test_first_and_last_rows_are_kept_whole(spark):
-    rows = frame(
-        spark, "k string, v string, n int", ("a", "x", 2), ("a", None, 1), (None, "y", 4), (None, "z", 3)
-    )
+    values = [("a", "x", 2), ("a", None, 1), (None, "y", 4), (None, "z", 3)]
+    rows = frame(spark, "k string, v string, n int", *values)
     assert_rows(keep_first(rows, ["k"], "n"), [("a", None, 1), (None, "z", 3)])
     assert_rows(keep_last(rows, ["k"], "n"), [("a", "x", 2), (None, "y", 4)])
 
@@ -41,7 +40,7 @@ def test_mode_is_the_smallest_of_the_commonest(spark):
 
 def test_nearest_label_agrees_with_brute_force_across_blocks(spark):
     chance = random.Random(1)
-    numbers = [chance.randint(-scale, scale) for scale in (20, 200_000, 2**31 - 1) for _ in range(60)]
+    numbers = [chance.randint(-top, top) for top in (20, 200_000, 2**31 - 1) for _ in range(60)]
     values = {*numbers, -(2**31), 2**31 - 1, 65_535, 65_536}
     anchors = [(number + number % 2, chance.choice("abcdef")) for number in numbers[::6]]
     found = nearest_label(

@@ -69,8 +69,9 @@ def test_joins_are_on_keys_and_rows_stay_in_the_jvm(spark, small_data, job):
 
 def test_scans_read_only_the_columns_and_files_needed(spark, small_data):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "EqualTo(file_name,classrooms_raw.csv)" in planned(ingest.csv_scan(spark, small_data))
+        scan = planned(ingest.csv_scan(spark, small_data))
         quantiles = planned(reports.approx_score_quantiles(spark, small_data))
+    assert "EqualTo(file_name,classrooms_raw.csv)" in scan
     assert "ReadSchema: struct<course_id:string,score:int>" in quantiles
 
 

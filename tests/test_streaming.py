@@ -73,7 +73,8 @@ def test_a_repeated_batch_still_updates_what_the_job_remembers(spark, folder, mo
 
 def test_a_mark_years_late_revises_its_own_week(spark, folder):
     job = WeeklyAttendance(spark, folder)
-    deliver(job, marks(spark, (1, "S1", "C1", "2020-01-05", "p"), (2, "S1", "C1", "2024-01-01", "")))
+    on_time = marks(spark, (1, "S1", "C1", "2020-01-05", "p"), (2, "S1", "C1", "2024-01-01", ""))
+    deliver(job, on_time)
     weeks = deliver(job, marks(spark, (3, None, " C1", "2019-12-30", "A")))
     assert_rows(weeks, [("C1", date(2019, 12, 30), 2, 1, 0), ("C1", date(2024, 1, 1), 1, 0, 1)])
 
@@ -106,5 +107,6 @@ def test_a_sheet_is_replaced_only_by_a_later_delivery(spark, folder):
     deliver(job, delivery(spark, (5, "north", xlsx({"a": [["x"], [1]], "b": [["x"], [1]]}))))
     older, emptied = xlsx({"A": [["x"], [1], [2]]}), xlsx({"B": [["x"]]})
     later = delivery(spark, (2, "north", older), (7, "north", emptied), (9, "north", None))
-    assert_rows(sheet_sizes(deliver(job, later)), [("north", "a", 5, 1, 1), ("north", "b", 7, 0, 0)])
+    sizes = sheet_sizes(deliver(job, later))
+    assert_rows(sizes, [("north", "a", 5, 1, 1), ("north", "b", 7, 0, 0)])
     assert_rows(job.skipped(), [(9, "north", "missing")])

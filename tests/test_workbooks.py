@@ -4,12 +4,14 @@ from collections import Counter
 from datetime import date
 from io import BytesIO
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from starforge.plans.extract import RawLayer
 from starforge.quality.balances import extract_balance
 from starforge.queries import ingest, streams
+from starforge.sources import sheet_batches
 from starforge.sources.workbooks import read_workbook_files, read_workbook_folder, scan_workbooks
 from starforge.sources.xlsx import Workbook
 from tests.support import assert_rows
@@ -68,6 +70,18 @@ def test_cells_stay_under_their_headers(spark):
     )
 
 
+@pytest.mark.parametrize(("last_sheet", "row_numbers"), [([], range(2, 22)), (Xml("<row>"), [])])
+def test_a_workbook_too_large_to_hold_still_counts_whole_or_not_at_all(
+    monkeypatch, last_sheet, row_numbers
+):
+    monkeypatch.setattr(sheet_batches, "BATCH_ROWS", 3)
+    monkeypatch.setattr(sheet_batches, "HELD_BATCHES", 2)
+    content = xlsx({"long": [["x"]] * 21, "last": last_sheet})
+    files = pa.record_batch({"workbook_id": [1], "folder": ["north"], "file_bytes": [content]})
+    decoded = pa.Table.from_batches(sheet_batches.decode([files], frozenset(), with_rows=True))
+    assert decoded["row_no"].drop_null().to_pylist() == list(row_numbers)
+
+
 @pytest.fixture(scope="module")
 def layer(spark, tmp_path_factory):
     first = xlsx({"Grades": [["grade"], ["old"]], "../My  Note": [["x", "X", "a.b"], [1, 2, 3]]})
