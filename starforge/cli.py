@@ -9,7 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans.build import StageNotReady, WarehouseBuild
+from starforge.plans.build import DEFAULT_NAMESPACE, WarehouseBuild
+from starforge.plans.progress import StageNotReady
 from starforge.plans.publish import append_to_external
 from starforge.queries import audits, cleaning, ingest, loading, models, reports, star, streams
 from starforge.session import start_session
@@ -52,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     def stage(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = command(name, run)
         subparser.add_argument("folder", help="where the build keeps its layers")
-        subparser.add_argument("--namespace", default="academics", help="of the loaded tables")
+        subparser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="to load into")
         return subparser
 
     for reads_workbooks in (stage("etl", _etl), stage("extract", _extract)):
@@ -73,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     command("jobs", _list_jobs)
     run = command("run", _run_job)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data", help="a folder of Parquet tables")
+    run.add_argument("data", help="a folder of Parquet tables, or that of a build")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings")
     run.add_argument("--save", help="store the result here instead of showing its first rows")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -113,7 +114,8 @@ def _load(options: argparse.Namespace) -> None:
     build = _build(options)
     if options.jdbc:
         warehouse = JdbcWarehouse(**json.loads(options.jdbc.read_text()))
-        append_to_external(build.spark, build.star(), warehouse, f"{build.folder}/refused").show()
+        refused = f"{build.folder}/refused"
+        append_to_external(build.spark, build.star_tables(), warehouse, refused).show()
     else:
         build.load()
 
@@ -125,7 +127,7 @@ def _resume(options: argparse.Namespace) -> None:
 
 def _status(options: argparse.Namespace) -> None:
     """Print the first step of a build that has not finished."""
-    print(_build(options).next_step())
+    print(_build(options).progress.next_step())
 
 
 def _export_csv(options: argparse.Namespace) -> None:
@@ -140,7 +142,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    """Run one job on a folder of Parquet tables."""
+    """Run one job on a folder of Parquet tables, or on the layers of a build."""
     job = JOBS[options.job]
     arguments = dict(_job_argument(job, setting) for setting in options.settings)
     result = job(start_session(), options.data, **arguments)

@@ -1,8 +1,9 @@
 """Directed graphs held as a table of distinct ``source`` and ``target`` pairs, without loops.
 
 Each algorithm is a series of joins that runs until nothing changes. Passes follow shortcuts found
-by earlier ones, so a chain of n links takes about log n passes, and each pass is staged in shared
-storage, so plans stay small and a lost executor costs no more than its tasks.
+by earlier ones, so their number grows with the logarithm of the longest chain, or with its square
+for components. Each pass is staged in shared storage, so plans stay small and a lost executor
+costs no more than its tasks.
 """
 
 from functools import reduce

@@ -1,44 +1,34 @@
 """A whole warehouse build, which can stop at any point and carry on from what it has stored."""
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans.clean import export_clean_layer, read_clean_layer, write_clean_layer
 from starforge.plans.extract import RawLayer
+from starforge.plans.progress import Progress
 from starforge.plans.publish import export_star, load_star_table, loaded_tables
 from starforge.plans.star import read_star, write_star
 from starforge.schemas import STAR_SCHEMAS
 from starforge.sinks.catalog import Warehouse
 from starforge.sources.tables import Tables
-from starforge.storage import list_names, write_marker
 
-logger = logging.getLogger(__name__)
+DEFAULT_NAMESPACE = "academics"
 
-# The load stage is the export followed by one step for each table.
-STEPS = ("extract", "clean", "transform", "export", *STAR_SCHEMAS, "done")
 
-
-class StageNotReady(RuntimeError):
-    """A stage was started although one before it has not finished."""
-
-
-@dataclass(frozen=True)
 class WarehouseBuild:
     """The four stages of a build, with their layers under ``folder``.
 
-    Progress is a series of marker files, the newest of which names the first unfinished step.
-    Starting a step moves that mark back to it, so neither half-written output nor anything built
-    on older input counts as finished. Every step replaces its output, so none loads twice.
+    Each stage reads the stored output of the one before and replaces its own, so any can be run
+    alone or again, and nothing is loaded twice.
     """
 
-    spark: SparkSession
-    folder: str
-    warehouse: Warehouse
+    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse | None = None):
+        self.spark = spark
+        self.folder = folder
+        self.warehouse = warehouse or Warehouse(DEFAULT_NAMESPACE, f"{folder}/warehouse")
+        self.progress = Progress(spark, folder)
+        self._raw_layer = RawLayer(spark, f"{folder}/raw")
 
     def run(self, workbooks: DataFrame) -> Tables:
         """Extract, clean, transform and load a delivery, and return the loaded tables."""
@@ -47,86 +37,64 @@ class WarehouseBuild:
 
     def resume(self) -> Tables:
         """Run whatever has not finished, and return the loaded tables."""
-        if not self._finished("clean"):
+        if not self.progress.finished("clean"):
             self.clean()
-        if not self._finished("transform"):
+        if not self.progress.finished("transform"):
             self.transform()
         self.load()
         return loaded_tables(self.spark, self.warehouse)
 
     def extract(self, workbooks: DataFrame) -> None:
         """Decode the workbooks into the raw layer."""
-        with self._step("extract", starts_build=True):
-            self._raw_layer().extract(workbooks)
+        with self.progress.running("extract", starts_build=True):
+            self._raw_layer.extract(workbooks)
 
     def clean(self, raw: Tables | None = None) -> None:
         """Clean the stored raw layer, or start the build from raw tables that exist elsewhere."""
-        with self._step("clean", starts_build=raw is not None):
-            tables = self._raw_layer().tables() if raw is None else raw
+        tables = self.raw_tables() if raw is None else raw
+        with self.progress.running("clean", starts_build=raw is not None):
             write_clean_layer(self.spark, tables, f"{self.folder}/clean")
 
     def transform(self) -> None:
         """Build the star layer from the stored clean layer."""
-        with self._step("transform"):
-            clean = read_clean_layer(self.spark, f"{self.folder}/clean")
-            write_star(self.spark, clean, f"{self.folder}/star")
+        with self.progress.running("transform"):
+            write_star(self.spark, self.clean_tables(), f"{self.folder}/star")
 
     def load(self, stop_before: str | None = None) -> None:
         """Load the tables of the stored star that are not loaded yet, up to ``stop_before``."""
         exports = f"{self.folder}/export"
-        if not self._finished("export"):
-            with self._step("export"):
-                export_star(self.spark, self.star(), exports)
+        if not self.progress.finished("export"):
+            with self.progress.running("export"):
+                export_star(self.spark, self.star_tables(), exports)
         for table in STAR_SCHEMAS:
             if table == stop_before:
                 return
-            if not self._finished(table):
-                with self._step(table):
+            if not self.progress.finished(table):
+                with self.progress.running(table):
                     load_star_table(self.spark, table, exports, self.warehouse, "replace")
 
-    def star(self) -> Tables:
+    def raw_tables(self) -> Tables:
+        """The tables of the finished raw layer."""
+        self.progress.require("extract")
+        return self._raw_layer.tables()
+
+    def clean_tables(self) -> Tables:
+        """The tables of the finished clean layer."""
+        self.progress.require("clean")
+        return read_clean_layer(self.spark, f"{self.folder}/clean")
+
+    def star_tables(self) -> Tables:
         """The tables of the finished star layer."""
-        self._require("transform")
+        self.progress.require("transform")
         return read_star(self.spark, f"{self.folder}/star")
 
     def export_csv(self, layer: Literal["raw", "clean", "star"], target: str) -> None:
         """Write each table of a finished layer as header CSV."""
         if layer == "raw":
-            self._require("extract")
-            self._raw_layer().export_csv(target)
+            self.progress.require("extract")
+            self._raw_layer.export_csv(target)
         elif layer == "clean":
-            self._require("clean")
+            self.progress.require("clean")
             export_clean_layer(self.spark, f"{self.folder}/clean", target)
         else:
-            export_star(self.spark, self.star(), target)
-
-    def next_step(self) -> str:
-        """The first of ``STEPS`` that has not finished."""
-        markers = self._markers()
-        return markers[-1].partition("-")[2] if markers else STEPS[0]
-
-    @contextmanager
-    def _step(self, step: str, starts_build: bool = False) -> Iterator[None]:
-        if not starts_build:
-            self._require(STEPS[STEPS.index(step) - 1])
-        # The first step's input is not stored, so until it ends there is nothing to resume.
-        self._mark(STEPS[0] if starts_build else step)
-        logger.info("Starting %s in %s", step, self.folder)
-        yield
-        self._mark(STEPS[STEPS.index(step) + 1])
-
-    def _require(self, step: str) -> None:
-        if not self._finished(step):
-            raise StageNotReady(f"The step {self.next_step()} has not finished in {self.folder}.")
-
-    def _finished(self, step: str) -> bool:
-        return STEPS.index(step) < STEPS.index(self.next_step())
-
-    def _mark(self, step: str) -> None:
-        write_marker(self.spark, f"{self.folder}/_progress/{len(self._markers()):09d}-{step}")
-
-    def _markers(self) -> list[str]:
-        return list_names(self.spark, f"{self.folder}/_progress")
-
-    def _raw_layer(self) -> RawLayer:
-        return RawLayer(self.spark, f"{self.folder}/raw")
+            export_star(self.spark, self.star_tables(), target)

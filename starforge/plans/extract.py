@@ -20,6 +20,7 @@ from starforge.sinks.files import write_csv, write_parquet
 from starforge.sources.csv_files import text_reader
 from starforge.sources.tables import LazyTables, Tables
 from starforge.sources.workbooks import DECODED_SCHEMA, decode_workbooks, is_data_row
+from starforge.storage import exists
 
 logger = logging.getLogger(__name__)
 
@@ -105,6 +106,8 @@ class RawLayer:
 
     def tables(self) -> Tables:
         """The declared raw tables, typed. File order is order of delivery, then sheet row."""
+        if not exists(self.spark, self.folder):
+            raise FileNotFoundError(f"No workbooks have been extracted to {self.folder}.")
 
         def open_table(name: str) -> DataFrame:
             columns = [

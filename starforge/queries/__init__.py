@@ -1,7 +1,8 @@
 """Ready-to-run jobs, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` is a folder of Parquet tables (``starforge.sources.tables``). Jobs that store
-something also take ``out_dir``, and use a new folder under ``spark.checkpoint.dir`` without it.
+``data_dir`` is a folder of Parquet tables (``starforge.sources.tables``). Measures, audits, reports
+and models also accept the folder of a warehouse build, and then read its stored layers. Jobs that
+store something take ``out_dir``, and use a new folder under ``spark.checkpoint.dir`` without it.
 
 Each ``*_sql`` module states the results of the module beside it in plain DuckDB SQL, written
 independently of the Spark code. The tests compare the two.

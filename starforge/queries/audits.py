@@ -4,34 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.quality import coverage, keys, plausibility, values
 from starforge.quality.quarantine import dropped_attendance
-from starforge.queries.folders import cleaned, output_folder
+from starforge.queries.folders import cleaned, output_folder, uncleaned
 from starforge.schemas import STAR_INPUTS
 from starforge.sinks.files import write_parquet
-from starforge.sources.tables import raw_tables, read_table
+from starforge.sources.tables import LazyTables, Tables
 
 _LARGE_TABLES = ("attendance_records", "student_course_enrollments", "exam_results")
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw text column for nulls, markers, padding, cardinality and length."""
-    return values.profile_columns(raw_tables(spark, data_dir, STAR_INPUTS))
+    return values.profile_columns(_star_inputs(spark, data_dir))
 
 
 def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dates that cleaning turns into null, and give the span of the others."""
-    return values.audit_dates(raw_tables(spark, data_dir, STAR_INPUTS))
+    return values.audit_dates(_star_inputs(spark, data_dir))
 
 
 def label_variant_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of the recoded labels with the label that cleaning gives it."""
-    return values.label_census(raw_tables(spark, data_dir))
+    return values.label_census(uncleaned(spark, data_dir))
 
 
 def attendance_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the attendance rows that cleaning drops, each with its reason."""
-    dropped = dropped_attendance(read_table(spark, data_dir, "attendance_records"))
+    dropped = dropped_attendance(uncleaned(spark, data_dir)["attendance_records"])
     return write_parquet(dropped, f"{output_folder(spark, out_dir)}/attendance_quarantine")
 
 
@@ -72,10 +72,14 @@ def exam_result_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_type_guess_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the rule that guesses room types on the rooms whose type is known."""
-    return plausibility.room_type_guesses(raw_tables(spark, data_dir)["classrooms"])
+    return plausibility.room_type_guesses(uncleaned(spark, data_dir)["classrooms"])
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the student and course ids that dominate the large raw tables."""
     columns = dict.fromkeys(_LARGE_TABLES, ("student_id", "course_id"))
-    return keys.heavy_keys(raw_tables(spark, data_dir), columns, share)
+    return keys.heavy_keys(uncleaned(spark, data_dir), columns, share)
+
+
+def _star_inputs(spark: SparkSession, data_dir: str) -> Tables:
+    return LazyTables(STAR_INPUTS, uncleaned(spark, data_dir).get)

@@ -204,3 +204,16 @@ SELECT {stripped("resource_type")} AS stated_type, {stripped("guess")} AS guesse
        count(*) AS room_count
 FROM tried GROUP BY ALL
 """
+
+# What the estimate of heavy keys is measured against.
+EXACT_KEY_COUNTS = union_all(
+    *(
+        f"""
+        SELECT '{table}' AS table_name, '{column}' AS column_name, key_value, count(*) AS key_rows,
+               (SELECT count(*) FROM {table}) AS table_rows
+        FROM (SELECT {known(stripped(column))} AS key_value FROM {table}) GROUP BY key_value
+        """
+        for table in ("attendance_records", "student_course_enrollments", "exam_results")
+        for column in ("student_id", "course_id")
+    )
+)

@@ -2,13 +2,23 @@
 
 from pyspark.sql import SparkSession
 
+from starforge.plans.build import WarehouseBuild
 from starforge.plans.clean import clean_views
 from starforge.sources.tables import Tables, raw_tables
 from starforge.storage import new_folder
 
 
+def uncleaned(spark: SparkSession, data_dir: str) -> Tables:
+    """The raw tables of a data folder, or the raw layer of a build."""
+    build = WarehouseBuild(spark, data_dir)
+    return build.raw_tables() if build.progress.started() else raw_tables(spark, data_dir)
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables of a data folder, cleaned as they are read."""
+    """The tables of a data folder, cleaned as they are read, or the clean layer of a build."""
+    build = WarehouseBuild(spark, data_dir)
+    if build.progress.started():
+        return build.clean_tables()
     return clean_views(raw_tables(spark, data_dir))
 
 

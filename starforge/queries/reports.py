@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans.incremental import latest_students
-from starforge.queries.folders import cleaned
+from starforge.queries.folders import cleaned, uncleaned
 from starforge.reports import attendance, curriculum, engagement, estimates, grades, timetable
-from starforge.sources.tables import read_table
 
 
 def engagement_by_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def course_semester_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise scores and attendance by gender, nationality and semester, with subtotals."""
-    students = latest_students(read_table(spark, data_dir, "students"))
+    students = latest_students(uncleaned(spark, data_dir)["students"])
     return engagement.cube_by_background(engagement_by_enrollment(spark, data_dir), students)
 
 
@@ -135,9 +134,9 @@ def prerequisite_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different students in attendance per year and course, and per year."""
-    return estimates.distinct_students(read_table(spark, data_dir, "attendance_records"))
+    return estimates.distinct_students(uncleaned(spark, data_dir)["attendance_records"])
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 10th, 50th and 90th percentile of scores per course and overall."""
-    return estimates.score_quantiles(read_table(spark, data_dir, "exam_results"))
+    return estimates.score_quantiles(uncleaned(spark, data_dir)["exam_results"])

@@ -2,7 +2,7 @@
 
 from starforge.queries.cleaning_sql import CLEAN
 from starforge.queries.loading_sql import LATEST_STUDENTS
-from starforge.queries.sql_terms import ATTENDED, known, stripped
+from starforge.queries.sql_terms import ATTENDED, day, known, stripped
 from starforge.queries.star_sql import (
     ATTENDANCE_RATES,
     COMPARED_RESPONSES,
@@ -348,3 +348,22 @@ SELECT course_id, max(steps) AS chain_length, max(steps) IS NULL AS is_blocked
 FROM nodes LEFT JOIN chains USING (course_id)
 GROUP BY course_id
 """
+
+# What the estimates are measured against.
+EXACT_DISTINCT_STUDENTS = f"""
+SELECT session_year, course, count(*) AS mark_count, count(DISTINCT student) AS students
+FROM (
+    SELECT year({day("session_date")}) AS session_year, {known(stripped("course_id"))} AS course,
+           {known(stripped("student_id"))} AS student
+    FROM attendance_records
+)
+WHERE COLUMNS(*) IS NOT NULL
+GROUP BY GROUPING SETS ((session_year, course), (session_year))
+"""
+
+SORTED_SCORES = f"""
+SELECT course, list(greatest(score, 0) ORDER BY score) AS scores
+FROM (SELECT {known(stripped("course_id"))} AS course, score FROM exam_results)
+WHERE COLUMNS(*) IS NOT NULL
+GROUP BY ROLLUP (course)
+"""

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from starforge.functions.nulls import null_if_marker
 from starforge.functions.parsing import parse_as
+from starforge.operators.tidy import repair
+from starforge.schemas import TEXT
 from starforge.sinks.files import CSV_WRITE_DIALECT, write_parquet
 from starforge.sources.csv_files import text_reader
 from starforge.sources.csv_lines import data_lines, split_fields
@@ -75,20 +77,24 @@ def load_judged(
 def _judge(
     fields: DataFrame, schema: StructType, misshapen: Column, null_texts: Mapping[str, str]
 ) -> DataFrame:
-    def text(name: str) -> Column:
-        extra = (null_texts[name],) if name in null_texts else ()
-        return null_if_marker(F.col(name), LOAD_NULLS + extra)
-
-    origin = [name for name in fields.columns if name not in schema.names]
-    texts = fields.withColumns({name: text(name) for name in schema.names})
-    values = [parse_as(F.col(field.name), field.dataType).alias(field.name) for field in schema]
-    parsed = texts.withColumn("_values", F.struct(*values))
-    unreadable = F.lit(False)
-    for name in schema.names:
-        unreadable |= F.col(name).isNotNull() & F.col("_values")[name].isNull()
+    texts = repair(fields, **dict.fromkeys(schema.names, _null_if_load_null))
+    for name, null_text in null_texts.items():
+        texts = texts.replace(null_text, None, name)
+    values, unreadable = [], F.lit(False)
+    for field in schema:
+        text = F.col(field.name)
+        values.append(parse_as(text, field.dataType).alias(field.name))
+        if field.dataType != TEXT:
+            unreadable |= text.isNotNull() & F.col("_values")[field.name].isNull()
     outcome = F.when(misshapen, FIELD_COUNT).when(unreadable, BAD_VALUE).otherwise(LOADED)
+    origin = [name for name in fields.columns if name not in schema.names]
     return (
-        parsed.withColumn("outcome", outcome)
+        texts.withColumn("_values", F.struct(*values))
+        .withColumn("outcome", outcome)
         .withColumn("_values", F.when(F.col("outcome") == LOADED, F.col("_values")))
         .select(*origin, "outcome", "_values.*")
     )
+
+
+def _null_if_load_null(text: Column) -> Column:
+    return null_if_marker(text, LOAD_NULLS)

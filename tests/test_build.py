@@ -8,8 +8,9 @@ import pytest
 from starforge import cli
 from starforge.functions.nulls import NULL_MARKERS
 from starforge.plans import build as build_module
-from starforge.plans.build import StageNotReady, WarehouseBuild
-from starforge.queries import cleaning, cleaning_sql, loading, star, star_sql
+from starforge.plans.build import WarehouseBuild
+from starforge.plans.progress import StageNotReady
+from starforge.queries import audits, cleaning, cleaning_sql, loading, star, star_sql
 from starforge.schemas import FACT, RAW_SCHEMAS, STAR_INPUTS, STAR_SCHEMAS, TEXT, accepted_headers
 from starforge.sinks.catalog import Warehouse
 from starforge.sources.tables import raw_tables
@@ -45,6 +46,8 @@ def test_workbooks_become_queryable_tables(spark, campus_data, tmp_path):
     assert_campus_fact(loading.etl_end_to_end(spark, campus_data, str(tmp_path), "campus"))
     assert {table.name for table in spark.catalog.listTables("campus")} == {*STAR_SCHEMAS}
     assert len(list(tmp_path.glob("clean/*_clean"))) == 15
+    for job in (star.attendance_rate, audits.label_variant_census):
+        assert_rows(job(spark, str(tmp_path)), job(spark, campus_data))
 
 
 def test_the_sample_workbooks_give_the_fact_that_sql_builds_from_their_cells(
@@ -88,7 +91,7 @@ def test_a_crash_in_the_load_is_resumed_without_repeating_work(
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(build_module, "load_star_table", load_then_crash)
         new_build().resume()
-    assert new_build().next_step() == "dim_date"
+    assert new_build().progress.next_step() == "dim_date"
     parts = ("clean", "star", "export", "warehouse/dim_students")
     finished = [f"{folder}/{part}" for part in parts]
     before = files_under(*finished)

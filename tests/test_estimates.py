@@ -4,12 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.quality.keys import heavy_keys
-from starforge.queries import audits, reports
-from starforge.queries.sql_terms import day, known, stripped
+from starforge.queries import audits, audits_sql, reports, reports_sql
 from tests.support import rows_of, run_sql
 
-STUDENT, COURSE = known(stripped("student_id")), known(stripped("course_id"))
-
 
 @pytest.fixture(params=["large", "awkward"])
 def data(request, data_root, awkward_data):
@@ -17,26 +14,15 @@ def data(request, data_root, awkward_data):
 
 
 def test_distinct_students_are_close_to_the_exact_count(spark, data):
-    exact = f"""
-        SELECT y, c, count(*), count(DISTINCT s)
-        FROM (SELECT year({day("session_date")}) y, {COURSE} c, {STUDENT} s FROM attendance_records)
-        WHERE COLUMNS(*) IS NOT NULL GROUP BY GROUPING SETS ((y, c), (y))
-    """
+    exact = rows_of(run_sql(data, reports_sql.EXACT_DISTINCT_STUDENTS))
     estimates = rows_of(reports.approx_distinct_students(spark, data))
-    for (*group, estimate), (*same_group, students) in zip(
-        estimates, rows_of(run_sql(data, exact)), strict=True
-    ):
+    for (*group, estimate), (*same_group, students) in zip(estimates, exact, strict=True):
         assert group == same_group
         assert abs(estimate - students) <= max(2, 0.05 * students)
 
 
 def test_quantiles_lie_within_one_percent_of_their_rank(spark, data):
-    exact = f"""
-        SELECT c, list(greatest(score, 0) ORDER BY score)
-        FROM (SELECT {COURSE} c, score FROM exam_results)
-        WHERE COLUMNS(*) IS NOT NULL GROUP BY ROLLUP (c)
-    """
-    scores_of = dict(rows_of(run_sql(data, exact)))
+    scores_of = dict(rows_of(run_sql(data, reports_sql.SORTED_SCORES)))
     for course, count, *estimates in reports.approx_score_quantiles(spark, data).collect():
         scores = scores_of.pop(course)
         assert count == len(scores)
@@ -47,16 +33,14 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, data):
 
 
 def test_heavy_keys_miss_none_and_invent_none(spark, data):
-    report = audits.approx_heavy_keys(spark, data).collect()
-    for table in ("attendance_records", "student_course_enrollments", "exam_results"):
-        for column, key in (("student_id", STUDENT), ("course_id", COURSE)):
-            counts = dict(rows_of(run_sql(data, f"SELECT {key}, count(*) FROM {table} GROUP BY 1")))
-            total = sum(counts.values())
-            found = {row.key_value: row for row in report if row[:2] == (table, column)}
-            assert {value for value in counts if counts[value] >= 0.01 * total} <= found.keys()
-            for value, row in found.items():
-                assert row.table_rows == total and counts[value] >= 0.005 * total
-                assert abs(row.estimated_rows - counts[value]) <= 0.005 * total
+    found = {row[:3]: row for row in audits.approx_heavy_keys(spark, data).collect()}
+    for *key, key_rows, table_rows in rows_of(run_sql(data, audits_sql.EXACT_KEY_COUNTS)):
+        if row := found.pop(tuple(key), None):
+            assert row.table_rows == table_rows and key_rows >= 0.005 * table_rows
+            assert abs(row.estimated_rows - key_rows) <= 0.005 * table_rows
+        else:
+            assert key_rows < 0.01 * table_rows
+    assert not found
 
 
 def test_a_heavy_key_is_found_among_more_values_than_the_sketch_holds(spark):

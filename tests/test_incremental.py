@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.dedupe import keep_last
 from starforge.plans.incremental import DateDimension, SemesterFact, StudentDimension
+from starforge.queries import loading
 from starforge.schemas import FACT, INT, STAR_SCHEMAS, schema_of
 from starforge.sinks.merge_table import MergeTable
 from tests.support import assert_rows, frame, raw_frame, rows_of
@@ -89,3 +90,9 @@ def test_a_semester_is_reloaded_without_touching_the_others(spark, tmp_path):
     stored.load_semester(counted({"SEM1": 5}), WIDE_SEMESTER)
     assert keys() == first
     assert first_files <= set(stored.read().inputFiles())
+
+
+def test_the_added_semester_takes_the_highest_keys(spark, small_data):
+    fact = loading.load_semester_increment(spark, small_data, semester_id="SEM7")
+    added = [row.semester_id == "SEM7" for row in fact.orderBy("fact_id").collect()]
+    assert added == sorted(added) and 0 < sum(added) < len(added)

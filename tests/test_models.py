@@ -8,45 +8,9 @@ from pyspark.sql import functions as F
 
 from starforge.models import recommendations, themes
 from starforge.models.crossfit import cross_fit
-from starforge.queries import models, star_sql
-from starforge.queries.cleaning_sql import CLEAN
-from starforge.queries.sql_terms import ATTENDED
+from starforge.queries import models, models_sql
 from tests.support import assert_rows, frame, run_sql
 
-EARLY_ABSENCE = f"""
-SELECT student_id, avg((NOT {ATTENDED})::INTEGER) AS absence,
-       coalesce(student_id IN (SELECT student_id FROM {CLEAN["student_dropout_log"]}), false)::INT
-       AS left_early
-FROM (
-    FROM {CLEAN["attendance_records"]} SEMI JOIN {CLEAN["students"]} USING (student_id)
-    WHERE attendance_status IS NOT NULL
-    QUALIFY session_date < min(session_date) OVER (PARTITION BY student_id) + 120
-)
-GROUP BY student_id
-"""
-FINAL_RESULTS = f"""
-SELECT student_id, course_id, avg(least(100, 100 * score / max_score)) FROM {CLEAN["exam_results"]}
-WHERE exam_type = 'Final' AND max_score > 0 AND student_id || course_id || score IS NOT NULL
-GROUP BY ALL
-"""
-STUDENT_MEANS = f"""
-FROM (SELECT student_id, avg(attendance_rate) FROM ({star_sql.ATTENDANCE_RATES}) GROUP BY ALL)
-JOIN (
-    SELECT student_id, avg(exam_score_avg)
-    FROM (SELECT DISTINCT * FROM ({star_sql.EXAM_AVERAGES})) GROUP BY ALL
-) USING (student_id)
-WHERE COLUMNS(*) IS NOT NULL
-"""
-SPLIT_HISTORIES = f"""
-SELECT student_id, course_id,
-       count(*) OVER (PARTITION BY student_id) >= 3
-       AND row_number() OVER (PARTITION BY student_id ORDER BY min(start_date) DESC, course_id) = 1
-       AS hidden
-FROM {CLEAN["student_course_enrollments"]} JOIN {CLEAN["semesters"]} USING (semester_id)
-WHERE student_id || course_id || start_date IS NOT NULL
-GROUP BY student_id, course_id
-"""
-
 
 def area_under_curve(labels, scores) -> float:
     positives = labels.sum()
@@ -74,7 +38,7 @@ def test_a_lone_student_gets_the_default(spark):
 
 def test_dropout_risk_is_calibrated_and_beats_absence_alone(spark, medium_data):
     risks = models.dropout_risk_model(spark, medium_data).toPandas()
-    known = run_sql(medium_data, EARLY_ABSENCE).to_pandas()
+    known = run_sql(medium_data, models_sql.EARLY_ABSENCE).to_pandas()
     both = risks.merge(known, on="student_id", how="outer", validate="1:1")
     assert (both.dropped_out == both.left_early).all()
     assert both.dropout_risk.between(0, 1).all()
@@ -85,7 +49,7 @@ def test_dropout_risk_is_calibrated_and_beats_absence_alone(spark, medium_data):
 
 def test_final_score_forecast_beats_the_mean(spark, medium_data):
     forecasts = models.final_score_model(spark, medium_data)
-    assert_rows(forecasts.drop("predicted_percent"), run_sql(medium_data, FINAL_RESULTS))
+    assert_rows(forecasts.drop("predicted_percent"), run_sql(medium_data, models_sql.FINAL_RESULTS))
     rows = forecasts.toPandas()
     assert rows.predicted_percent.between(0, 100).all()
     error = np.sqrt(((rows.predicted_percent - rows.actual_percent) ** 2).mean())
@@ -94,7 +58,7 @@ def test_final_score_forecast_beats_the_mean(spark, medium_data):
 
 def test_segments_are_compact_and_ordered_by_attendance(spark, medium_data):
     segmented = models.student_segments(spark, medium_data)
-    assert_rows(segmented.drop("segment"), run_sql(medium_data, STUDENT_MEANS))
+    assert_rows(segmented.drop("segment"), run_sql(medium_data, models_sql.STUDENT_MEANS))
     rows = segmented.toPandas()
     points = rows[["mean_attendance_rate", "mean_exam_score"]]
     points = (points - points.mean()) / points.std()
@@ -107,7 +71,7 @@ def test_segments_are_compact_and_ordered_by_attendance(spark, medium_data):
 
 
 def test_recommendations_find_more_hidden_courses_than_popularity(spark, medium_data):
-    histories = run_sql(medium_data, SPLIT_HISTORIES).to_pandas()
+    histories = run_sql(medium_data, models_sql.SPLIT_HISTORIES).to_pandas()
     visible = histories[~histories.hidden].groupby("student_id").course_id.agg(set)
     hidden = histories[histories.hidden].set_index("student_id").course_id
     takers = Counter(course for courses in visible for course in courses)
