@@ -20,6 +20,7 @@ from starforge.sinks.jdbc import JdbcWarehouse
 from starforge.sources.csv_files import raw_csv_tables
 from starforge.sources.tables import raw_tables
 from starforge.sources.workbooks import read_workbook_files, read_workbook_folder
+from starforge.storage import exists
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starforge").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (StageNotReady, argparse.ArgumentTypeError) as error:
+    except (StageNotReady, FileExistsError, FileNotFoundError, argparse.ArgumentTypeError) as error:
         parser.exit(1, f"starforge: {error}\n")
 
 
@@ -76,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data", help="a folder of Parquet tables, or that of a build")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings")
-    run.add_argument("--save", help="store the result here instead of showing its first rows")
+    run.add_argument("--save", help="a new folder for the result; else its first rows are shown")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     return parser
 
@@ -145,7 +146,10 @@ def _run_job(options: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables, or on the layers of a build."""
     job = JOBS[options.job]
     arguments = dict(_job_argument(job, setting) for setting in options.settings)
-    result = job(start_session(), options.data, **arguments)
+    spark = start_session()
+    if options.save and exists(spark, options.save):
+        raise FileExistsError(f"{options.save} exists already.")
+    result = job(spark, options.data, **arguments)
     if options.save:
         (write_csv if options.format == "csv" else write_parquet)(result, options.save)
     else:

@@ -26,22 +26,26 @@ def cross_fit(
     Students are dealt into folds by their id, and each fold is scored by a model of the others.
     Where the others have one label only, that is the prediction; with no others, ``default`` is.
     """
-    vectors = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    inputs = {f"_feature{place}": value.cast("double") for place, value in enumerate(features)}
     own_fold = F.pmod(F.xxhash64("student_id"), F.lit(FOLDS))
     stored = stage(examples.withColumn("fold", own_fold), "examples")
-    prepared = stored.withColumns({"features": vectors, "label": F.col(label).cast("double")})
+    prepared = stored.withColumns(inputs | {"label": F.col(label).cast("double")})
+    spans = [F.array(F.min(name), F.max(name)).alias(name) for name in ("label", *inputs)]
     # One row per fold.
-    spans = prepared.groupBy("fold").agg(F.min("label"), F.max("label")).collect()
+    fold_spans = prepared.groupBy("fold").agg(*spans).collect()
 
     def score(fold: int) -> DataFrame:
+        def extremes(name: str) -> set[float]:
+            return {end for other in fold_spans if other.fold != fold for end in other[name]}
+
         held_out = F.col("fold") == fold
-        extremes = {end for other, *ends in spans if other != fold for end in ends}
-        if len(extremes) > 1:
-            model = estimator.copy().fit(prepared.where(~held_out))
-            scored = model.transform(prepared.where(held_out))
-        else:
-            constant = F.lit(min(extremes, default=default))
-            scored = prepared.where(held_out).withColumn("prediction", constant)
-        return scored.select(*examples.columns, "prediction")
+        if len(extremes("label")) < 2:
+            constant = F.lit(min(extremes("label"), default=default))
+            return prepared.where(held_out).select(*examples.columns, constant.alias("prediction"))
+        # A feature that does not vary would make the fit's equations singular.
+        varying = F.array(*(name for name in inputs if len(extremes(name)) > 1))
+        vectors = prepared.withColumn("features", array_to_vector(varying.cast("array<double>")))
+        model = estimator.copy().fit(vectors.where(~held_out))
+        return model.transform(vectors.where(held_out)).select(*examples.columns, "prediction")
 
     return reduce(DataFrame.union, run_concurrently(examples.sparkSession, score, range(FOLDS)))

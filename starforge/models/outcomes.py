@@ -13,7 +13,7 @@ from starforge.reports.grades import gradable_exams
 from starforge.sources.tables import Tables
 from starforge.storage import stage
 
-# Just enough ridge penalty to keep a fit defined when a feature is constant or decides everything.
+# Just enough ridge penalty to keep a fit defined when features repeat or decide everything.
 _PENALTY = 0.001
 
 

@@ -16,7 +16,7 @@ from starforge.operators.joins import join_hot_keys
 from starforge.operators.tidy import apply_schema
 from starforge.schemas import INT, LONG, RAW_SCHEMAS, ROW_ID, TEXT, accepted_headers, schema_of
 from starforge.session import run_concurrently, session_settings
-from starforge.sinks.files import write_csv, write_parquet
+from starforge.sinks.files import replacing, write_csv, write_parquet
 from starforge.sources.csv_files import text_reader
 from starforge.sources.tables import LazyTables, Tables
 from starforge.sources.workbooks import DECODED_SCHEMA, decode_workbooks, is_data_row
@@ -91,9 +91,7 @@ class RawLayer:
             .otherwise(_UNDECLARED)
         )
         decoded = decode_workbooks(workbooks).withColumn("section", section)
-        decoded.write.partitionBy("section").option("partitionOverwriteMode", "static").parquet(
-            f"{self.folder}/sheets", mode="overwrite"
-        )
+        replacing(decoded, f"{self.folder}/sheets").save(format="parquet", partitionBy="section")
         routing = write_parquet(route_sheets(self._section(_ENTRIES)), f"{self.folder}/routing")
         if skipped := routing.where(~F.col("outcome").isin(USED, REPLACED)).count():
             logger.warning(

@@ -13,6 +13,7 @@ from starforge.plans.cleaners import repair_students
 from starforge.plans.fact import FACT_ID
 from starforge.schemas import BOOLEAN, DATE, FACT, LONG, ROW_ID, STAR_SCHEMAS, TEXT, schema_of
 from starforge.session import small_frame
+from starforge.sinks.files import replacing, write_parquet
 from starforge.sinks.merge_table import MergeTable
 from starforge.storage import exists
 
@@ -94,7 +95,7 @@ class SemesterFact:
         if semester.isEmpty():
             # A dynamic overwrite leaves a partition alone when it has no rows for it.
             name = self.spark.range(1).select(_partition(F.lit(semester_id))).first()[0]
-            rows.write.parquet(f"{self.path}/semester={name}", mode="overwrite")
+            write_parquet(rows, f"{self.path}/semester={name}")
         else:
             self._write(rows, "dynamic")
 
@@ -109,10 +110,8 @@ class SemesterFact:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.withColumn("semester", _partition(F.col("semester_id"))).write
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(
-            self.path, mode="overwrite", partitionBy="semester"
-        )
+        writer = replacing(rows.withColumn("semester", _partition(F.col("semester_id"))), self.path)
+        writer.save(format="parquet", partitionBy="semester", partitionOverwriteMode=overwrite_mode)
 
 
 def _partition(semester_id: Column) -> Column:

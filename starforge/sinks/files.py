@@ -1,8 +1,11 @@
-"""Parquet and CSV output. Each call creates its folder and replaces what was there."""
+"""Parquet and CSV output. Each call creates its folder and replaces older output there."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from starforge.sources.csv_files import CSV_DIALECT
+from starforge.storage import list_names
 
 # Spark's writer trims values unless told not to.
 CSV_WRITE_DIALECT = CSV_DIALECT | {
@@ -14,19 +17,30 @@ CSV_WRITE_DIALECT = CSV_DIALECT | {
 # A file whose values may hold line breaks cannot be split, so its readers scale by file count.
 CSV_ROWS_PER_FILE = 2_000_000
 
+# What Spark leaves in a table's folder: part files, partitions and its own bookkeeping.
+_TABLE_CONTENT = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+
+
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``. A path that holds anything else is refused."""
+    for name in list_names(frame.sparkSession, path):
+        if not _TABLE_CONTENT.fullmatch(name):
+            raise FileExistsError(f"{path} is not a table to replace: it holds {name}.")
+    return frame.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Store a table and return it as read back."""
-    frame.write.mode("overwrite").parquet(path)
+    replacing(frame, path).save(format="parquet")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write header CSV that keeps every value exactly, outer white space included."""
-    frame.write.mode("overwrite").options(
+    replacing(frame, path).options(
         **CSV_WRITE_DIALECT,
         lineSep="\n",
         maxRecordsPerFile=CSV_ROWS_PER_FILE,
         # A lone null would otherwise be an empty line, which is no record.
         quoteAll=len(frame.columns) == 1,
-    ).csv(path)
+    ).save(format="csv")

@@ -33,7 +33,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def raw_csv_tables(spark: SparkSession, folder: str) -> Tables:
     """The raw tables in a folder of ``<table>_raw.csv`` files or ``<table>_raw`` part folders."""
     if not exists(spark, folder):
-        raise FileNotFoundError(folder)
+        raise FileNotFoundError(f"There is no folder {folder}.")
     matches = (re.fullmatch(r"(.+)_raw(\.csv)?", name) for name in list_names(spark, folder))
     return csv_tables(spark, {match[1]: f"{folder}/{match[0]}" for match in matches if match})
 

@@ -150,8 +150,11 @@ def test_command_line_from_camel_case_headers_through_raw_csv(spark, tmp_path, c
 def test_command_line_runs_a_job_with_settings(spark, campus_data, folder, capsys):
     cli.main(["jobs"])
     assert "at_risk_students" in capsys.readouterr().out
-    cli.main(["run", "at_risk_students", campus_data, "--set", "min_score=45.5", "--save", folder])
-    assert_rows(spark.read.parquet(folder), [("S1", "SEM1", 1, 0, 1, 1)])
+    saved = f"{folder}/at_risk"
+    cli.main(["run", "at_risk_students", campus_data, "--set", "min_score=45.5", "--save", saved])
+    with pytest.raises(SystemExit):
+        cli.main(["run", "dim_date", campus_data, "--save", saved])
+    assert_rows(spark.read.parquet(saved), [("S1", "SEM1", 1, 0, 1, 1)])
     with pytest.raises(SystemExit):
         cli.main(["run", "dim_date", campus_data, "--set", "colour=red"])
     assert "no setting 'colour'" in capsys.readouterr().err

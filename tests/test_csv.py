@@ -45,6 +45,15 @@ def test_other_tools_can_read_the_files(spark, folder):
         assert list(csv.reader(file)) == [["a", "b"], [' x,"y"\\\nz ', ""]]
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(frame(spark, "a string"), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_a_single_column_keeps_its_null_and_blank_rows(spark, folder):
     table = frame(spark, "a string", (None,), (" ",), ("N/A",), ("a",))
     write_csv(table, folder)

@@ -36,6 +36,14 @@ def test_a_lone_student_gets_the_default(spark):
     assert_rows(scored, [("S1", 1, 1, 0.5)])
 
 
+def test_students_who_look_alike_get_the_base_rate(spark):
+    rows = [(f"S{n}", 7, n % 2) for n in range(200)]
+    examples = frame(spark, "student_id string, x int, y int", *rows)
+    logistic = GeneralizedLinearRegression(family="binomial")
+    scored = cross_fit(examples, [F.col("x")], "y", logistic, 0.0)
+    assert [row.prediction for row in scored.collect()] == pytest.approx([0.5] * 200, abs=0.05)
+
+
 def test_dropout_risk_is_calibrated_and_beats_absence_alone(spark, medium_data):
     risks = models.dropout_risk_model(spark, medium_data).toPandas()
     known = run_sql(medium_data, models_sql.EARLY_ABSENCE).to_pandas()
