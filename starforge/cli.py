@@ -61,7 +61,9 @@ def _parser() -> argparse.ArgumentParser:
         source = reads_workbooks.add_mutually_exclusive_group(required=True)
         source.add_argument("--workbooks", nargs="+", help="XLSX files, in order of delivery")
         source.add_argument("--inbox", help="a folder to search for XLSX files")
-    source = stage("clean", _clean).add_mutually_exclusive_group()
+    clean = stage("clean", _clean)
+    clean.add_argument("--split", action="store_true", help="split CSV files: no value spans lines")
+    source = clean.add_mutually_exclusive_group()
     source.add_argument("--raw-csv", help="start from a folder of <table>_raw.csv files")
     source.add_argument("--data", help="start from a folder of Parquet tables")
     stage("transform", _transform)
@@ -98,7 +100,7 @@ def _clean(options: argparse.Namespace) -> None:
     """Clean the raw layer, or raw tables from elsewhere."""
     build = _build(options)
     if options.raw_csv:
-        build.clean(raw_csv_tables(build.spark, options.raw_csv))
+        build.clean(raw_csv_tables(build.spark, options.raw_csv, multiline=not options.split))
     elif options.data:
         build.clean(raw_tables(build.spark, options.data))
     else:

@@ -10,12 +10,11 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from starforge.operators.joins import join_hot_keys
 from starforge.operators.tidy import apply_schema
 from starforge.schemas import INT, LONG, RAW_SCHEMAS, ROW_ID, TEXT, accepted_headers, schema_of
-from starforge.session import run_concurrently, session_settings
+from starforge.session import run_concurrently, session_settings, small_frame
 from starforge.sinks.files import replacing, write_csv, write_parquet
 from starforge.sources.csv_files import text_reader
 from starforge.sources.tables import LazyTables, Tables
@@ -138,9 +137,10 @@ class RawLayer:
         return tables
 
     def _section(self, section: str) -> DataFrame:
-        schema = StructType([*DECODED_SCHEMA, StructField("section", TEXT)])
-        sheets = self.spark.read.schema(schema).parquet(f"{self.folder}/sheets")
-        return sheets.where(F.col("section") == section)
+        path = f"{self.folder}/sheets/section={section}"
+        if not exists(self.spark, path):
+            return small_frame(self.spark, [], DECODED_SCHEMA)
+        return self.spark.read.schema(DECODED_SCHEMA).parquet(path)
 
     def _rows(self, table: str) -> DataFrame:
         in_table = F.col("table_name") == table

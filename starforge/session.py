@@ -25,7 +25,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Recording each expression's Python call site doubles the calls that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Adaptive execution describes the whole plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",

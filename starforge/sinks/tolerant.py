@@ -41,7 +41,7 @@ def judge_files(
     """
     reader = text_reader(spark, [*schema.names, "_misshapen"])
     fields = reader.option("columnNameOfCorruptRecord", "_misshapen").load(path)
-    # Using every field also keeps the parser from skipping some, which would hide a wrong count.
+    # The reader keeps the text only of records with a wrong field count.
     text = F.coalesce("_misshapen", F.to_csv(F.struct(*schema.names), CSV_WRITE_DIALECT))
     records = fields.select("*", F.col("_metadata.file_path"), text.alias("csv_text"))
     misshapen = F.col("_misshapen").isNotNull()

@@ -30,22 +30,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return apply_schema(text_reader(spark, schema.names).load(path), schema)
 
 
-def raw_csv_tables(spark: SparkSession, folder: str) -> Tables:
+def raw_csv_tables(spark: SparkSession, folder: str, multiline: bool = True) -> Tables:
     """The raw tables in a folder of ``<table>_raw.csv`` files or ``<table>_raw`` part folders."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
     matches = (re.fullmatch(r"(.+)_raw(\.csv)?", name) for name in list_names(spark, folder))
-    return csv_tables(spark, {match[1]: f"{folder}/{match[0]}" for match in matches if match})
+    paths = {match[1]: f"{folder}/{match[0]}" for match in matches if match}
+    return csv_tables(spark, paths, multiline)
 
 
-def csv_tables(spark: SparkSession, paths: Mapping[str, str]) -> Tables:
-    """The raw tables, from CSV whose columns are matched by header. One without a path is empty."""
+def csv_tables(spark: SparkSession, paths: Mapping[str, str], multiline: bool = True) -> Tables:
+    """The raw tables, from CSV whose columns are matched by header. One without a path is empty.
+
+    Where no value holds a line break, turning ``multiline`` off lets many tasks share one file.
+    """
 
     def open_table(name: str) -> DataFrame:
         schema = RAW_SCHEMAS[name]
         if name not in paths:
             return small_frame(spark, [], schema)
-        text = text_reader(spark).load(paths[name])
+        text = text_reader(spark).load(paths[name], multiLine=multiline)
         columns = [_raw_column(column, text.columns).alias(column) for column in schema.names]
         return apply_schema(text.select(*columns), schema)
 
@@ -60,7 +64,7 @@ def _raw_column(column: str, headers: Sequence[str]) -> Column:
 
 
 def _file_order() -> Column:
-    # One task reads a whole file from top to bottom, so its ids ascend on every attempt.
-    name = F.col("_metadata.file_name")
+    # A task reads its block of a file from top to bottom, so its ids ascend on every attempt.
+    name, block = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
     part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int")
-    return F.struct(part.alias("part"), name, F.monotonically_increasing_id().alias("place"))
+    return F.struct(part.alias("part"), name, block, F.monotonically_increasing_id().alias("place"))

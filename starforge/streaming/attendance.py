@@ -21,7 +21,7 @@ from starforge.sinks.merge_table import MergeTable
 from starforge.streaming.job import StreamJob
 
 # Up to this many bytes of session keys are broadcast to look up the marks that they displace.
-_BROADCAST_BYTES = 64 * 2**20
+_BROADCAST_BYTES = 16 * 2**20
 
 _MARKS = schema_of(
     student_id=TEXT,

@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from starforge.plans.cleaners import clean_attendance
 from starforge.schemas import INT, TEXT, schema_of
+from starforge.session import session_settings
 from starforge.sinks.catalog import Warehouse
 from starforge.sinks.files import write_csv
 from starforge.sinks.tolerant import judge_files, judge_lines, load_judged
@@ -80,14 +80,24 @@ def test_load_appends_good_rows_and_keeps_the_others(spark, tmp_path, source):
         rejects = load_judged(judged, table, warehouse.rejects_path("t"))
     assert_rows(spark.table(table), LOADED * 2)
     assert_rows(rejects.select("csv_text", "reason"), REJECTED)
+    assert judged.where("outcome = 'loaded'").count() == len(LOADED)
 
 
-def test_raw_files_are_matched_by_header_and_keep_their_order(spark, tmp_path):
-    marks = ["Status,Date,Remark,StudentID", "A,2020-01-01,x,S1", *["P,2020-01-01,x,S1"] * 50]
+def test_a_line_with_more_fields_than_the_parser_takes_is_only_rejected(spark):
+    judged = judge_lines(lines_of(spark, ["header", "1," * 50_000]), "t.csv", TARGET)
+    assert_rows(judged.select("outcome"), [("field_count",)])
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_raw_files_are_matched_by_header_and_keep_their_order(spark, tmp_path, multiline):
+    marks = ["Status,Date,Remark,StudentID", *(f"P,2020-01-01,x,S{n}" for n in range(500))]
     (tmp_path / "attendance_records_raw.csv").write_text("\r\n".join(marks), encoding="utf-8-sig")
-    raw = raw_csv_tables(spark, str(tmp_path))
-    clean = clean_attendance(raw["attendance_records"]).drop("session_date")
-    assert_rows(clean, [("S1", None, "ABSENT")])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        raw = raw_csv_tables(spark, str(tmp_path), multiline)
+        rows = raw["attendance_records"].orderBy("row_id").drop("row_id").collect()
+        tasks = raw["attendance_records"].rdd.getNumPartitions()
+    assert rows == [(f"S{n}", None, "2020-01-01", "P") for n in range(500)]
+    assert (tasks == 1) == multiline
     assert raw["students"].isEmpty()
 
 

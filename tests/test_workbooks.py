@@ -11,7 +11,9 @@ import pytest
 from starforge.plans.extract import RawLayer
 from starforge.quality.balances import extract_balance
 from starforge.queries import ingest, streams
+from starforge.session import session_settings
 from starforge.sources import sheet_batches
+from starforge.sources.csv_files import raw_csv_tables
 from starforge.sources.workbooks import read_workbook_files, read_workbook_folder, scan_workbooks
 from starforge.sources.xlsx import Workbook
 from tests.support import assert_rows
@@ -134,6 +136,19 @@ def test_export_unites_the_headers_and_stays_inside_its_folder(spark, layer, tmp
     assert_rows(balance, expected)
 
 
+def test_exported_part_files_keep_the_order_of_delivery(spark, tmp_path):
+    def register(first):
+        return xlsx({"students": [["student_id"], *([n] for n in range(first, first + 40))]})
+
+    extracted = RawLayer(spark, f"{tmp_path}/raw")
+    extracted.extract(delivery(spark, (10, "north", register(40)), (9, "south", register(0))))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        extracted.export_csv(f"{tmp_path}/csv")
+    students = raw_csv_tables(spark, f"{tmp_path}/csv")["students"]
+    assert len(students.inputFiles()) > 1
+    assert [int(row.student_id) for row in students.orderBy("row_id").collect()] == list(range(80))
+
+
 def test_listed_files_keep_their_order_and_absent_ones_are_reported(spark, tmp_path):
     for name in ("b [2].xlsx", "a.xlsx"):
         (tmp_path / name).write_bytes(name.encode())
