@@ -43,8 +43,9 @@ class StreamJob(ABC):
         """Start and wait for the end. A failure stops all of the job's queries."""
         queries = self.start(arrivals)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

@@ -110,3 +110,17 @@ def test_a_sheet_is_replaced_only_by_a_later_delivery(spark, folder):
     sizes = sheet_sizes(deliver(job, later))
     assert_rows(sizes, [("north", "a", 5, 1, 1), ("north", "b", 7, 0, 0)])
     assert_rows(job.skipped(), [(9, "north", "missing")])
+
+
+def test_a_job_with_an_interval_follows_new_files_until_stopped(spark, folder):
+    job = CleanExamResults(spark, folder, interval="100 milliseconds")
+    first, second = (raw_frame(spark, "exam_results", "score", (1,), (n,)) for n in (2, 3))
+    first.write.parquet(f"{folder}/inbox")
+    (query,) = job.start(spark.readStream.schema(first.schema).parquet(f"{folder}/inbox"))
+    try:
+        query.processAllAvailable()
+        second.write.parquet(f"{folder}/inbox", mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read().select("score"), [(1,), (2,), (3,)])
