@@ -36,6 +36,7 @@ def join_hot_keys(
     Spark splits a skewed join only if both sides come straight from a shuffle. A side that was
     just grouped by the join key is not shuffled again, which pins all rows of a hot key to one
     task. The null-safe comparison hashes on other expressions, so both sides get their shuffle.
+    In a left, semi or anti join only the left side can be split, so reduce the right one first.
     """
     return join_null_safe(left, right.dropna(subset=list(keys)), keys, how)
 

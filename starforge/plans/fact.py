@@ -91,14 +91,7 @@ def _counted_students(clean: Tables) -> DataFrame:
 
 def _with_other_measures(rows: DataFrame, clean: Tables) -> DataFrame:
     rates = measures.attendance_rates(clean["attendance_records"])
+    rows = join_null_safe(rows, rates[*STUDENT_COURSE, "attendance_rate"], STUDENT_COURSE, "left")
     deviations = measures.counted_feedback_deviations(clean["feedback_responses"])
-    dropouts = count_copies(clean["student_dropout_log"], "student_id", "dropout_date")
-    semesters = count_copies(clean["semesters"], "semester_id", "end_date")
-    for side, keys in (
-        (single_copies(rates, *STUDENT_COURSE, "attendance_rate"), STUDENT_COURSE),
-        (deviations, STUDENT_COURSE),
-        (dropouts, ["student_id"]),
-        (semesters, ["semester_id"]),
-    ):
-        rows = join_copies(rows, side, keys, "left")
-    return rows.select("*", measures.dropout_flag())
+    rows = join_copies(rows, deviations, STUDENT_COURSE, "left")
+    return measures.with_dropout_flag(rows, clean["student_dropout_log"], clean["semesters"])

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.values import flag
-from starforge.operators.copies import COPIES, count_copies, expand_copies
+from starforge.operators.copies import (
+    COPIES,
+    count_copies,
+    expand_copies,
+    join_copies,
+    single_copies,
+)
 from starforge.operators.joins import join_null_safe
 from starforge.plans.labels import ATTENDED_STATUSES
 
@@ -84,9 +90,15 @@ def dropout_flag() -> Column:
     return flag(F.col("dropout_date") > F.col("end_date")).alias("dropout_flag")
 
 
+def with_dropout_flag(counted: DataFrame, dropouts: DataFrame, semesters: DataFrame) -> DataFrame:
+    """Counted rows against each dropout entry of their student and each row of their semester."""
+    entries = count_copies(dropouts, "student_id", "dropout_date")
+    ends = count_copies(semesters, "semester_id", "end_date")
+    rows = join_copies(counted, entries, ["student_id"], "left")
+    return join_copies(rows, ends, ["semester_id"], "left").select("*", dropout_flag())
+
+
 def flag_dropouts(enrollments: DataFrame, dropouts: DataFrame, semesters: DataFrame) -> DataFrame:
-    """Each enrollment against each dropout entry of its student and each row of its semester."""
-    rows = enrollments.select(*STUDENT_COURSE, "semester_id")
-    rows = join_null_safe(rows, dropouts["student_id", "dropout_date"], ["student_id"], "left")
-    rows = join_null_safe(rows, semesters["semester_id", "end_date"], ["semester_id"], "left")
-    return rows.select("*", dropout_flag())
+    """One row per enrollment, dropout entry and semester row, with both dates and the flag."""
+    counted = single_copies(enrollments, *STUDENT_COURSE, "semester_id")
+    return expand_copies(with_dropout_flag(counted, dropouts, semesters))

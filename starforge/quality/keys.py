@@ -37,7 +37,8 @@ _DIMENSION_KEYS = {
 def orphan_keys(clean: Tables) -> DataFrame:
     """Student, course and teacher ids that records use but no dimension lists."""
     used = value_counts(clean, _USED_IDS).dropna(subset="value")
-    orphans = used.join(stack_columns(clean, _LISTED_IDS), ["column_name", "value"], "anti")
+    listed = stack_columns(clean, _LISTED_IDS).select("column_name", "value").distinct()
+    orphans = used.join(listed, listed.columns, "anti")
     return orphans.select(
         "table_name", "column_name", F.col("value").alias("missing_id"), "row_count"
     )

@@ -32,8 +32,10 @@ def per_enrollment(clean: Tables) -> DataFrame:
         .groupBy(*STUDENT_COURSE)
         .agg(F.avg("feedback_deviation").alias("feedback_deviation"))
     )
+    leavers = _last_dropouts(clean["student_dropout_log"])
+    students = _registered(clean).join(leavers, "student_id", "left")
     rows = clean["student_course_enrollments"].select(*ENROLLMENT).distinct()
-    rows = join_hot_keys(rows, _students_with_last_dropout(clean), ["student_id"])
+    rows = join_hot_keys(rows, students, ["student_id"])
     rows = join_hot_keys(rows, _with_first_end(staffed, clean["semesters"]), OFFERING)
     return (
         rows.join(measures.exam_averages(clean["exam_results"]), STUDENT_COURSE, "left")
@@ -124,9 +126,8 @@ def students_at_risk(
 
 def dropout_by_admission_month(clean: Tables) -> DataFrame:
     """Per admission month, the share of students in the fact who carry a dropout flag."""
-    taught = join_null_safe(
-        clean["student_course_enrollments"], clean["faculty_course_assignments"], OFFERING, "semi"
-    )
+    staffed = clean["faculty_course_assignments"].select(*OFFERING).distinct()
+    taught = join_null_safe(clean["student_course_enrollments"], staffed, OFFERING, "semi")
     flagged = (
         _with_first_end(taught, clean["semesters"])
         .groupBy("student_id")
@@ -153,7 +154,7 @@ def dropout_by_admission_month(clean: Tables) -> DataFrame:
 def teacher_scorecards(clean: Tables) -> DataFrame:
     """Each teacher's load, their students' attendance, and their ratings against the usual."""
     enrollments = clean["student_course_enrollments"].select(*ENROLLMENT)
-    enrolled = join_hot_keys(enrollments, clean["students"], ["student_id"], "semi")
+    enrolled = join_hot_keys(enrollments, _registered(clean), ["student_id"], "semi")
     assigned = clean["faculty_course_assignments"].select("faculty_id", *OFFERING).dropna()
     classes = join_hot_keys(enrolled, assigned.distinct(), OFFERING)
     offerings = classes.groupBy("faculty_id").agg(
@@ -258,6 +259,5 @@ def _with_first_end(rows: DataFrame, semesters: DataFrame) -> DataFrame:
     return join_hot_keys(rows, ends, ["semester_id"], "left")
 
 
-def _students_with_last_dropout(clean: Tables) -> DataFrame:
-    students = clean["students"].select("student_id").distinct()
-    return students.join(_last_dropouts(clean["student_dropout_log"]), "student_id", "left")
+def _registered(clean: Tables) -> DataFrame:
+    return clean["students"].select("student_id").distinct()
