@@ -12,7 +12,7 @@ from starforge.functions.text import strip
 from starforge.functions.values import flag
 from starforge.operators.dedupe import keep_first, keep_last
 from starforge.operators.joins import join_null_safe
-from starforge.operators.tidy import evaluate_once, markers_to_null, strip_columns
+from starforge.operators.tidy import evaluate_once, markers_to_null, repair, strip_columns
 from starforge.plans import labels
 from starforge.plans.cleaners import MARK_KEY, repair_marks
 from starforge.plans.measures import STUDENT_COURSE, attended, with_attendance_rate
@@ -28,7 +28,7 @@ _MARKS = schema_of(
     course_id=TEXT,
     session_date=DATE,
     row_id=LONG,
-    attendance_status=TEXT,
+    attended=BOOLEAN,
     displaces=BOOLEAN,
 )
 _RATES = schema_of(
@@ -64,8 +64,12 @@ class AttendanceRates(StreamJob):
         marks, rates = self._marks(), self._rates()
         added = marks.commit(counting, batch)
         displaced = _displaced_marks(marks.unmerged(before=batch), added)
-        revised = _revised_rates(rates.unmerged(before=batch), added, displaced)
-        rates.commit(revised.withColumn("batch", F.lit(batch).cast("long")), batch)
+        gains = _session_gains(added, displaced).persist()
+        try:
+            revised = _revised_rates(rates.unmerged(before=batch), gains)
+            rates.commit(revised.withColumn("batch", F.lit(batch).cast("long")), batch)
+        finally:
+            gains.unpersist()
 
     def _marks(self) -> MergeTable:
         first = partial(keep_first, keys=MARK_KEY, order=ROW_ID)
@@ -81,12 +85,14 @@ def _latest_rates(rates: DataFrame) -> DataFrame:
 
 def _marks_that_now_count(marks: DataFrame) -> DataFrame:
     """Each session's first mark, in the batch that brings it, and whether it displaces another."""
+    # The state keeps a flag instead of the status; it is null where the status was blank.
+    flagged = repair(marks, attendance_status=null_if_marker).withColumn("attended", attended())
     return (
-        marks.withColumn("batch_time", F.current_timestamp())
+        flagged.withColumn("batch_time", F.current_timestamp())
         .groupBy(*MARK_KEY)
         .agg(
             F.min(ROW_ID).alias(ROW_ID),
-            F.min_by("attendance_status", ROW_ID).alias("attendance_status"),
+            F.min_by("attended", ROW_ID).alias("attended"),
             F.min_by("batch_time", ROW_ID).alias("arrived"),
             (F.min("batch_time") != F.max("batch_time")).alias("displaces"),
         )
@@ -105,18 +111,22 @@ def _displaced_marks(logged: DataFrame, added: DataFrame) -> DataFrame:
     return keep_first(join_null_safe(logged, lookup, MARK_KEY, "semi"), MARK_KEY, ROW_ID)
 
 
-def _revised_rates(stored: DataFrame, added: DataFrame, displaced: DataFrame) -> DataFrame:
-    """The new counts and rate of each student and course whose marks changed."""
+def _session_gains(added: DataFrame, displaced: DataFrame) -> DataFrame:
+    """By how much the session counts of each student and course change."""
     changes = added.withColumn("sign", F.lit(1)).union(displaced.withColumn("sign", F.lit(-1)))
-    gains = (
+    return (
         evaluate_once(markers_to_null(strip_columns(changes, *STUDENT_COURSE)))
         .dropna(subset=STUDENT_COURSE)
         .groupBy(*STUDENT_COURSE)
         .agg(
-            F.sum(F.col("sign") * flag(attended())).alias("attended_sessions"),
-            F.sum(F.col("sign") * flag(F.isnotnull("attendance_status"))).alias("total_sessions"),
+            F.sum(F.col("sign") * flag(F.col("attended"))).alias("attended_sessions"),
+            F.sum(F.col("sign") * flag(F.isnotnull("attended"))).alias("total_sessions"),
         )
     )
+
+
+def _revised_rates(stored: DataFrame, gains: DataFrame) -> DataFrame:
+    """The new counts and rate of each student and course that has gains."""
     before = _latest_rates(stored.join(gains, STUDENT_COURSE, "semi")).select(*gains.columns)
     counts = [F.sum(name).alias(name) for name in ("attended_sessions", "total_sessions")]
     return with_attendance_rate(before.union(gains).groupBy(*STUDENT_COURSE).agg(*counts))
