@@ -1,14 +1,21 @@
 """Removing passages that the corpus repeats, by hashing lines or paragraphs.
 
+A passage that was pasted into the middle of a line shares no line with its copies. So a text also
+has *stretches* of some dozen words as units, which start at places that their own words decide and
+are therefore the same in every copy (Schleimer, Wilkerson and Aiken, 2003).
+
 Only digests and positions are grouped, and they are reduced to the first occurrence before the
 shuffle. Each document then learns which of its units came first and cuts the others, so nothing is
 ever joined on a digest, however many documents share it.
 """
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -26,75 +33,142 @@ _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _CUT = pa.struct(
     [("clean_text", pa.string()), ("removed_spans", pa.list_(_SPAN)), ("removed_chars", pa.int64())]
 )
+_WORD_AND_SPACE = re.compile(r"\S++[^\S\n]*+")
+
+Span = tuple[int, int]
+
+
+class _Units(NamedTuple):
+    """How texts are divided. One of any ``spacing`` words starts a stretch of ``stretch_words``."""
+
+    end: re.Pattern
+    stretch_words: int
+    spacing: int
+
+    def lines(self, text: str) -> list[Span]:
+        edges = [0, *(match.end() for match in self.end.finditer(text)), len(text)]
+        return [(start, end) for start, end in pairwise(edges) if start < end]
+
+    def stretch_starts(self, words: list[bytes]) -> list[int]:
+        """Of each ``spacing`` neighbouring words, the first one with the smallest hash."""
+        count = len(words) - self.stretch_words + 1
+        if not self.stretch_words or count < self.spacing:
+            return []
+        ranked = np.fromiter(map(zlib.crc32, words), np.int64, count) << 31 | np.arange(count)
+        reach = 1
+        while step := min(reach, self.spacing - reach):
+            ranked, reach = np.minimum(ranked[:-step], ranked[step:]), reach + step
+        return (ranked[np.append(True, ranked[1:] != ranked[:-1])] % 2**31).tolist()
+
+    def stretch(self, words: list[bytes], start: int) -> bytes:
+        return b" ".join(words[start : start + self.stretch_words])
+
+    def digests(self, text: str) -> list[bytes]:
+        """The digests of the lines, then those of the stretches."""
+        lines = [_normalise(text[start:end]) for start, end in self.lines(text)]
+        words = b" ".join(lines).split()
+        stretches = (self.stretch(words, start) for start in self.stretch_starts(words))
+        return [*map(xxhash.xxh3_128_digest, lines), *map(xxhash.xxh3_128_digest, stretches)]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "line", min_words: int = 20, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 20,
+    rank: Column | None = None,
+    embedded_words: int | None = 50,
 ) -> DataFrame:
     """Add ``clean_text`` without repeated passages, ``removed_spans`` and ``removed_chars``.
 
     Units are equal if they have the same words, whatever their case and spacing. The first
-    occurrence of a unit always stays: by ascending ``rank``, if given, then id, then position. A
-    run of later occurrences is removed if it has ``min_words`` words, which spares headings and
+    occurrence of a unit stays: by ascending ``rank``, if given, then id, then position. A run of
+    later lines or paragraphs is removed if it has ``min_words`` words, which spares headings and
     stock phrases; with 1, every repeat goes. Spans count code points of the original text from 0,
     and exclude their end.
 
+    A repeated passage of ``embedded_words`` or more is found wherever it lies. It is removed but
+    for less than a third of that many words at either end. With None, only whole units count.
+
     Null and blank texts lose nothing. Null ranks and ids come last. Rows with the same id and text
     are one document, and each gets its result. Clashing columns are replaced.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"The unit must be one of {sorted(UNIT_ENDS)}.")
-    unit_end = re.compile(UNIT_ENDS[unit])
+    spacing = max(1, (embedded_words or 0) // 3)
+    units = _Units(re.compile(UNIT_ENDS[unit]), (embedded_words or 0) - spacing + 1, spacing)
     key, firsts = unused_name(docs, "_key"), unused_name(docs, "_firsts")
 
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), places.to_pylist(), strict=True)
+        rows = zip(texts.to_pylist(), places.fill_null([]).to_numpy(False), strict=True)
         least = max(1, min_words)
-        return pa.array([_cut(text, unit_end, set(own or ()), least) for text, own in rows], _CUT)
+        return pa.array([_cut(text, units, set(own.tolist()), least) for text, own in rows], _CUT)
 
-    first_units = _first_units(docs, unit_end, rank).toDF(key, firsts)
+    first_units = _first_units(docs, units, rank).toDF(key, firsts)
     informed = join_hot_keys(docs.withColumn(key, document_key()), first_units, [key], "left")
     result = map_texts(lambda: cut, from_arrow_type(_CUT), whole_text(), F.col(firsts))
     return with_fields(informed, result).drop(key, firsts)
 
 
-def _first_units(docs: DataFrame, unit_end: re.Pattern, rank: Column | None) -> DataFrame:
+def _first_units(docs: DataFrame, units: _Units, rank: Column | None) -> DataFrame:
     """Each document's key with the places of the units that occur nowhere earlier."""
 
     def digest(texts: pa.Array) -> pa.Array:
-        digests = [
-            [_digest(text[start:end]) for start, end in _units(text, unit_end)]
-            for text in texts.to_pylist()
-        ]
-        return pa.array(digests, pa.list_(pa.binary()))
+        return pa.array(map(units.digests, texts.to_pylist()), pa.list_(pa.binary()))
 
     ranks = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
     digests = map_texts(lambda: digest, "array<binary>", whole_text())
-    units = docs.select(
+    occurrences = docs.select(
         *ranks, document_key().alias("key"), digests.alias("digests")
     ).select("*", F.posexplode_outer("digests").alias("place", "digest"))
-    occurrence = F.struct(*units.drop("digests", "digest").columns)
-    firsts = units.groupBy("digest").agg(F.min(occurrence).alias("first")).select("first.*")
+    first = F.min(F.struct(*occurrences.drop("digests", "digest").columns))
+    firsts = occurrences.groupBy("digest").agg(first.alias("first")).select("first.*")
     return firsts.groupBy("key").agg(F.collect_list("place"))
 
 
-def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int]]:
-    edges = [0, *(match.end() for match in unit_end.finditer(text)), len(text)]
-    return ((start, end) for start, end in pairwise(edges) if start < end)
+def _normalise(unit: str) -> bytes:
+    return " ".join(unit.casefold().split()).encode()
 
 
-def _digest(unit: str) -> bytes:
-    return xxhash.xxh3_128_digest(" ".join(unit.casefold().split()).encode())
+def _cut(text: str, units: _Units, firsts: set[int], min_words: int) -> tuple:
+    lines = units.lines(text)
+    repeated = _repeated_lines(text, lines, firsts, min_words)
+    spans = _merged([*repeated, *_repeated_stretches(text, units, firsts, len(lines))])
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    clean = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+    return clean, spans, len(text) - len(clean)
 
 
-def _cut(text: str, unit_end: re.Pattern, firsts: set[int], min_words: int) -> tuple:
-    spans, kept, position = [], [], 0
-    for is_first, run in groupby(enumerate(_units(text, unit_end)), lambda unit: unit[0] in firsts):
-        units = [span for _, span in run]
-        start, end = units[0][0], units[-1][1]
-        if not is_first and len(text[start:end].split(None, min_words)) >= min_words:
-            spans.append((start, end))
-            kept.append(text[position:start])
-            position = end
-    clean = "".join(kept) + text[position:]
-    return clean, spans, len(text) - len(clean)
+def _repeated_lines(text: str, lines: list[Span], firsts: set[int], words: int) -> Iterator[Span]:
+    for is_first, run in groupby(enumerate(lines), lambda line: line[0] in firsts):
+        spans = [span for _, span in run]
+        start, end = spans[0][0], spans[-1][1]
+        if not is_first and len(text[start:end].split(None, words)) >= words:
+            yield start, end
+
+
+def _repeated_stretches(text: str, units: _Units, firsts: set[int], line_count: int) -> list[Span]:
+    words = _normalise(text).split()
+    starts = units.stretch_starts(words)
+    if firsts.issuperset(range(line_count, line_count + len(starts))):
+        return []
+    first_ends, later = {}, []
+    for place, start in enumerate(starts, line_count):
+        digest = xxhash.xxh3_64_intdigest(units.stretch(words, start))
+        if place in firsts:
+            first_ends[digest] = start + units.stretch_words
+        # In text that keeps repeating itself, a stretch may overlap its own first occurrence.
+        elif start >= first_ends.get(digest, 0):
+            later.append((start, start + units.stretch_words))
+    offsets = [word.span() for word in _WORD_AND_SPACE.finditer(text)]
+    return [(offsets[first][0], offsets[stop - 1][1]) for first, stop in _merged(later)]
+
+
+def _merged(spans: Iterable[Span]) -> list[Span]:
+    """The spans in order, with those that touch or overlap joined."""
+    merged: list[Span] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            start, before = merged.pop()
+            end = max(end, before)
+        merged.append((start, end))
+    return merged

@@ -22,7 +22,8 @@ def test_every_repeated_line_goes_as_in_a_single_pass(spark, medium_data):
         (doc_id, [line for line in normalised_lines(text) if not (line in seen or seen.add(line))])
         for doc_id, text in sorted(texts.items())
     ]
-    rows = remove_repeated_passages(documents(spark, texts.items()), min_words=1).collect()
+    docs = documents(spark, texts.items())
+    rows = remove_repeated_passages(docs, min_words=1, embedded_words=None).collect()
     assert_rows([(row.doc_id, normalised_lines(row.clean_text)) for row in rows], expected)
 
 
@@ -45,6 +46,38 @@ def test_a_passage_of_short_lines_goes_but_a_stock_line_stays(spark):
     assert clean_texts(spark, texts) == [texts[0], f"{stock}🙂 second\nend", texts[2]]
 
 
+def test_a_passage_pasted_into_the_middle_of_lines_goes_and_nothing_around_it(spark):
+    passages = [prose(seed, 50 + seed) for seed in range(40)]
+    surroundings = [(prose(100 + n, n + 1), prose(300 + n, 80)) for n in range(120)]
+    texts = [
+        f"{before} <{n} {passages[n % 40].replace(' ', chr(10), n % 3)} {n}> {after}"
+        for n, (before, after) in enumerate(surroundings)
+    ]
+    cleaned = clean_texts(spark, texts)
+    assert cleaned[:40] == texts[:40]
+    for n, (before, after) in list(enumerate(surroundings))[40:]:
+        head, tail = f"{before} <{n} ", f"{n}> {after}"
+        assert cleaned[n].startswith(head) and cleaned[n].endswith(tail)
+        assert len(cleaned[n][len(head) : -len(tail)].split()) <= 30
+
+
+def test_no_long_passage_is_left_in_two_documents(spark, medium_data):
+    owners = {}
+    for row in queries.passage_dedup(spark, medium_data).collect():
+        text, kept_from = row.clean_text, 0
+        for start, end in [*row.removed_spans, (len(text) + row.removed_chars, 0)]:
+            kept, text, kept_from = text[: start - kept_from], text[start - kept_from :], end
+            words = kept.casefold().split()
+            for first in range(len(words) - 49):
+                passage = hash(tuple(words[first : first + 50]))
+                assert owners.setdefault(passage, row.doc_id) == row.doc_id
+
+
+def test_a_text_that_keeps_repeating_itself_keeps_its_beginning(spark):
+    first, second = clean_texts(spark, ["la " * 500, "LA " * 400])
+    assert (first, second) == ("la " * 50, "LA " * 15)
+
+
 def test_a_repeat_within_one_document_goes(spark):
     line = prose(1, 30)
     assert clean_texts(spark, [f"{line}\nbetween\n{line}"]) == [f"{line}\nbetween\n"]
