@@ -4,7 +4,7 @@ A chain of many-to-many joins multiplies rows. Carrying the multiplicity as a nu
 repeats out of every shuffle; they are written out only at the very end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,14 @@ def count_copies(frame: DataFrame, *columns: str) -> DataFrame:
 
 
 def join_copies(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    join: Callable[..., DataFrame] = join_null_safe,
 ) -> DataFrame:
     """The counted form of an inner or left join of two counted tables. Null keys match."""
-    joined = join_null_safe(left, right.withColumnRenamed(COPIES, "_matches"), keys, how)
+    joined = join(left, right.withColumnRenamed(COPIES, "_matches"), keys, how)
     product = F.col(COPIES) * F.coalesce("_matches", F.lit(1))
     return joined.withColumn(COPIES, product).drop("_matches")
 

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.tidy import column_named
+
 
 def keep_first(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep the row with the lowest ``order`` for each key. Null keys are equal."""
@@ -21,8 +23,9 @@ def keep_last(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def _keep(
-    frame: DataFrame, keys: Sequence[str], order: str, pick: Callable[[str, str], Column]
+    frame: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column, str], Column]
 ) -> DataFrame:
     # Column by column, unused ones can be pruned and fixed-width ones need no sort.
-    picks = [pick(name, order).alias(name) for name in frame.columns if name not in keys]
-    return frame.groupBy(*keys).agg(*picks).select(*frame.columns)
+    columns = {name: column_named(name) for name in frame.columns}
+    picks = [pick(value, order).alias(name) for name, value in columns.items() if name not in keys]
+    return frame.groupBy(*keys).agg(*picks).select(*columns.values())

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key of a many-to-many join yields about the square of this many rows in one place.
+TILE_SIDE = 128
+# With no more matches per row than this, the size of a join's input is a fair guide to its work.
+MODEST_FANOUT = 32
+
 
 def join_null_safe(
     left: DataFrame,
@@ -41,6 +46,43 @@ def join_hot_keys(
     return join_null_safe(left, right.dropna(subset=list(keys)), keys, how)
 
 
+def join_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    left_keys: DataFrame | None = None,
+) -> DataFrame:
+    """The rows of an inner or left ``join_null_safe``, for sides that both repeat their keys.
+
+    Adaptive execution goes by the bytes that enter a join, so it misses a key whose few rows
+    multiply. Here both sides are counted per key. The sides of a key that yields many rows are cut
+    into bands, and each left band meets each right band under a join key of its own.
+
+    ``right`` is counted at once, since a modest fan-out needs no tiles. If ``left`` is costly,
+    ``left_keys`` may be a cheaper table with about as many rows per key. Neither affects the rows.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"Unsupported join type: {how}")
+    if right.groupBy(*keys).count().where(F.col("count") > MODEST_FANOUT).isEmpty():
+        return join_null_safe(left, right, keys, how)
+    bands = _band_counts(left if left_keys is None else left_keys, right, keys)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_band = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{own}s", F.lit(1)))
+        every_band = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1))
+        sized = join_null_safe(side, bands, keys, "left")
+        return sized.select("*", own_band.alias(own), every_band.alias(other))
+
+    lefts = tiled(left, "_left_band", "_right_band")
+    rights = tiled(right, "_right_band", "_left_band").drop("_left_bands", "_right_bands")
+    tile = ["_left_band", "_right_band"]
+    joined = join_null_safe(lefts, rights.withColumn("_met", F.lit(True)), [*keys, *tile], how)
+    # A key with bands has matches, so a row that met an empty band is not an unmatched one.
+    genuine = joined.where(F.col("_met") | F.col("_left_bands").isNull())
+    return genuine.drop(*tile, "_left_bands", "_right_bands", "_met")
+
+
 def join_periods(
     events: DataFrame, day: str, periods: DataFrame, key: str, start: str, end: str
 ) -> DataFrame:
@@ -71,5 +113,26 @@ def join_periods(
     )
 
 
+def _band_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that yield more than one tile of rows, with the bands that each side needs."""
+
+    def bands(own: str, other: str) -> Column:
+        return F.ceil(F.col(own) * F.least(other, F.lit(TILE_SIDE)) / TILE_SIDE**2)
+
+    is_left = F.col("_is_left")
+    return (
+        left.select(*keys, F.lit(True).alias("_is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(F.count_if(is_left).alias("_lefts"), F.count_if(~is_left).alias("_rights"))
+        .where(F.col("_lefts").cast("double") * F.col("_rights") > TILE_SIDE**2)
+        .select(
+            *keys,
+            bands("_lefts", "_rights").alias("_left_bands"),
+            bands("_rights", "_lefts").alias("_right_bands"),
+        )
+    )
+
+
 def _month_number(day: str) -> Column:
     return F.year(day) * 12 + F.month(day)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.copies import CHUNK, COPIES, split_into_chunks
+from starforge.operators.joins import join_null_safe
 from starforge.storage import stage
 
 MIN_ROWS_PER_PART = 50_000
@@ -32,6 +33,15 @@ def number_in_order(frame: DataFrame, order: str, id_column: str) -> DataFrame:
     return parted.select(number.alias(id_column), *frame.columns)
 
 
+def number_within(frame: DataFrame, group: str, order: str, id_column: str) -> DataFrame:
+    """Number each group's rows from 1 by ``order``. Unlike a window, tasks share a large group."""
+    ordered = frame.withColumn("_order", F.struct(group, order))
+    numbered = number_in_order(ordered, "_order", "_overall")
+    starts = numbered.groupBy(group).agg(F.min("_overall").alias("_start"))
+    number = (F.col("_overall") - F.col("_start") + 1).alias(id_column)
+    return join_null_safe(numbered, starts, [group]).select(*frame.columns, number)
+
+
 def number_days(frame: DataFrame, day: str, id_column: str, first_id: int = 1) -> DataFrame:
     """Number the distinct non-null values of a date column in calendar order.
 
@@ -43,19 +53,22 @@ def number_days(frame: DataFrame, day: str, id_column: str, first_id: int = 1) -
     return numbered.select((F.col("_place").cast("long") + first_id).alias(id_column), day)
 
 
-def expand_and_number(counted: DataFrame, id_column: str, first_id: int = 1) -> DataFrame:
+def expand_and_number(
+    counted: DataFrame, id_column: str, first_id: int = 1, rows: int | None = None
+) -> DataFrame:
     """Repeat each row by its count and number the result from ``first_id``, in no special order.
 
     The counted rows are shuffled, the repeats never are. ``counted`` is read more than once, so
-    pass a stored table.
+    pass a stored table, and the number of ``rows`` that it stands for if that is known.
     """
     values = [name for name in counted.columns if name != COPIES]
-    parts = _part_count(counted)
-    part = F.pmod(F.xxhash64(*values, CHUNK), F.lit(parts)).cast("int")
-    chunks = split_into_chunks(counted).withColumn("_part", part)
+    parts = _part_count(counted, rows)
+    chunks = split_into_chunks(counted).withColumn("_hash", F.xxhash64(*values, CHUNK))
+    chunks = chunks.withColumn("_part", F.pmod("_hash", F.lit(parts)).cast("int"))
+    # The hash settles nearly every comparison. The values only make the order repeatable.
     so_far = (
         Window.partitionBy("_part")
-        .orderBy(*values, COPIES)
+        .orderBy("_hash", *values, COPIES)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     stop = _first_number(chunks, F.sum(COPIES), first_id) + F.sum(COPIES).over(so_far)
@@ -67,8 +80,8 @@ def expand_and_number(counted: DataFrame, id_column: str, first_id: int = 1) ->
     )
 
 
-def _part_count(counted: DataFrame) -> int:
-    rows = counted.agg(F.sum(COPIES)).first()[0] or 1
+def _part_count(counted: DataFrame, rows: int | None) -> int:
+    rows = rows or counted.agg(F.sum(COPIES)).first()[0] or 1
     cores = counted.sparkSession.sparkContext.defaultParallelism
     to_fill_cores = min(cores, math.ceil(rows / MIN_ROWS_PER_PART))
     return min(MAX_PARTS, max(to_fill_cores, math.ceil(rows / MAX_ROWS_PER_PART)))

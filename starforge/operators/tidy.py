@@ -14,6 +14,11 @@ from starforge.functions.text import strip
 Rule = Callable[[Column], Column]
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def text_columns(frame: DataFrame) -> list[str]:
     """The names of the string columns."""
     return [name for name, kind in frame.dtypes if kind == "string"]
@@ -41,17 +46,20 @@ def strip_columns(frame: DataFrame, *names: str) -> DataFrame:
     return repair(frame, **dict.fromkeys(names, strip))
 
 
-def evaluate_once(frame: DataFrame) -> DataFrame:
+def evaluate_once(frame: DataFrame, *names: str) -> DataFrame:
     """The same rows, with later filters kept from moving into the plan that computes them.
 
     Spark pushes a filter down by copying the expressions behind its columns. For costly repairs
     and filters that drop little, that multiplies the work, and it keeps the branches of a job
-    from sharing one shuffle. No filter moves below the output of a generator.
+    from sharing one shuffle. No filter moves below the output of a generator. No column is pruned
+    there either, so ``names`` may limit this to the columns that filters use.
     """
-    return frame.select(F.inline(F.array(F.struct("*"))))
+    if not names:
+        return frame.select(F.inline(F.array(F.struct("*"))))
+    return frame.select(F.inline(F.array(F.struct(*names))), *frame.drop(*names).columns)
 
 
 @lru_cache(maxsize=1024)
 def _applied(rule: Rule, name: str) -> Column:
     # Building an expression takes many calls into the JVM, and tables share most of their rules.
-    return rule(F.col("`" + name.replace("`", "``") + "`"))
+    return rule(column_named(name))

@@ -5,14 +5,18 @@ register rows, exams, responses, dropout entries and semester rows, so plain ave
 weighted by those repeats; ``starforge.reports.engagement`` has the unweighted view.
 
 The joins work on counted rows (``starforge.operators.copies``): every side is reduced first,
-the widest fan-out, to teachers, comes last, and repeats appear only as the table is written.
+the widest fan-out, to teachers, comes last and is cut into tiles, and repeats appear only as the
+table is written.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from starforge.functions.nulls import fill
 from starforge.operators.copies import COPIES, count_copies, join_copies, single_copies
-from starforge.operators.joins import join_null_safe
+from starforge.operators.joins import join_in_tiles, join_null_safe
 from starforge.operators.numbering import expand_and_number
 from starforge.plans import measures
 from starforge.plans.dimensions import with_date_id
@@ -32,7 +36,7 @@ BASE_SCHEMA = schema_of(
 
 def student_date_keys(students: DataFrame) -> DataFrame:
     """Each register row's ``student_id`` and the ``date_id`` of its admission, if dated."""
-    return with_date_id(students).select("student_id", "date_id")
+    return with_date_id(students.select("student_id", "admission_date")).drop("admission_date")
 
 
 def pair_with_teachers(
@@ -43,7 +47,8 @@ def pair_with_teachers(
     Status and role do not matter, and null keys match each other.
     """
     known = join_null_safe(enrollments.select(*ENROLLMENT), student_keys, ["student_id"])
-    taught = join_null_safe(known, assignments.select("faculty_id", *OFFERING), OFFERING)
+    teachers = assignments.select("faculty_id", *OFFERING)
+    taught = join_in_tiles(known, teachers, OFFERING, left_keys=enrollments)
     return taught.select(*BASE_SCHEMA.names)
 
 
@@ -62,7 +67,9 @@ def with_measures(enrollments: DataFrame, clean: Tables) -> DataFrame:
 def counted_fact(clean: Tables) -> DataFrame:
     """The fact as counted rows, without ``fact_id``. An enrollment without exams scores 0."""
     teachers = single_copies(clean["faculty_course_assignments"], *OFFERING, "faculty_id")
-    rows = join_copies(with_measures(counted_enrollments(clean), clean), teachers, OFFERING)
+    rows = with_measures(counted_enrollments(clean), clean)
+    in_tiles = partial(join_in_tiles, left_keys=clean["student_course_enrollments"])
+    rows = join_copies(rows, teachers, OFFERING, join=in_tiles)
     scored = rows.withColumn("exam_score_avg", fill("exam_score_avg", 0.0))
     return scored.select(*_FACT_VALUES, COPIES)
 
@@ -77,12 +84,16 @@ def counted_exam_driven_fact(clean: Tables) -> DataFrame:
     rows = measures.counted_exam_averages(clean["exam_results"])
     rows = join_copies(rows, _counted_students(clean), ["student_id"], "left")
     rows = _with_other_measures(join_copies(rows, enrollments, STUDENT_COURSE, "left"), clean)
-    return join_copies(rows, teachers, ["course_id"], "left").select(*_FACT_VALUES, COPIES)
+    in_tiles = partial(join_in_tiles, left_keys=clean["exam_results"])
+    rows = join_copies(rows, teachers, ["course_id"], "left", in_tiles)
+    return rows.select(*_FACT_VALUES, COPIES)
 
 
 def number_fact(counted: DataFrame) -> DataFrame:
     """Run the joins of a counted fact once, then expand it and number its rows from 1."""
-    return expand_and_number(stage(counted, "counted-fact"), FACT_ID)
+    seen = Observation()
+    stored = stage(counted.observe(seen, F.sum(COPIES).alias("rows")), "counted-fact")
+    return expand_and_number(stored, FACT_ID, rows=seen.get["rows"])
 
 
 def _counted_students(clean: Tables) -> DataFrame:

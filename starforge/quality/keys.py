@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from starforge.functions.nulls import null_if_marker
 from starforge.functions.text import collapse_whitespace, strip
 from starforge.operators.copies import COPIES, count_copies
-from starforge.operators.joins import join_hot_keys, join_null_safe
+from starforge.operators.joins import join_in_tiles, join_null_safe
 from starforge.operators.pairs import pairs_sharing_group
 from starforge.operators.similarity import one_edit_apart
 from starforge.plans.dimensions import dimension
 from starforge.plans.fact import ENROLLMENT, OFFERING, counted_enrollments, with_measures
 from starforge.quality.values import Columns, stack_columns, value_counts
 from starforge.sources.tables import Tables
+from starforge.storage import stage
 
 _LISTED_IDS = {"students": ["student_id"], "courses": ["course_id"], "faculties": ["faculty_id"]}
 _USED_IDS = {
@@ -67,10 +68,10 @@ def duplicate_students(students: DataFrame) -> DataFrame:
     name = collapse_whitespace(F.lower("full_name")).alias("name")
     people = students.select("dob", name, "student_id").dropna().distinct()
     namesakes = pairs_sharing_group(people, ["dob", "name"], "student_id")
-    misspelt = one_edit_apart(people, "dob", "name")
+    misspelt = stage(one_edit_apart(people, "dob", "name"), "close-names")
     for side in "ab":
         bearers = people.toDF("dob", f"name_{side}", f"student_id_{side}")
-        misspelt = join_hot_keys(misspelt, bearers, ["dob", f"name_{side}"])
+        misspelt = join_in_tiles(misspelt, bearers, ["dob", f"name_{side}"])
     ids = ["student_id_a", "student_id_b"]
     return (
         namesakes.select(*ids, F.lit(0).alias("name_distance"))

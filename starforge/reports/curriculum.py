@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators import graph
-from starforge.operators.joins import join_hot_keys
+from starforge.operators.joins import join_hot_keys, join_in_tiles
 from starforge.operators.pairs import pairs_sharing_group
 from starforge.plans.cleaners import PLACEHOLDER_IDS
 from starforge.plans.fact import ENROLLMENT
@@ -59,7 +59,7 @@ def premature_enrollments(clean: Tables) -> DataFrame:
         F.col("first_taken") >= F.col("start_date"), "taken_too_late"
     )
     return (
-        join_hot_keys(dated, prerequisite_links(clean["course_prerequisites"]), ["course_id"])
+        join_in_tiles(dated, prerequisite_links(clean["course_prerequisites"]), ["course_id"])
         .join(first_taken, ["student_id", _PREREQUISITE], "left")
         .select(*ENROLLMENT, _PREREQUISITE, finding.alias("finding"))
         .dropna(subset="finding")

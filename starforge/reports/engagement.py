@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge.functions.nulls import null_if_marker
 from starforge.functions.predicates import is_not
 from starforge.functions.text import strip
-from starforge.operators.joins import join_hot_keys, join_null_safe
+from starforge.operators.joins import join_hot_keys, join_in_tiles, join_null_safe
 from starforge.plans import measures
 from starforge.plans.fact import ENROLLMENT, OFFERING
 from starforge.plans.measures import STUDENT_COURSE
@@ -156,7 +156,7 @@ def teacher_scorecards(clean: Tables) -> DataFrame:
     enrollments = clean["student_course_enrollments"].select(*ENROLLMENT)
     enrolled = join_hot_keys(enrollments, _registered(clean), ["student_id"], "semi")
     assigned = clean["faculty_course_assignments"].select("faculty_id", *OFFERING).dropna()
-    classes = join_hot_keys(enrolled, assigned.distinct(), OFFERING)
+    classes = join_in_tiles(enrolled, assigned.distinct(), OFFERING)
     offerings = classes.groupBy("faculty_id").agg(
         F.count_distinct(*OFFERING).alias("offering_count")
     )

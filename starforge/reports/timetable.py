@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import join_hot_keys
+from starforge.operators.joins import join_hot_keys, join_in_tiles
 from starforge.plans.fact import ENROLLMENT, OFFERING
 from starforge.reports.semesters import in_semesters
 from starforge.sources.tables import Tables
@@ -21,7 +21,7 @@ def double_bookings(clean: Tables) -> DataFrame:
     )
     sittings = in_semesters(exams.select(*sitting).distinct(), "scheduled_date", clean["semesters"])
     enrollments = clean["student_course_enrollments"].select(*ENROLLMENT)
-    examined = join_hot_keys(enrollments, sittings, OFFERING)
+    examined = join_in_tiles(enrollments, sittings.dropna(subset=OFFERING), OFFERING)
     return (
         named.union(examined.select(*sitting, F.lit("student"), "student_id"))
         .dropna(subset="resource_id")

@@ -99,6 +99,7 @@ CLEAN_SCHEMAS = {table: _clean_schema(table) for table in RAW_SCHEMAS}
 # Tables that are cleaned but do not feed the star schema.
 SIDE_TABLES = ("classrooms", "course_prerequisites", "departments", "exam_schedule", "grades")
 STAR_INPUTS = tuple(table for table in RAW_SCHEMAS if table not in SIDE_TABLES)
+FACT_INPUTS = tuple(table for table in STAR_INPUTS if table not in ("courses", "faculties"))
 
 FACT = "fact_academic_engagement"
 
@@ -124,6 +125,7 @@ STAR_SCHEMAS = {
         dropout_flag=INT,
     ),
 }
+DIMENSIONS = tuple(table for table in STAR_SCHEMAS if table != FACT)
 
 # Tables that carry whole files: CSV as one row per line, XLSX as one row per workbook.
 DELIVERY_SCHEMAS = {

@@ -4,7 +4,7 @@ Every job gives the same result in any session. The defaults here only make it f
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -84,6 +84,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which its other users therefore never see."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few literal rows. Going through Arrow keeps Python workers out of it."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -98,10 +107,19 @@ def run_concurrently(
     Results come in the order of the items. The first failure is raised once the jobs that had
     already started have ended.
     """
+    with started_concurrently(spark, job, items) as futures:
+        return [future.result() for future in futures]
+
+
+@contextmanager
+def started_concurrently(
+    spark: SparkSession, job: Callable[..., Result], items: Iterable
+) -> Iterator[list[Future]]:
+    """Start ``job`` on each item. Leaving the block waits for those begun and cancels the rest."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapping once per item gives each job its own copy of the caller's job group and pool.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:
-            return [future.result() for future in futures]
+            yield futures
         finally:
             pool.shutdown(cancel_futures=True)
