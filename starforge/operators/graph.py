@@ -1,9 +1,9 @@
 """Directed graphs held as a table of distinct ``source`` and ``target`` pairs, without loops.
 
 Each algorithm is a series of joins that runs until nothing changes. Passes follow shortcuts found
-by earlier ones, so their number grows with the logarithm of the longest chain, or with its square
-for components. Each pass is staged in shared storage, so plans stay small and a lost executor
-costs no more than its tasks.
+by earlier ones, so along a chain their number grows with the logarithm of its length, or with the
+square of that for components. Each pass is staged in shared storage, so plans stay small and a
+lost executor costs no more than its tasks.
 """
 
 from functools import reduce
@@ -12,28 +12,36 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import join_hot_keys
+from starforge.operators.joins import join_hot_keys, join_in_tiles
 from starforge.storage import stage, stage_and_count
 
+# A shortcut may cost this many times the join rows of the single steps that it saves.
+_SHORTCUT_PREMIUM = 1.25
+# Starting a pass costs about as much as joining this many rows.
+_PASS_ROWS = 20_000
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each ``source`` with every other ``target`` it reaches, and the fewest ``steps`` to it.
 
-    Once all paths of up to k steps are known, any path of up to 2k steps is one of exactly k
-    steps followed by a known one.
+    Once all paths of up to k steps are known, any longer one is a path of exactly k steps followed
+    by another. That other is a single edge where paths branch, as in breadth-first search. Where
+    they do not, as along a chain, it may be a known path of up to k steps, which saves passes.
     """
     known, open_ends = stage_and_count(edges.withColumn("steps", F.lit(1)), "paths", F.lit(True))
     newest, reach = known, 1
     while open_ends:
         heads = newest.where(F.col("steps") == reach).select("source", F.col("target").alias("via"))
+        tails = known.withColumnRenamed("source", "via")
+        stride = _best_stride(heads, tails, reach) if reach > 1 else 1
         longer = (
-            heads.join(known.withColumnRenamed("source", "via"), "via")
+            join_in_tiles(heads, tails.where(F.col("steps") <= stride), ["via"])
             .where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg((F.min("steps") + reach).alias("steps"))
             .join(known, ["source", "target"], "anti")
         )
-        reach *= 2
+        reach += stride
         newest, open_ends = stage_and_count(longer, "paths", F.col("steps") == reach)
         known = known.union(newest)
     return known
@@ -95,6 +103,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, inner_edges).toDF("node", "component").distinct()
 
 
+def _best_stride(heads: DataFrame, tails: DataFrame, reach: int) -> int:
+    """The longest power of two of steps that costs little more at once than edge by edge."""
+    arrivals = join_hot_keys(tails, heads.groupBy("via").count(), ["via"])
+    doublings = F.length(F.ltrim(F.bin(F.col("steps") - 1), F.lit("0")))
+    join_rows = dict(arrivals.groupBy(doublings).agg(F.sum("count")).collect())
+    per_step = _SHORTCUT_PREMIUM * join_rows.get(0, 0) + _PASS_ROWS
+    stride, total = 1, 0
+    for power in range(reach.bit_length()):
+        total += join_rows.get(power, 0)
+        if total > per_step * 2**power:
+            break
+        stride = 2**power
+    return stride
+
+
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """The edges that have an edge before them and one after them, as any on a cycle must."""
     entered = edges.select(F.col("target").alias("source")).distinct()

@@ -1,8 +1,9 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.operators import graph
 from tests.support import assert_rows, frame
@@ -77,3 +78,39 @@ def test_a_deep_chain_takes_few_passes(spark, monkeypatch):
     chain = frame(spark, "source string, target string", *pairwise(map(str, range(1001))))
     assert_rows(graph.longest_chains(chain), [(str(n), 1000 - n) for n in range(1001)])
     assert len(passes) < 20
+
+
+@pytest.fixture
+def join_rows(monkeypatch):
+    """The rows that each pass of a search for paths joins."""
+    counts, join_in_tiles = [], graph.join_in_tiles
+
+    def counting(*arguments):
+        counts.append((joined := join_in_tiles(*arguments)).count())
+        return joined
+
+    monkeypatch.setattr(graph, "join_in_tiles", counting)
+    return counts
+
+
+def test_paths_in_a_well_connected_graph_cost_no_more_than_breadth_first_search(spark, join_rows):
+    chance = random.Random(1)
+    targets = {n: set(chance.sample(range(1500), 3)) - {n} for n in range(1500)}
+    expected, followed = Counter(), 0
+    for start, frontier in targets.items():
+        seen, steps = {start}, 1
+        while frontier:
+            seen |= frontier
+            expected[steps] += sum(start * 1500 + node for node in frontier)
+            followed += sum(len(targets[node]) for node in frontier)
+            frontier, steps = {t for node in frontier for t in targets[node]} - seen, steps + 1
+    edges = frame(spark, "source int, target int", *((n, t) for n in targets for t in targets[n]))
+    checksum = F.sum(F.col("source") * 1500 + F.col("target"))
+    assert dict(graph.shortest_paths(edges).groupBy("steps").agg(checksum).collect()) == expected
+    assert sum(join_rows) < 1.3 * followed
+
+
+def test_paths_along_a_deep_chain_take_shortcuts(spark, join_rows):
+    paths = graph.shortest_paths(frame(spark, "source int, target int", *pairwise(range(300))))
+    assert_rows(paths, [(a, b, b - a) for b in range(300) for a in range(b)])
+    assert len(join_rows) <= 10
