@@ -6,7 +6,7 @@ and popularity fills the places that remain. A student who took k courses can ru
 entries of a list, so reading k entries more than are wanted gives the exact best ones.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import join_hot_keys, join_null_safe
@@ -15,13 +15,9 @@ from starforge.plans.measures import STUDENT_COURSE
 from starforge.reports.semesters import with_semester_start
 from starforge.storage import stage
 
-# A course is followed by the student's next few, and a student is judged by their last few.
 CONTEXT_COURSES = 3
 MIN_COURSES_TO_HIDE = 3
 
-# A longer history is learned as several interleaved ones, so that no window grows beyond this.
-_STRAND_COURSES = 10_000
-
 
 def course_histories(enrollments: DataFrame, semesters: DataFrame) -> DataFrame:
     """Each student and course with the ``start_date`` of the first semester they took it in."""
@@ -44,20 +40,21 @@ def backtest(histories: DataFrame, count: int = 5) -> DataFrame:
     return marked.select(*recommended.columns, F.col("is_hit").isNotNull().alias("is_hit"))
 
 
-def recommend(histories: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` likeliest courses that each student has not taken. Pass a stored table."""
+def recommend(histories: DataFrame, count: int = 5, context: int = CONTEXT_COURSES) -> DataFrame:
+    """The ``count`` likeliest courses that each student has not taken. Pass a stored table.
+
+    A course is followed by the student's next ``context`` ones, and a student is judged by their
+    last ``context`` ones.
+    """
     sizes = histories.groupBy("student_id").agg(F.count("*").alias("courses"))
-    # Courses of one semester have no order, so they get an arbitrary but repeatable one.
-    turn = F.struct("start_date", F.xxhash64(*STUDENT_COURSE))
-    taken = join_hot_keys(histories, sizes, ["student_id"]).withColumn("turn", turn)
-    entries = _ranked_lists(taken)
+    entries = _ranked_lists(histories, context)
     lists = entries.groupBy("after").agg(
         F.min("position").alias("first"),
         F.max("position").alias("last"),
         F.sum("students").alias("list_total"),
     )
     needed = F.sequence("first", F.least("last", F.col("first") + F.col("courses") + count - 1))
-    consulted = join_null_safe(_lists_to_consult(taken, sizes), lists, ["after"])
+    consulted = join_null_safe(_lists_to_consult(histories, sizes, context), lists, ["after"])
     candidates = consulted.select("student_id", "list_total", F.explode(needed).alias("position"))
     share = F.col("students") / F.col("list_total")
     best_first = Window.partitionBy("student_id").orderBy(F.desc("score"), "course_id")
@@ -73,14 +70,29 @@ def recommend(histories: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _ranked_lists(taken: DataFrame) -> DataFrame:
+def followers(histories: DataFrame, context: int = CONTEXT_COURSES) -> DataFrame:
+    """Each course taken, once ``after`` each of the ``context`` courses that came before it.
+
+    Neighbours are joined by their place in one long numbering, so many tasks share a long history.
+    """
+    ordered = histories.select(*STUDENT_COURSE, F.struct("student_id", _turn()).alias("order"))
+    numbered = number_in_order(ordered, "order", "place")
+    next_places = F.explode(F.sequence(F.col("place") + 1, F.col("place") + context))
+    earlier = numbered.select("student_id", "course_id", next_places)
+    earlier = earlier.toDF("student_id", "after", "place")
+    return numbered.join(earlier, ["student_id", "place"]).select("after", "course_id")
+
+
+def _turn() -> Column:
+    """Courses of one semester have no order, so they get an arbitrary but repeatable one."""
+    return F.struct("start_date", F.xxhash64(*STUDENT_COURSE))
+
+
+def _ranked_lists(histories: DataFrame, context: int) -> DataFrame:
     """All lists end to end, numbered by ``position``. The popularity list comes ``after`` null."""
-    strand = F.pmod(F.xxhash64("course_id"), F.ceil(F.col("courses") / _STRAND_COURSES))
-    in_turn = Window.partitionBy("student_id", strand).orderBy("turn")
-    before = [F.lag("course_id", back + 1).over(in_turn) for back in range(CONTEXT_COURSES)]
     counts = (
-        taken.select("course_id", F.array(*before).alias("before"))
-        .withColumn("after", F.explode(F.array_append(F.array_compact("before"), F.lit(None))))
+        followers(histories, context)
+        .unionByName(histories.select("course_id"), allowMissingColumns=True)
         .groupBy("after", "course_id")
         .agg(F.count("*").alias("students"))
         .withColumn("order", F.struct("after", -F.col("students"), "course_id"))
@@ -88,8 +100,8 @@ def _ranked_lists(taken: DataFrame) -> DataFrame:
     return number_in_order(counts, "order", "position").drop("order")
 
 
-def _lists_to_consult(taken: DataFrame, sizes: DataFrame) -> DataFrame:
-    recency = F.row_number().over(Window.partitionBy("student_id").orderBy(F.desc("turn")))
-    latest = taken.withColumn("recency", recency).where(F.col("recency") <= CONTEXT_COURSES)
-    followers = latest.select("student_id", "courses", F.col("course_id").alias("after"))
-    return followers.unionByName(sizes, allowMissingColumns=True)
+def _lists_to_consult(histories: DataFrame, sizes: DataFrame, context: int) -> DataFrame:
+    recency = F.row_number().over(Window.partitionBy("student_id").orderBy(_turn().desc()))
+    latest = histories.withColumn("recency", recency).where(F.col("recency") <= context)
+    recent = latest.select("student_id", F.col("course_id").alias("after"))
+    return recent.join(sizes, "student_id").unionByName(sizes, allowMissingColumns=True)

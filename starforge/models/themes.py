@@ -1,5 +1,11 @@
-"""Recurring themes in feedback comments, and how ratings move with them."""
+"""What the feedback on each course keeps talking about, and how ratings move with it.
 
+A comment is cut into *remarks* at the end of each sentence and at each determiner, so a remark
+opens with its subject: "the | reading list was dull". A theme is such a subject. Words that stand
+elsewhere are either opinions, if ratings fall wherever they are used, or filler.
+"""
+
+import re
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
@@ -7,85 +13,136 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import join_hot_keys
+from starforge.operators.numbering import number_within
 from starforge.plans.labels import NO_COMMENT
 from starforge.storage import stage
 
-# Linking verbs and words of degree: common in verdicts, but no theme in themselves.
-FILLER_WORDS = """
-    appeared appears became becomes feels felt got looked looks remained remains seemed seems
-    stayed stays struck turned also always bit fairly mostly often pretty quite rather really
-    sometimes somewhat surprisingly times
-""".split()
+# English articles, demonstratives, possessives and quantifiers.
+DETERMINERS = tuple(
+    "the a an this these those my our his her its their each every few many much no some".split()
+)
 
 LOW_RATING = 2
-# A theme drives low ratings if it costs at least this many points.
+# A theme drives low ratings, and a word is a complaint, if it costs at least this many points.
 HARMFUL_EFFECT = -0.5
-# What a theme does across all courses weighs as much as this many mentions in one course.
+# A theme's effect is taken as if it had this many more mentions at the course's usual rating.
 PRIOR_MENTIONS = 5
+# A subject opens a remark in at least this share of the course's comments that mention it.
+SUBJECT_SHARE = 0.25
 
 # Captures a word; any other visible character matches with an empty capture.
-_WORD_OR_BREAK = r"(?U)(\p{L}[\p{L}\p{M}]*+(?:['-]\p{L}[\p{L}\p{M}]*+)*+)|[\S\n]"
-
-
-def with_phrases(frame: DataFrame, text: str, stop_words: Sequence[str]) -> DataFrame:
-    """Add the distinct ``phrases`` of a text: adjacent content words, or one that stands alone.
-
-    Stop words, digits and punctuation separate phrases.
-    """
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(_WORD_OR_BREAK))
-    words = F.transform(tokens, lambda word: F.when(~word.isin("", *stop_words), word))
-
-    def phrase(word: Column, place: Column) -> Column:
-        pair = F.concat(word, F.lit(" "), F.get("_words", place + 1))
-        return F.coalesce(pair, F.when(F.get("_words", place - 1).isNull(), word))
-
-    phrases = F.array_distinct(F.array_compact(F.transform("_words", phrase)))
-    return frame.withColumn("_words", words).withColumn("phrases", phrases).drop("_words")
+_WORD_OR_BREAK = r"(?U)(\p{L}[\p{L}\p{M}]*+(?:['-]\p{L}[\p{L}\p{M}]*+)*+)|\S"
+_THEME = ["course_id", "theme"]
 
 
 def course_themes(
-    feedback: DataFrame, min_share: float = 0.005, language: str = "english"
+    feedback: DataFrame,
+    min_mentions: int = 2,
+    language: str = "english",
+    determiners: Sequence[str] = DETERMINERS,
 ) -> DataFrame:
-    """Per course and theme, how often it comes up and what it does to the rating.
+    """Per course, each subject of ``min_mentions`` of its comments and what it does to the rating.
 
-    A theme is a phrase found in at least two comments and ``min_share`` of all. Its
-    ``rating_effect`` is how far the responses that mention it lie from the course's commented
-    responses, drawn towards its effect in all courses where the course has few mentions.
+    ``rating_effect`` is how far the responses that mention a theme lie from the course's commented
+    responses. ``harm_rank`` 1 is the theme that costs the course the most points in all, and
+    ``complaint`` is the most harmful word said about a theme, if any is.
     """
     comments = feedback.dropna(subset="course_id").where(F.col("comment_text") != NO_COMMENT)
-    stop_words = [*StopWordsRemover.loadDefaultStopWords(language), *FILLER_WORDS]
-    # The null theme stands for every comment, so the text is read only once.
-    tallies = stage(
-        with_phrases(comments, "comment_text", stop_words)
-        .withColumn("theme", F.explode(F.array_append("phrases", F.lit(None))))
-        .groupBy("course_id", "theme")
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    numbered = comments.select("course_id", "rating", "comment_text").withColumn(
+        "response", F.monotonically_increasing_id()
+    )
+    words = stage(split_words(numbered, "comment_text", stop_words, determiners), "comment-words")
+    courses = comments.groupBy("course_id").agg(
+        F.count("*").alias("comments"), F.avg("rating").alias("course_rating")
+    )
+    named = _with_themes(words)
+    mentions = F.col("mentions")
+    themes = (
+        named.groupBy(*_THEME, "response", "rating")
+        .agg(F.bool_or(F.isnotnull("said")).alias("is_subject"))
+        .groupBy(*_THEME)
         .agg(
             F.count("*").alias("mentions"),
+            F.count_if("is_subject").alias("as_subject"),
             F.count_if(F.col("rating") <= LOW_RATING).alias("low_ratings"),
             F.avg("rating").alias("mean_rating"),
-        ),
-        "phrase-tallies",
-    )
-    mentions = F.col("mentions")
-    courses = tallies.where(F.col("theme").isNull()).select(
-        "course_id", mentions.alias("comments"), F.col("mean_rating").alias("course_rating")
+        )
+        .where((mentions >= min_mentions) & (F.col("as_subject") >= SUBJECT_SHARE * mentions))
+        .join(_complaints(named, _harmful_words(words, courses)), _THEME, "left")
     )
-    compared = join_hot_keys(tallies.dropna(subset="theme"), courses, ["course_id"])
     total_gap = mentions * (F.col("mean_rating") - F.col("course_rating"))
-    enough = F.greatest(F.lit(2), courses.agg(F.sum("comments")).scalar() * min_share)
-    themes = (
-        compared.groupBy("theme")
-        .agg(F.sum(mentions).alias("uses"), (F.sum(total_gap) / F.sum(mentions)).alias("usual_gap"))
-        .where(F.col("uses") >= enough)
-    )
-    effect = (total_gap + PRIOR_MENTIONS * F.col("usual_gap")) / (mentions + PRIOR_MENTIONS)
-    return join_hot_keys(compared, themes, ["theme"]).select(
-        "course_id",
-        "theme",
+    effect = total_gap / (mentions + PRIOR_MENTIONS)
+    compared = join_hot_keys(themes, courses, ["course_id"]).select(
+        *_THEME,
+        "complaint",
         mentions,
         (mentions / F.col("comments")).alias("mention_share"),
         "low_ratings",
         "mean_rating",
         effect.alias("rating_effect"),
         ((effect <= HARMFUL_EFFECT) & (F.col("low_ratings") > 0)).alias("drives_low_ratings"),
+        F.struct(total_gap, "theme").alias("harm"),
+    )
+    return number_within(compared, "course_id", "harm", "harm_rank").drop("harm")
+
+
+def split_words(
+    frame: DataFrame, text: str, stop_words: Sequence[str], determiners: Sequence[str]
+) -> DataFrame:
+    """Replace ``text`` by one row per content ``word``, with the ``next`` if none lies between.
+
+    A word that opens a remark has the remark's other content words as ``said``.
+    """
+    openers = (rf"(?<![\w'-]){re.escape(word)}\s" for word in determiners)
+    remarks = F.split(F.lower(text), "|".join([r"(?U)[.!?;:\n]", *openers]))
+    tokens = F.regexp_extract_all("_remark", F.lit(_WORD_OR_BREAK))
+    content = F.transform(tokens, lambda word: F.when(~word.isin("", *stop_words), word))
+
+    def describe(word: Column, place: Column) -> Column:
+        said = F.when(place == 0, F.array_except(F.array_compact("_words"), F.array(word)))
+        following = F.get("_words", place + 1)
+        return F.struct(word.alias("word"), following.alias("next"), said.alias("said"))
+
+    return (
+        frame.withColumn("_remark", F.explode(F.array_distinct(remarks)))
+        .withColumn("_words", content)
+        .select(*frame.drop(text).columns, F.inline(F.transform("_words", describe)))
+        .dropna(subset="word")
+    )
+
+
+def _with_themes(words: DataFrame) -> DataFrame:
+    """A word's ``theme`` includes the next word if that follows it more often than not."""
+    usual = F.max(F.struct("count", "next")).alias("usual")
+    compounds = (
+        words.groupBy("word", "next")
+        .count()
+        .groupBy("word")
+        .agg(usual, F.sum("count").alias("uses"))
+        .where(2 * F.col("usual.count") > F.col("uses"))
+        .select("word", "usual.next", F.concat_ws(" ", "word", "usual.next").alias("theme"))
+    )
+    joined = join_hot_keys(words, compounds, ["word", "next"], "left")
+    return joined.withColumn("theme", F.coalesce("theme", "word"))
+
+
+def _harmful_words(words: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each ``word`` that goes with low ratings over all courses, with its ``effect``."""
+    uses = words.groupBy("course_id", "word").agg(
+        F.count("*").alias("uses"), F.avg("rating").alias("rating")
+    )
+    total_gap = F.sum(F.col("uses") * (F.col("rating") - F.col("course_rating")))
+    return (
+        join_hot_keys(uses, courses, ["course_id"])
+        .groupBy("word")
+        .agg((total_gap / (F.sum("uses") + PRIOR_MENTIONS)).alias("effect"))
+        .where(F.col("effect") <= HARMFUL_EFFECT)
     )
+
+
+def _complaints(named: DataFrame, harmful: DataFrame) -> DataFrame:
+    said = F.explode(F.array_except("said", F.split("theme", " "))).alias("word")
+    counts = named.select(*_THEME, said).groupBy(*_THEME, "word").count()
+    worst = F.min_by("word", F.struct(F.col("count") * F.col("effect"), "word"))
+    return join_hot_keys(counts, harmful, ["word"]).groupBy(*_THEME).agg(worst.alias("complaint"))

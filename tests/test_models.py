@@ -106,25 +106,63 @@ def test_hidden_courses_are_not_learned_and_rare_ones_are_still_offered(spark):
     assert_rows(recommendations.backtest(histories), [("keen", 1, "rare", False)])
 
 
-def test_phrases_end_at_stop_words_and_punctuation(spark):
-    comments = frame(spark, "t string", ("The Reading list: dull, well-planned lab notes 2 課題",))
-    (row,) = themes.with_phrases(comments, "t", ["the"]).collect()
-    assert row.phrases == ["reading list", "dull", "well-planned lab", "lab notes", "課題"]
+def test_a_very_long_history_gives_exactly_its_true_neighbours(spark):
+    rows = [("keen", n, date.fromordinal(720_000 + n)) for n in range(10_001)]
+    rows += [("other", -n, date(2000 + n, 1, 1)) for n in (1, 2)]
+    histories = frame(spark, "student_id string, course_id int, start_date date", *rows)
+    expected = [(n - back, n) for n in range(10_001) for back in (1, 2, 3) if back <= n]
+    assert_rows(recommendations.followers(histories), [*expected, (-1, -2)])
+
+
+def test_remarks_start_at_determiners_and_sentence_ends(spark):
+    comments = frame(spark, "t string", ("I found The Reading list dull, 2 課題! Well-planned",))
+    assert_rows(
+        themes.split_words(comments, "t", stop_words=["i"], determiners=["the"]),
+        [
+            ("found", None, None),
+            ("reading", "list", ["list", "dull", "課題"]),
+            ("list", "dull", None),
+            ("dull", None, None),
+            ("課題", None, None),
+            ("well-planned", None, []),
+        ],
+    )
+
+
+def feedback_of(spark, rows):
+    return frame(spark, "course_id string, rating int, comment_text string", *rows)
 
 
 def test_a_planted_complaint_drives_low_ratings(spark):
     # Made-up comments. The complaint comes at the very end of a long one.
     complaint = "The slides were there. " * 500 + "The broken projector!"
     rows = [("C1", 1, complaint)] * 6 + [("C1", 5, "The slides were clear.")] * 14
-    rows += [("C2", 4, "The slides were clear, unique.")] + [("C2", 1, "No Comment")] * 5
-    feedback = frame(spark, "course_id string, rating int, comment_text string", *rows)
+    rows += [("C2", 4, "The slides were clear, unique.")] * 2 + [("C2", 1, "No Comment")] * 5
+    found = themes.course_themes(feedback_of(spark, rows))
     assert_rows(
-        themes.course_themes(feedback)["course_id", "theme", "mentions", "drives_low_ratings"],
+        found["course_id", "theme", "mentions", "drives_low_ratings", "harm_rank"],
         [
-            ("C1", "broken projector", 6, True),
-            ("C1", "clear", 14, False),
-            ("C1", "slides", 20, False),
-            ("C2", "clear", 1, False),
-            ("C2", "slides", 1, False),
+            ("C1", "broken projector", 6, True, 1),
+            ("C1", "slides", 20, False, 2),
+            ("C2", "slides", 2, False, 1),
         ],
     )
+
+
+def test_each_course_ranks_its_own_bad_subject_first_among_many_other_comments(spark):
+    # Made-up comments.
+    grumbles = ["I think our {} is awful", "{}: awful!", "Why is this {} so awful?", "Fix the {}"]
+    praise = ["Loved my {}, thanks", "Honestly the {} was a treat", "What a {}!"]
+    rows = []
+    for course, bad, good in (("C1", "microphone", "bus ride"), ("C2", "bus ride", "microphone")):
+        rows += [(course, 1 + n % 2, grumbles[n % 4].format(bad)) for n in range(30)]
+        rows += [(course, 4 + n % 2, praise[n % 3].format(good)) for n in range(30)]
+    unrelated = spark.range(100_000).select(
+        F.concat(F.lit("D"), F.col("id") % 500), F.lit(4), F.lit("The tutor was kind")
+    )
+    found = themes.course_themes(feedback_of(spark, rows).union(unrelated))
+    harmful = found.where("drives_low_ratings and harm_rank = 1")
+    assert_rows(
+        harmful["course_id", "theme", "complaint", "mentions"],
+        [("C1", "microphone", "awful", 30), ("C2", "bus ride", "awful", 30)],
+    )
