@@ -5,9 +5,14 @@ makes new ones: a blank value is empty text in a clean table and null in everyth
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starforge.functions.nulls import null_if_marker
 from starforge.operators.tidy import evaluate_once, markers_to_null
+from starforge.plans import labels
 from starforge.plans.cleaners import CLEANERS
+from starforge.plans.dimensions import SOURCE_TABLES
+from starforge.plans.measures import ATTENDED, STUDENT_COURSE, attended
 from starforge.schemas import CLEAN_SCHEMAS
 from starforge.session import run_concurrently
 from starforge.sinks.files import write_csv, write_parquet
@@ -17,19 +22,25 @@ from starforge.storage import list_names
 
 def write_clean_layer(spark: SparkSession, raw: Tables, folder: str) -> Tables:
     """Clean the given tables side by side, store each as ``<table>_clean`` and read them back."""
+    return store_clean_layer(spark, LazyTables(raw, lambda name: CLEANERS[name](raw[name])), folder)
+
+
+def store_clean_layer(spark: SparkSession, clean: Tables, folder: str) -> Tables:
+    """Store clean tables side by side, each as ``<table>_clean``, and read them back."""
 
     def store(name: str) -> DataFrame:
-        return write_parquet(CLEANERS[name](raw[name]), f"{folder}/{name}_clean")
+        return write_parquet(clean[name], f"{folder}/{name}_clean")
 
-    return dict(zip(raw, run_concurrently(spark, store, raw), strict=True))
+    return dict(zip(clean, run_concurrently(spark, store, clean), strict=True))
 
 
 def read_clean_layer(spark: SparkSession, folder: str) -> Tables:
-    """A stored clean layer, ready to build on."""
+    """A stored clean layer, ready to build on. Sources of dimensions keep undeclared columns."""
 
     def open_table(name: str) -> DataFrame:
-        stored = spark.read.schema(CLEAN_SCHEMAS[name]).parquet(f"{folder}/{name}_clean")
-        return markers_to_null(stored)
+        whole = name in SOURCE_TABLES.values()
+        reader = spark.read if whole else spark.read.schema(CLEAN_SCHEMAS[name])
+        return markers_to_null(reader.parquet(f"{folder}/{name}_clean"))
 
     return LazyTables(CLEAN_SCHEMAS, open_table)
 
@@ -44,5 +55,23 @@ def export_clean_layer(spark: SparkSession, folder: str, target: str) -> None:
 
 
 def clean_views(raw: Tables) -> Tables:
-    """The same rows as a stored clean layer, cleaned as part of the job that reads them."""
-    return LazyTables(raw, lambda name: evaluate_once(markers_to_null(CLEANERS[name](raw[name]))))
+    """The declared columns of the clean layer, cleaned as part of the job that reads them."""
+
+    def open_table(name: str) -> DataFrame:
+        columns = CLEAN_SCHEMAS[name].names
+        if name == "attendance_records":
+            marks = CLEANERS[name](_with_attended(raw[name])).select(*columns, ATTENDED)
+            return evaluate_once(markers_to_null(marks), *STUDENT_COURSE)
+        return evaluate_once(markers_to_null(CLEANERS[name](raw[name]).select(*columns)))
+
+    return LazyTables(raw, open_table)
+
+
+def _with_attended(raw_marks: DataFrame) -> DataFrame:
+    """Keeping each session's first flag takes a hash table, its first text two sorts."""
+    status = labels.attendance_status(null_if_marker(F.col("attendance_status")))
+    return (
+        raw_marks.withColumn(ATTENDED, status)
+        .withColumn(ATTENDED, null_if_marker(F.col(ATTENDED)))
+        .withColumn(ATTENDED, attended(ATTENDED))
+    )

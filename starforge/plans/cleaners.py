@@ -2,7 +2,8 @@
 
 The order of steps is part of each rule. Defaults are filled before stripping, so a blank value
 ends as empty text, and where repeats are removed before stripping, a padded copy survives.
-Columns that a cleaner does not know pass through.
+Columns that a cleaner does not know pass through. After each rule that drops rows, a cleaner shows
+what is left to ``after``, which lets an audit count the losses.
 """
 
 from collections.abc import Callable
@@ -23,6 +24,7 @@ from starforge.operators.tidy import Rule, evaluate_once, markers_to_null, repai
 from starforge.plans import labels
 from starforge.plans.labels import UNKNOWN
 from starforge.schemas import ROW_ID
+from starforge.storage import stage
 
 # Shapes of well-formed values.
 SEMESTER_ID = r"SEM\d+"
@@ -40,6 +42,17 @@ PLACEHOLDER_IDS = {
 # One attendance mark counts per student, course and day.
 MARK_KEY = ("student_id", "course_id", "session_date")
 
+# The two rules that drop repeats. All others drop invalid rows.
+REPEATED_KEY = "repeated_key"
+REPEATED_ROW = "repeated_row"
+
+# Takes the name of a rule and the rows that it left, and returns those rows.
+Watch = Callable[[str, DataFrame], DataFrame]
+
+
+def _unwatched(rule: str, rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def repair_marks(raw: DataFrame) -> DataFrame:
     """Every attendance row that has a status, with date and status standardised."""
@@ -50,9 +63,10 @@ def repair_marks(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_attendance(raw: DataFrame) -> DataFrame:
+def clean_attendance(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Keep the first mark entered for each session. Ids are stripped only afterwards."""
-    first_marks = keep_first(repair_marks(raw), MARK_KEY, ROW_ID).drop(ROW_ID)
+    marks = after("no_status", repair_marks(raw))
+    first_marks = after(REPEATED_KEY, keep_first(marks, MARK_KEY, ROW_ID).drop(ROW_ID))
     return strip_columns(first_marks, "student_id", "course_id")
 
 
@@ -61,20 +75,24 @@ def usable_rooms(raw: DataFrame) -> DataFrame:
     return markers_to_null(raw).where(is_not(F.col("capacity"), 0))
 
 
-def clean_classrooms(raw: DataFrame) -> DataFrame:
+def clean_classrooms(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Drop rooms without seats, and guess a missing room type from the capacity."""
-    typed = impute_nearest_mode(usable_rooms(raw), label="resource_type", value="capacity")
-    return strip_columns(typed, "room_id", "building_name", "resource_type").distinct()
+    # The guess reads the rooms four times, so they are parsed once and stored.
+    rooms = after("zero_capacity", stage(usable_rooms(raw), "rooms"))
+    typed = impute_nearest_mode(rooms, label="resource_type", value="capacity")
+    stripped = strip_columns(typed, "room_id", "building_name", "resource_type")
+    return after(REPEATED_ROW, stripped.distinct())
 
 
-def clean_course_prerequisites(raw: DataFrame) -> DataFrame:
+def clean_course_prerequisites(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Remove repeated links, then strip the ids and drop courses that require themselves."""
-    links = strip_columns(markers_to_null(raw).distinct(), "course_id", "prerequisite_course_id")
+    different = after(REPEATED_ROW, markers_to_null(raw).distinct())
+    links = strip_columns(different, "course_id", "prerequisite_course_id")
     two_courses = differ_or_unknown(F.col("course_id"), F.col("prerequisite_course_id"))
-    return evaluate_once(links).where(two_courses)
+    return after("self_reference", evaluate_once(links).where(two_courses))
 
 
-def clean_courses(raw: DataFrame) -> DataFrame:
+def clean_courses(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Fill titles, types and unknown credits, and keep the first row of each unstripped id."""
     courses = repair(
         markers_to_null(raw),
@@ -82,17 +100,18 @@ def clean_courses(raw: DataFrame) -> DataFrame:
         course_type=_text_or("Unknown Type"),
     )
     credited = impute_median(courses, "credits", UNKNOWN_CREDITS)
-    return keep_first(credited, ["course_id"], ROW_ID).drop(ROW_ID)
+    return after(REPEATED_KEY, keep_first(credited, ["course_id"], ROW_ID).drop(ROW_ID))
 
 
-def clean_departments(raw: DataFrame) -> DataFrame:
+def clean_departments(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Fill missing names and remove repeats."""
-    return repair(
+    departments = repair(
         markers_to_null(raw),
         department_id=strip,
         department_name=_text_or(UNKNOWN),
         department_location=strip,
-    ).distinct()
+    )
+    return after(REPEATED_ROW, departments.distinct())
 
 
 def repair_exam_results(raw: DataFrame) -> DataFrame:
@@ -107,12 +126,12 @@ def repair_exam_results(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_exam_results(raw: DataFrame) -> DataFrame:
+def clean_exam_results(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Repair the exams and remove repeats, those that the repairs made equal included."""
-    return repair_exam_results(raw).distinct()
+    return after(REPEATED_ROW, repair_exam_results(raw).distinct())
 
 
-def clean_exam_schedule(raw: DataFrame) -> DataFrame:
+def clean_exam_schedule(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Drop exams booked against a placeholder id, title-case the types and remove repeats."""
     exams = repair(
         markers_to_null(raw),
@@ -123,52 +142,57 @@ def clean_exam_schedule(raw: DataFrame) -> DataFrame:
         exam_type=lambda kind: title_case(strip(fill(kind, "Unknown Type"))),
     )
     real_ids = (is_not(F.col(column), unwanted) for column, unwanted in PLACEHOLDER_IDS.items())
-    return evaluate_once(exams).where(reduce(and_, real_ids)).distinct()
+    booked = after("placeholder_id", evaluate_once(exams).where(reduce(and_, real_ids)))
+    return after(REPEATED_ROW, booked.distinct())
 
 
-def clean_faculties(raw: DataFrame) -> DataFrame:
+def clean_faculties(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Parse hire dates, fill missing specialisations and remove repeats."""
-    return repair(
+    staff = repair(
         markers_to_null(raw),
         faculty_id=strip,
         full_name=strip,
         hire_date=parse_date,
         specialization=_text_or(UNKNOWN),
         department_id=strip,
-    ).distinct()
+    )
+    return after(REPEATED_ROW, staff.distinct())
 
 
-def clean_faculty_course_assignments(raw: DataFrame) -> DataFrame:
+def clean_faculty_course_assignments(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Standardise teaching roles and remove repeats. No id is checked."""
-    return repair(
+    assignments = repair(
         markers_to_null(raw),
         faculty_id=strip,
         course_id=strip,
         semester_id=strip,
         teaching_role=labels.teaching_role,
-    ).distinct()
+    )
+    return after(REPEATED_ROW, assignments.distinct())
 
 
-def clean_feedback_responses(raw: DataFrame) -> DataFrame:
+def clean_feedback_responses(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Keep rated responses whose semester has one or two digits, and remove repeats."""
     responses = repair(
-        markers_to_null(raw).where(F.col("rating").isNotNull()),
+        after("no_rating", markers_to_null(raw).where(F.col("rating").isNotNull())),
         student_id=strip,
         course_id=strip,
         faculty_id=strip,
         semester_id=strip,
         comment_text=_text_or(labels.NO_COMMENT),
     )
-    return responses.where(matches_fully(F.col("semester_id"), SHORT_SEMESTER_ID)).distinct()
+    valid = responses.where(matches_fully(F.col("semester_id"), SHORT_SEMESTER_ID))
+    return after(REPEATED_ROW, after("bad_semester", valid).distinct())
 
 
-def clean_grades(raw: DataFrame) -> DataFrame:
+def clean_grades(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Keep the bands whose score range is well formed, even if reversed, and remove repeats."""
     bands = strip_columns(markers_to_null(raw), "grade_id", "score_range", "grade")
-    return bands.where(matches_fully(F.col("score_range"), SCORE_RANGE)).distinct()
+    valid = bands.where(matches_fully(F.col("score_range"), SCORE_RANGE))
+    return after(REPEATED_ROW, after("bad_score_range", valid).distinct())
 
 
-def clean_semesters(raw: DataFrame) -> DataFrame:
+def clean_semesters(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Correct term names and parse dates. Every row stays, repeats too."""
     return repair(
         markers_to_null(raw),
@@ -191,12 +215,12 @@ def repair_enrollments(raw: DataFrame) -> DataFrame:
     return enrollments.where(matches_fully(F.col("semester_id"), SEMESTER_ID))
 
 
-def clean_student_course_enrollments(raw: DataFrame) -> DataFrame:
+def clean_student_course_enrollments(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Repair the enrollments and remove repeats. Dropped enrollments stay."""
-    return repair_enrollments(raw).distinct()
+    return after(REPEATED_ROW, after("bad_semester", repair_enrollments(raw)).distinct())
 
 
-def clean_student_dropout_log(raw: DataFrame) -> DataFrame:
+def clean_student_dropout_log(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Keep entries with a well-formed last semester, fill missing reasons and remove repeats."""
     entries = repair(
         markers_to_null(raw),
@@ -205,7 +229,8 @@ def clean_student_dropout_log(raw: DataFrame) -> DataFrame:
         reason=_text_or(UNKNOWN),
         last_semester=strip,
     )
-    return entries.where(matches_fully(F.col("last_semester"), SEMESTER_ID)).distinct()
+    valid = entries.where(matches_fully(F.col("last_semester"), SEMESTER_ID))
+    return after(REPEATED_ROW, after("bad_semester", valid).distinct())
 
 
 def repair_students(raw: DataFrame) -> DataFrame:
@@ -222,16 +247,16 @@ def repair_students(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_students(raw: DataFrame) -> DataFrame:
+def clean_students(raw: DataFrame, after: Watch = _unwatched) -> DataFrame:
     """Standardise the register and remove repeats. An id with differing rows keeps them all."""
-    return repair_students(raw).drop(ROW_ID).distinct()
+    return after(REPEATED_ROW, repair_students(raw).drop(ROW_ID).distinct())
 
 
 def _text_or(default: str) -> Rule:
     return lambda text: strip(fill(text, default))
 
 
-CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+CLEANERS: dict[str, Callable[..., DataFrame]] = {
     "attendance_records": clean_attendance,
     "classrooms": clean_classrooms,
     "course_prerequisites": clean_course_prerequisites,

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.numbering import number_days
-from starforge.schemas import STAR_SCHEMAS
+from starforge.schemas import CLEAN_SCHEMAS, STAR_SCHEMAS
 from starforge.sources.tables import Tables
 
 # Dimensions that are a choice of columns from one clean table, with all its rows.
-_SOURCE_TABLES = {
+SOURCE_TABLES = {
     "dim_students": "students",
     "dim_courses": "courses",
     "dim_faculty": "faculties",
@@ -30,7 +30,12 @@ def with_date_id(students: DataFrame) -> DataFrame:
 
 def date_dimension(students: DataFrame) -> DataFrame:
     """The admission dates of all students, enrolled or not, split into day, month and year."""
-    return admission_date_keys(students).select(
+    return date_parts(admission_date_keys(students))
+
+
+def date_parts(days: DataFrame) -> DataFrame:
+    """Each ``date_id`` with the day, month and year of its ``admission_date``."""
+    return days.select(
         "date_id",
         F.dayofmonth("admission_date").alias("admission_day"),
         F.month("admission_date").alias("admission_month"),
@@ -39,7 +44,8 @@ def date_dimension(students: DataFrame) -> DataFrame:
 
 
 def dimension(clean: Tables, name: str) -> DataFrame:
-    """One dimension, by its table name. Business ids are not made unique."""
+    """One dimension, by its table name. Undeclared columns stay, and so do repeated ids."""
     if name == "dim_date":
         return date_dimension(clean["students"])
-    return clean[_SOURCE_TABLES[name]].select(*STAR_SCHEMAS[name].names)
+    source = SOURCE_TABLES[name]
+    return clean[source].drop(*set(CLEAN_SCHEMAS[source].names) - set(STAR_SCHEMAS[name].names))

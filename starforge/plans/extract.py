@@ -6,20 +6,22 @@ a routing report that says which sheets are in force and which workbooks were sk
 
 import logging
 from dataclasses import dataclass
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.text import strip
 from starforge.operators.joins import join_hot_keys
 from starforge.operators.tidy import apply_schema
-from starforge.schemas import INT, LONG, RAW_SCHEMAS, ROW_ID, TEXT, accepted_headers, schema_of
-from starforge.session import run_concurrently, session_settings, small_frame
+from starforge.schemas import INT, LONG, RAW_SCHEMAS, ROW_ID, TEXT, schema_of
+from starforge.session import sibling_session, small_frame, started_concurrently
 from starforge.sinks.files import replacing, write_csv, write_parquet
+from starforge.sinks.sheet_csv import cell_under, read_sheet_cells, write_sheet_tables
 from starforge.sources.csv_files import text_reader
+from starforge.sources.headers import distinct_names, match_headers
 from starforge.sources.tables import LazyTables, Tables
 from starforge.sources.workbooks import DECODED_SCHEMA, decode_workbooks, is_data_row
-from starforge.storage import exists
+from starforge.storage import exists, stage
 
 logger = logging.getLogger(__name__)
 
@@ -65,13 +67,21 @@ class CsvTable:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The text in the files. Headers that differ only in case get their position appended."""
-        folded = [header.lower() for header in self.headers]
-        names = [
-            header if folded.count(header.lower()) == 1 else f"{header}#{position}"
-            for position, header in enumerate(self.headers)
-        ]
-        return text_reader(spark, names).load(self.path)
+        """The text in the files."""
+        return text_reader(spark, distinct_names(self.headers)).load(self.path)
+
+
+@dataclass(frozen=True)
+class CsvExport:
+    """The exported ``declared`` tables, and the ``other_headers`` of those under ``other_path``."""
+
+    declared: list[CsvTable]
+    other_headers: DataFrame
+    other_path: str
+
+    def other_cells(self) -> DataFrame:
+        """Each cell in the files of the undeclared tables."""
+        return read_sheet_cells(self.other_headers, self.other_path)
 
 
 @dataclass(frozen=True)
@@ -83,16 +93,23 @@ class RawLayer:
 
     def extract(self, workbooks: DataFrame) -> None:
         """Decode a delivery into the layer, replacing what it held. Bad workbooks are skipped."""
+        self.store(decode_workbooks(workbooks))
+
+    def store(self, decoded: DataFrame) -> None:
+        """Route and store the result of ``decode_workbooks``, replacing what the layer held."""
         table = F.col("table_name")
         section = (
             F.when(~is_data_row(), _ENTRIES)
             .when(table.isin(*RAW_SCHEMAS), table)
             .otherwise(_UNDECLARED)
         )
-        decoded = decode_workbooks(workbooks).withColumn("section", section)
-        replacing(decoded, f"{self.folder}/sheets").save(format="parquet", partitionBy="section")
-        routing = write_parquet(route_sheets(self._section(_ENTRIES)), f"{self.folder}/routing")
-        if skipped := routing.where(~F.col("outcome").isin(USED, REPLACED)).count():
+        sheets = replacing(decoded.withColumn("section", section), f"{self.folder}/sheets")
+        sheets.save(format="parquet", partitionBy="section")
+        seen = Observation()
+        failed = F.count_if(~F.col("outcome").isin(USED, REPLACED)).alias("skipped")
+        routing = route_sheets(self._section(_ENTRIES)).observe(seen, failed)
+        write_parquet(routing, f"{self.folder}/routing")
+        if skipped := seen.get["skipped"]:
             logger.warning(
                 "Skipped %d missing or unreadable workbooks; see %s/routing", skipped, self.folder
             )
@@ -101,40 +118,59 @@ class RawLayer:
         """The stored result of ``route_sheets``."""
         return self.spark.read.schema(ROUTING_SCHEMA).parquet(f"{self.folder}/routing")
 
+    def skipped(self) -> DataFrame:
+        """The workbooks that gave no sheets, with the ``problem`` and its ``cause``."""
+        failed = self._section(_ENTRIES).dropna(subset="problem")
+        return failed.select("workbook_id", "folder", "problem", "cause")
+
     def tables(self) -> Tables:
-        """The declared raw tables, typed. File order is order of delivery, then sheet row."""
+        """The declared raw tables: their typed columns, then any undeclared ones as text.
+
+        File order is order of delivery, then sheet row.
+        """
         if not exists(self.spark, self.folder):
             raise FileNotFoundError(f"No workbooks have been extracted to {self.folder}.")
+        delivered = dict(self._headers(declared=True).collect())
 
         def open_table(name: str) -> DataFrame:
+            schema = RAW_SCHEMAS[name]
+            expected = [column for column in schema.names if column != ROW_ID]
+            matched = match_headers(name, schema, delivered.get(name, expected))
             columns = [
-                (_file_order() if column == ROW_ID else _cell(accepted_headers(column)))
-                for column in RAW_SCHEMAS[name].names
+                (_file_order() if column == ROW_ID else cell_under(headers)).alias(column)
+                for column, headers in matched.items()
             ]
-            text = self._rows(name).select(*columns).toDF(*RAW_SCHEMAS[name].names)
-            return apply_schema(text, RAW_SCHEMAS[name])
+            return apply_schema(self._rows(name).select(*columns), schema)
 
         return LazyTables(RAW_SCHEMAS, open_table)
 
-    def export_csv(self, folder: str) -> list[CsvTable]:
-        """Write each table that a sheet delivers, declared or not, as ``<table>_raw``.
+    def export_csv(self, folder: str) -> CsvExport:
+        """Write each table that a sheet delivers as ``<table>_raw``, with its values as they are.
 
-        Values stay as they are, and the part files keep the rows in file order.
+        Where the order of rows matters, the part files keep it. Sheets of undeclared names, of
+        which there may be any number, become the partitions of ``other_sheets``.
         """
-
-        def export(table: CsvTable) -> None:
-            rows = self._rows(table.name).orderBy("workbook_id", "row_no")
-            cells = [_cell([header]).alias(header) for header in table.headers]
-            write_csv(rows.select(*cells), table.path)
-
-        # Sheet names come from outside, so they are escaped before they become part of a path.
         tables = [
-            CsvTable(name, headers, f"{folder}/{quote(name, safe='')}_raw")
-            for name, headers in self._headers().collect()
+            CsvTable(name, headers, f"{folder}/{name}_raw")
+            for name, headers in self._headers(declared=True).collect()
         ]
-        with session_settings(self.spark, {"spark.sql.caseSensitive": "true"}):
-            run_concurrently(self.spark, export, tables)
-        return tables
+        other_path = f"{folder}/other_sheets"
+        with started_concurrently(self.spark, self._export, tables) as exports:
+            other_headers = stage(self._headers(declared=False), "headers")
+            write_sheet_tables(self._rows(_UNDECLARED), other_headers, other_path)
+            for export in exports:
+                export.result()
+        return CsvExport(tables, other_headers, other_path)
+
+    def _export(self, table: CsvTable) -> None:
+        spark = self.spark
+        if distinct_names(table.headers) != table.headers:
+            spark = sibling_session(spark, {"spark.sql.caseSensitive": "true"})
+        rows = RawLayer(spark, self.folder)._rows(table.name)
+        if ROW_ID in RAW_SCHEMAS[table.name].names:
+            rows = rows.orderBy("workbook_id", "row_no")
+        cells = [cell_under([header]).alias(header) for header in table.headers]
+        write_csv(rows.select(*cells), table.path)
 
     def _section(self, section: str) -> DataFrame:
         path = f"{self.folder}/sheets/section={section}"
@@ -142,32 +178,24 @@ class RawLayer:
             return small_frame(self.spark, [], DECODED_SCHEMA)
         return self.spark.read.schema(DECODED_SCHEMA).parquet(path)
 
-    def _rows(self, table: str) -> DataFrame:
-        in_table = F.col("table_name") == table
-        replaced = self.routing().where(in_table & (F.col("outcome") == REPLACED))
-        stored = self._section(table if table in RAW_SCHEMAS else _UNDECLARED).where(in_table)
-        return stored.join(replaced, SHEET_KEY, "anti")
+    def _rows(self, section: str) -> DataFrame:
+        replaced = self.routing().where(F.col("outcome") == REPLACED)
+        return self._section(section).join(replaced, SHEET_KEY, "anti")
 
-    def _headers(self) -> DataFrame:
-        """One row per table: its schema, as the headers of its sheets from left to right."""
-        used = self.routing().where(F.col("outcome") == USED)
+    def _headers(self, declared: bool) -> DataFrame:
+        """One row per table: its schema, as the ``headers`` of its sheets from left to right."""
+        in_order = F.sort_array(F.collect_list(F.struct("position", "header")))
         return (
-            self._section(_ENTRIES)
-            .join(used, SHEET_KEY, "semi")
+            self._rows(_ENTRIES)
+            .where(F.col("table_name").isin(*RAW_SCHEMAS) == declared)
             .select("table_name", F.posexplode("column_names").alias("position", "header"))
-            .where(F.col("header") != "")
+            .where(strip("header") != "")
             .groupBy("table_name", "header")
             .agg(F.min("position").alias("position"))
             .groupBy("table_name")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "header")))["header"])
+            .agg(in_order["header"].alias("headers"))
         )
 
 
-def _cell(headers: list[str]) -> Column:
-    """The cell under the first of the ``headers`` that the row's sheet has."""
-    places = [F.nullifzero(F.array_position("column_names", header)) for header in headers]
-    return F.try_element_at("cells", F.coalesce(*places).cast("int"))
-
-
 def _file_order() -> Column:
     return F.struct("workbook_id", "row_no")

@@ -19,6 +19,9 @@ from starforge.plans.labels import ATTENDED_STATUSES
 
 STUDENT_COURSE = ["student_id", "course_id"]
 
+# A column that attendance may have beside its status: ``attended()``, worked out earlier.
+ATTENDED = "_attended"
+
 
 def attended(status: str = "attendance_status") -> Column:
     """Whether a clean status counts as having attended."""
@@ -27,9 +30,9 @@ def attended(status: str = "attendance_status") -> Column:
 
 def session_counts(attendance: DataFrame, *keys: str) -> DataFrame:
     """Per key, the sessions attended and the sessions with any status."""
+    mark = F.col(ATTENDED) if ATTENDED in attendance.columns else attended()
     return attendance.groupBy(*keys).agg(
-        F.count_if(attended()).alias("attended_sessions"),
-        F.count("attendance_status").alias("total_sessions"),
+        F.count_if(mark).alias("attended_sessions"), F.count(mark).alias("total_sessions")
     )
 
 

@@ -22,12 +22,13 @@ def star_tables(clean: Tables) -> Tables:
 def write_star(spark: SparkSession, clean: Tables, folder: str) -> Tables:
     """Build the six tables side by side, store each under its name and read them back."""
     star = star_tables(clean)
-    run_concurrently(spark, lambda name: write_parquet(star[name], f"{folder}/{name}"), star)
-    return read_star(spark, folder)
+
+    def store(name: str) -> DataFrame:
+        return write_parquet(star[name], f"{folder}/{name}")
+
+    return dict(zip(star, run_concurrently(spark, store, star), strict=True))
 
 
 def read_star(spark: SparkSession, folder: str) -> Tables:
-    """A stored star schema."""
-    return LazyTables(
-        STAR_SCHEMAS, lambda name: spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{folder}/{name}")
-    )
+    """A stored star schema, with any undeclared columns of its dimensions."""
+    return LazyTables(STAR_SCHEMAS, lambda name: spark.read.parquet(f"{folder}/{name}"))

@@ -1,15 +1,15 @@
 """Control totals of stored layers, to check each stage against the one before."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from starforge.functions.nulls import fill
-from starforge.operators.tidy import markers_to_null
-from starforge.plans.extract import CsvTable
+from starforge.operators.tidy import column_named, markers_to_null
+from starforge.plans.extract import CsvExport
 from starforge.schemas import LONG, TEXT, schema_of
 from starforge.session import small_frame
 from starforge.sources.tables import Tables
@@ -17,10 +17,14 @@ from starforge.sources.tables import Tables
 _CELL_COUNTS = schema_of(table_name=TEXT, column_name=TEXT, value=TEXT, cells=LONG)
 
 
-def extract_balance(spark: SparkSession, tables: Iterable[CsvTable]) -> DataFrame:
+def extract_balance(spark: SparkSession, export: CsvExport) -> DataFrame:
     """Rows, filled cells, distinct values and characters of each column in exported raw CSV."""
-    headers, cells = [], []
-    for table in tables:
+    headers = []
+    cells = [
+        export.other_headers.select("table_name", F.explode("headers"), F.lit(None), F.lit(0)),
+        export.other_cells().select("*", F.lit(1)),
+    ]
+    for table in export.declared:
         headers += [(table.name, header, None, 0) for header in table.headers]
         by_header = F.map_from_arrays(F.lit(table.headers), F.array("*"))
         cells.append(table.read(spark).select(F.lit(table.name), F.explode(by_header), F.lit(1)))
@@ -56,22 +60,36 @@ def clean_balance(raw: Tables, stored: Tables) -> DataFrame:
 def star_balance(star: Tables) -> DataFrame:
     """Per column, its position, its filled values and, for numbers, their absolute sum."""
 
-    def totals(position: int, field: StructField) -> Column:
+    def totals(table: str, position: int, field: StructField) -> Column:
+        value = column_named(field.name)
         numeric = isinstance(field.dataType, NumericType)
-        magnitude = fill(F.sum(F.abs(field.name).cast("double")), 0.0) if numeric else F.lit(None)
+        magnitude = fill(F.sum(F.abs(value).cast("double")), 0.0) if numeric else F.lit(None)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(position).alias("column_position"),
             F.count("*").alias("row_count"),
-            F.count(field.name).alias("filled_count"),
+            F.count(value).alias("filled_count"),
             magnitude.cast("double").alias("abs_total"),
         )
 
-    def balance(name: str, table: DataFrame) -> DataFrame:
-        columns = F.array(*(totals(*column) for column in enumerate(table.schema, 1)))
-        return table.agg(columns.alias("columns")).select(_named(name), F.inline("columns"))
+    return _per_column(star, totals)
+
+
+def column_inventory(tables: Tables, declared: Mapping[str, StructType]) -> DataFrame:
+    """Per column, whether it is undeclared, its filled values and, for text, their characters."""
+
+    def totals(table: str, position: int, field: StructField) -> Column:
+        value = column_named(field.name)
+        chars = fill(F.sum(F.length(value)), 0) if field.dataType == TEXT else F.lit(None)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.name not in declared[table].names).alias("is_undeclared"),
+            F.count("*").alias("row_count"),
+            F.count(value).alias("filled_count"),
+            chars.cast("long").alias("total_chars"),
+        )
 
-    return _union(balance(*table) for table in star.items())
+    return _per_column(tables, totals)
 
 
 def load_balance(loaded: Tables, rejects: Tables) -> DataFrame:
@@ -104,8 +122,19 @@ def repeat_balance(tables: Tables, ignored: str) -> DataFrame:
     return _union(balance(*table) for table in tables.items())
 
 
+def _per_column(tables: Tables, totals: Callable[[str, int, StructField], Column]) -> DataFrame:
+    """One row of ``totals`` for each column, from one scan of its table."""
+
+    def balance(name: str, table: DataFrame) -> DataFrame:
+        columns = F.array(*(totals(name, *column) for column in enumerate(table.schema, 1)))
+        return table.agg(columns.alias("columns")).select(_named(name), F.inline("columns"))
+
+    return _union(balance(*table) for table in tables.items())
+
+
 def _rows_and_nulls(name: str, table: DataFrame, rows_column: str) -> DataFrame:
-    nulls = F.count("*") * len(table.columns) - sum(F.count(column) for column in table.columns)
+    filled = sum(F.count(column_named(column)) for column in table.columns)
+    nulls = F.count("*") * len(table.columns) - filled
     return table.agg(_named(name), F.count("*").alias(rows_column), nulls.alias("null_cells"))
 
 

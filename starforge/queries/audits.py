@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.quality import coverage, keys, plausibility, values
+from starforge.quality import coverage, keys, losses, plausibility, values
 from starforge.quality.quarantine import dropped_attendance
-from starforge.queries.folders import cleaned, output_folder, uncleaned
+from starforge.queries.folders import cleaned, delivered, output_folder, uncleaned
 from starforge.schemas import STAR_INPUTS
 from starforge.sinks.files import write_parquet
 from starforge.sources.tables import LazyTables, Tables
@@ -27,6 +27,11 @@ def label_variant_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.label_census(uncleaned(spark, data_dir))
 
 
+def cleaning_rule_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that each cleaning rule drops, telling invalid rows from repeats."""
+    return losses.rule_losses(delivered(spark, data_dir))
+
+
 def attendance_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

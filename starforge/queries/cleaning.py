@@ -21,7 +21,8 @@ def clean_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     folder = output_folder(spark, out_dir)
     layer = RawLayer(spark, f"{folder}/raw")
     layer.extract(read_table(spark, data_dir, "workbooks"))
-    raw = csv_tables(spark, {table.name: table.path for table in layer.export_csv(folder)})
+    exported = layer.export_csv(folder).declared
+    raw = csv_tables(spark, {table.name: table.path for table in exported})
     return clean_balance(raw, write_clean_layer(spark, raw, folder))
 
 

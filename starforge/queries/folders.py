@@ -1,25 +1,39 @@
-"""Where jobs read from and write to."""
+"""Where jobs read from and write to. Measures, audits and reports see declared columns only."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 from starforge.plans.build import WarehouseBuild
 from starforge.plans.clean import clean_views
-from starforge.sources.tables import Tables, raw_tables
+from starforge.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
+from starforge.sources.tables import Tables, declared_columns, raw_tables
 from starforge.storage import new_folder
 
 
-def uncleaned(spark: SparkSession, data_dir: str) -> Tables:
+def delivered(spark: SparkSession, data_dir: str) -> Tables:
     """The raw tables of a data folder, or the raw layer of a build."""
     build = WarehouseBuild(spark, data_dir)
     return build.raw_tables() if build.progress.started() else raw_tables(spark, data_dir)
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables of a data folder, cleaned as they are read, or the clean layer of a build."""
+def uncleaned(spark: SparkSession, data_dir: str) -> Tables:
+    """The declared columns of the delivered tables."""
+    return declared_columns(delivered(spark, data_dir), RAW_SCHEMAS)
+
+
+def cleaned(spark: SparkSession, data_dir: str, needed: Iterable[str] = ()) -> Tables:
+    """The tables of a data folder, cleaned as they are read, or the clean layer of a build.
+
+    Those that are ``needed`` for certain are opened side by side, the others on first use.
+    """
     build = WarehouseBuild(spark, data_dir)
     if build.progress.started():
-        return build.clean_tables()
-    return clean_views(raw_tables(spark, data_dir))
+        tables = declared_columns(build.clean_tables(), CLEAN_SCHEMAS)
+    else:
+        tables = clean_views(raw_tables(spark, data_dir))
+    run_concurrently(spark, tables.get, needed)
+    return tables
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

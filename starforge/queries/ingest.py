@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans.extract import RawLayer, route_sheets
 from starforge.quality.balances import extract_balance
+from starforge.quality.headers import audit_headers, stray_cells
 from starforge.queries.folders import output_folder
 from starforge.schemas import RAW_SCHEMAS
-from starforge.sinks.files import write_csv
+from starforge.sinks.files import write_csv, write_parquet
 from starforge.sources.csv_files import read_csv
 from starforge.sources.csv_lines import read_records
 from starforge.sources.tables import read_table
@@ -25,6 +26,13 @@ def sheet_routing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_sheets(stage(entries, "sheet-entries"))
 
 
+def sheet_header_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report missing, unknown, repeated and blank headers, and store the cells that lack one."""
+    decoded = stage(decode_workbooks(read_table(spark, data_dir, "workbooks")), "sheets")
+    write_parquet(stray_cells(decoded), f"{output_folder(spark, out_dir)}/stray_cells")
+    return audit_headers(decoded)
+
+
 def extract_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one raw CSV table per sheet name, and total up what the files hold."""
     folder = output_folder(spark, out_dir)

@@ -10,7 +10,7 @@ from starforge.plans.dimensions import dimension
 from starforge.plans.star import write_star
 from starforge.quality.balances import star_balance
 from starforge.queries.folders import cleaned, output_folder
-from starforge.schemas import FACT, ROW_ID, STAR_INPUTS
+from starforge.schemas import FACT, FACT_INPUTS, ROW_ID, STAR_INPUTS
 from starforge.sinks.files import write_parquet
 from starforge.sources.tables import raw_tables, read_table
 
@@ -27,13 +27,13 @@ def fact_academic_engagement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the fact table: four measures for every enrollment and each of its teachers."""
-    rows = fact.number_fact(fact.counted_fact(cleaned(spark, data_dir)))
+    rows = fact.number_fact(fact.counted_fact(cleaned(spark, data_dir, FACT_INPUTS)))
     return write_parquet(rows, f"{output_folder(spark, out_dir)}/{FACT}")
 
 
 def fact_exam_driven(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a fact table that keeps every exam, even without an enrollment or a teacher."""
-    rows = fact.number_fact(fact.counted_exam_driven_fact(cleaned(spark, data_dir)))
+    rows = fact.number_fact(fact.counted_exam_driven_fact(cleaned(spark, data_dir, FACT_INPUTS)))
     return write_parquet(rows, f"{output_folder(spark, out_dir)}/fact_exam_driven")
 
 

@@ -1,4 +1,4 @@
-"""Parquet and CSV output. Each call creates its folder and replaces older output there."""
+"""Parquet and CSV output. Each call creates its folder."""
 
 import re
 
@@ -30,11 +30,18 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
-    """Store a table and return it as read back."""
+    """Store a table in place of older output, and return it as read back."""
     replacing(frame, path).save(format="parquet")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def add_rejects(rejects: DataFrame, path: str) -> DataFrame:
+    """Store one load's rejects beside earlier ones, as the next ``load``, and read them back."""
+    loads = (re.fullmatch(r"load=(\d+)", name) for name in list_names(rejects.sparkSession, path))
+    number = 1 + max((int(load[1]) for load in loads if load), default=0)
+    return write_parquet(rejects, f"{path}/load={number}")
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write header CSV that keeps every value exactly, outer white space included."""
     replacing(frame, path).options(

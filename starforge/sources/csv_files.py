@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.operators.tidy import apply_schema
-from starforge.schemas import RAW_SCHEMAS, ROW_ID, TEXT, accepted_headers, schema_of
+from starforge.operators.tidy import apply_schema, column_named
+from starforge.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, ROW_ID, TEXT, schema_of
 from starforge.session import small_frame
 from starforge.sources.csv_lines import QUOTING
+from starforge.sources.headers import match_headers
 from starforge.sources.tables import LazyTables, Tables
 from starforge.storage import exists, list_names
 
@@ -32,35 +33,48 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def raw_csv_tables(spark: SparkSession, folder: str, multiline: bool = True) -> Tables:
     """The raw tables in a folder of ``<table>_raw.csv`` files or ``<table>_raw`` part folders."""
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"There is no folder {folder}.")
-    matches = (re.fullmatch(r"(.+)_raw(\.csv)?", name) for name in list_names(spark, folder))
-    paths = {match[1]: f"{folder}/{match[0]}" for match in matches if match}
-    return csv_tables(spark, paths, multiline)
+    return csv_tables(spark, _paths_in(spark, folder, "raw"), multiline)
+
+
+def clean_csv_tables(spark: SparkSession, folder: str) -> Tables:
+    """The clean tables in a folder of ``<table>_clean.csv`` files or ``<table>_clean`` folders."""
+    return csv_tables(spark, _paths_in(spark, folder, "clean"), schemas=CLEAN_SCHEMAS)
 
 
-def csv_tables(spark: SparkSession, paths: Mapping[str, str], multiline: bool = True) -> Tables:
-    """The raw tables, from CSV whose columns are matched by header. One without a path is empty.
+def csv_tables(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    multiline: bool = True,
+    schemas: Mapping[str, StructType] = RAW_SCHEMAS,
+) -> Tables:
+    """Tables from CSV whose columns are matched by header. One without a path is empty.
 
-    Where no value holds a line break, turning ``multiline`` off lets many tasks share one file.
+    Undeclared columns follow the declared ones, as text. Where no value holds a line break,
+    turning ``multiline`` off lets many tasks share one file.
     """
 
     def open_table(name: str) -> DataFrame:
-        schema = RAW_SCHEMAS[name]
         if name not in paths:
-            return small_frame(spark, [], schema)
+            return small_frame(spark, [], schemas[name])
         text = text_reader(spark).load(paths[name], multiLine=multiline)
-        columns = [_raw_column(column, text.columns).alias(column) for column in schema.names]
-        return apply_schema(text.select(*columns), schema)
+        matched = match_headers(name, schemas[name], text.columns)
+        columns = [_column(column, headers).alias(column) for column, headers in matched.items()]
+        return apply_schema(text.select(*columns), schemas[name])
 
-    return LazyTables(RAW_SCHEMAS, open_table)
+    return LazyTables(schemas, open_table)
+
+
+def _paths_in(spark: SparkSession, folder: str, layer: str) -> dict[str, str]:
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    matches = (re.fullmatch(rf"(.+)_{layer}(\.csv)?", name) for name in list_names(spark, folder))
+    return {match[1]: f"{folder}/{match[0]}" for match in matches if match}
 
 
-def _raw_column(column: str, headers: Sequence[str]) -> Column:
-    if column == ROW_ID:
+def _column(name: str, headers: Sequence[str]) -> Column:
+    if name == ROW_ID:
         return _file_order()
-    found = [header for header in accepted_headers(column) if header in headers]
-    return F.col(found[0]) if found else F.lit(None).cast(TEXT)
+    return column_named(headers[0]) if headers else F.lit(None).cast(TEXT)
 
 
 def _file_order() -> Column:

@@ -21,10 +21,13 @@ SCHEMA = pa.schema(
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
         "column_names": pa.list_(pa.string()),
+        "first_column": pa.int32(),
         "data_rows": pa.int64(),
         "problem": pa.string(),
+        "cause": pa.string(),
         "row_no": pa.int32(),
         "cells": pa.list_(pa.string()),
+        "stray_cells": pa.list_(pa.struct({"column_no": pa.int32(), "cell_text": pa.string()})),
     }
 )
 
@@ -52,8 +55,8 @@ def _whole_or_nothing(read: Callable[[], Iterator[dict]], origin: dict) -> Itera
     try:
         held = list(islice(batches, HELD_BATCHES))
         overflow = sum(1 for _ in batches)
-    except DAMAGE:
-        return _skipped(origin, UNREADABLE)
+    except DAMAGE as error:
+        return _skipped(origin | {"cause": f"{type(error).__name__}: {error}"}, UNREADABLE)
     return chain(held, islice(_pack(read()), HELD_BATCHES, None) if overflow else ())
 
 
@@ -69,13 +72,21 @@ def _records(
         columns = range(min(header, default=0), max(header, default=-1) + 1)
         names = [header.get(column) for column in columns]
         sheet = origin | {"sheet_no": sheet_no, "sheet_name": sheet_name, "column_names": names}
+        named = _named_columns(header)
         count = 0
         for row_no, cells in rows:
             count += 1
             if with_rows:
                 aligned = [None if text in markers else text for text in map(cells.get, columns)]
-                yield sheet | {"row_no": row_no, "cells": aligned}
-        yield sheet | {"data_rows": count}
+                stray = [(column + 1, cells[column]) for column in cells.keys() - named]
+                yield sheet | {"row_no": row_no, "cells": aligned, "stray_cells": stray}
+        yield sheet | {"first_column": columns.start + 1, "data_rows": count}
+
+
+def _named_columns(header: dict[int, str]) -> set[int]:
+    """The columns that can be found by their header: it is not blank, and not a repeat."""
+    leftmost = {text: column for column, text in sorted(header.items(), reverse=True)}
+    return {column for text, column in leftmost.items() if text.strip()}
 
 
 def _split_header(rows: Iterator[Row]) -> tuple[dict[int, str], Iterator[Row]]:

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starforge.schemas import DELIVERY_SCHEMAS, RAW_SCHEMAS, SIDE_TABLES
 from starforge.sources.csv_lines import read_records
+from starforge.sources.headers import report_absent
 
 Tables = Mapping[str, DataFrame]
 
@@ -29,6 +31,11 @@ class LazyTables(Mapping[str, DataFrame]):
         return len(self._tables)
 
 
+def declared_columns(tables: Tables, schemas: Mapping[str, StructType]) -> Tables:
+    """The same tables without their undeclared columns."""
+    return LazyTables(tables, lambda name: tables[name].select(*schemas[name].names))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table, under its declared schema."""
     schema = (RAW_SCHEMAS | DELIVERY_SCHEMAS)[name]
@@ -38,13 +45,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def raw_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = RAW_SCHEMAS) -> Tables:
     """The raw tables of a data folder.
 
-    Those behind the star schema are Parquet tables; the others are CSV in ``extract_lines``.
+    Those behind the star schema are Parquet tables, whose undeclared columns follow the declared
+    ones. The others are CSV in ``extract_lines``.
     """
 
     def open_table(name: str) -> DataFrame:
         if name not in SIDE_TABLES:
-            return read_table(spark, data_dir, name)
+            return _read_whole(spark, data_dir, name)
         lines = read_table(spark, data_dir, "extract_lines")
         return read_records(lines, f"{name}_raw.csv", RAW_SCHEMAS[name]).drop("line_id")
 
     return LazyTables(names, open_table)
+
+
+def _read_whole(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path, declared = f"{data_dir}/{name}.parquet", RAW_SCHEMAS[name]
+    stored = spark.read.parquet(path)
+    if stored.schema == declared:
+        return stored
+    found = {field.name.lower(): field for field in stored.schema}
+    report_absent(name, [column for column in declared.names if column not in found])
+    others = [field for column, field in found.items() if column not in declared.names]
+    return spark.read.schema(StructType([*declared, *others])).parquet(path)

@@ -53,7 +53,8 @@ def decode_workbooks(workbooks: DataFrame, with_rows: bool = True) -> DataFrame:
     """Decode a delivery, batch or stream, into entries and data rows.
 
     An *entry* has no ``row_no``. It describes one sheet, with ``column_names`` and ``data_rows``,
-    or a workbook that gave none, with its ``problem``. A *data row* has ``row_no`` and ``cells``.
+    or a workbook that gave none, with its ``problem`` and the ``cause``. A *data row* has
+    ``row_no`` and ``cells``, and lists as ``stray_cells`` those under no header or a repeated one.
     """
     delivery = workbooks.select("workbook_id", "folder", "file_bytes")
     cores = workbooks.sparkSession.sparkContext.defaultParallelism

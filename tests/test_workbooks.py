@@ -1,3 +1,4 @@
+import csv
 import os
 import zipfile
 from collections import Counter
@@ -136,6 +137,31 @@ def test_export_unites_the_headers_and_stays_inside_its_folder(spark, layer, tmp
     assert_rows(balance, expected)
 
 
+def test_the_cause_of_an_unreadable_workbook_is_kept(layer):
+    causes = {row.workbook_id: row.cause for row in layer.skipped().collect()}
+    assert causes[4] is None and causes[5].startswith("BadZipFile") and "ParseError" in causes[6]
+
+
+def test_any_number_of_sheet_names_of_any_length_is_exported_by_few_jobs(spark, tmp_path):
+    names = ["課" * 31, "課" * 300, "課" * 301, "a/b=c%", *(f"note_{n}" for n in range(300))]
+    sheets = {name: [["to", "text"], [None, f'say "{name}",\nplease']] for name in names}
+    others = {"note_0": [["by"], ["me"]], "bare": [["x"]], "grades": [["gpa", "GPA"], [1, 22]]}
+    extracted = RawLayer(spark, f"{tmp_path}/raw")
+    extracted.extract(delivery(spark, (1, "north", xlsx(sheets)), (2, "south", xlsx(others))))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    jobs_before = max(jobs())
+    balance = extract_balance(spark, extracted.export_csv(f"{tmp_path}/csv")).collect()
+    assert max(jobs()) - jobs_before < 60
+    totals = {row[:2]: (row.row_count, row.filled_count, row.total_chars) for row in balance}
+    assert all(totals[name, "text"] == (1, 1, len(sheets[name][1][1])) for name in names[:4])
+    assert (totals["note_0", "by"], totals["note_0", "to"]) == ((2, 1, 2), (2, 0, 0))
+    assert (totals["bare", "x"], totals["grades", "GPA"]) == ((0, 0, 0), (1, 1, 2))
+    assert len(totals) == 2 * len(names) + 4
+    path = max(tmp_path.glob(f"csv/other_sheets/table={names[0]}_raw/part-*"), key=os.path.getsize)
+    with path.open(newline="") as file:
+        assert list(csv.reader(file)) == [["to", "text"], ["", sheets[names[0]][1][1]]]
+
+
 def test_exported_part_files_keep_the_order_of_delivery(spark, tmp_path):
     def register(first):
         return xlsx({"students": [["student_id"], *([n] for n in range(first, first + 40))]})
