@@ -17,7 +17,7 @@ from starforge.session import start_session
 from starforge.sinks.catalog import Warehouse
 from starforge.sinks.files import write_csv, write_parquet
 from starforge.sinks.jdbc import JdbcWarehouse
-from starforge.sources.csv_files import raw_csv_tables
+from starforge.sources.csv_files import clean_csv_tables, raw_csv_tables
 from starforge.sources.tables import raw_tables
 from starforge.sources.workbooks import read_workbook_files, read_workbook_folder
 from starforge.storage import exists
@@ -66,7 +66,8 @@ def _parser() -> argparse.ArgumentParser:
     source = clean.add_mutually_exclusive_group()
     source.add_argument("--raw-csv", help="start from a folder of <table>_raw.csv files")
     source.add_argument("--data", help="start from a folder of Parquet tables")
-    stage("transform", _transform)
+    transform = stage("transform", _transform)
+    transform.add_argument("--clean-csv", help="start from a folder of <table>_clean.csv files")
     stage("load", _load).add_argument("--jdbc", type=Path, help="JSON settings of a SQL warehouse")
     stage("resume", _resume)
     stage("status", _status)
@@ -108,8 +109,11 @@ def _clean(options: argparse.Namespace) -> None:
 
 
 def _transform(options: argparse.Namespace) -> None:
-    """Build the star layer from the clean layer."""
-    _build(options).transform()
+    """Build the star layer from the clean layer, or from clean CSV files."""
+    build = _build(options)
+    if options.clean_csv:
+        build.adopt_clean(clean_csv_tables(build.spark, options.clean_csv))
+    build.transform()
 
 
 def _load(options: argparse.Namespace) -> None:

@@ -1,15 +1,22 @@
 """A whole warehouse build, which can stop at any point and carry on from what it has stored."""
 
+from itertools import takewhile
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans.clean import export_clean_layer, read_clean_layer, write_clean_layer
+from starforge.plans.clean import (
+    export_clean_layer,
+    read_clean_layer,
+    store_clean_layer,
+    write_clean_layer,
+)
 from starforge.plans.extract import RawLayer
 from starforge.plans.progress import Progress
 from starforge.plans.publish import export_star, load_star_table, loaded_tables
 from starforge.plans.star import read_star, write_star
-from starforge.schemas import STAR_SCHEMAS
+from starforge.schemas import DIMENSIONS, FACT, STAR_SCHEMAS
+from starforge.session import started_concurrently
 from starforge.sinks.catalog import Warehouse
 from starforge.sources.tables import Tables
 
@@ -27,7 +34,7 @@ class WarehouseBuild:
         self.spark = spark
         self.folder = folder
         self.warehouse = warehouse or Warehouse(DEFAULT_NAMESPACE, f"{folder}/warehouse")
-        self.progress = Progress(spark, folder)
+        self.progress = Progress(spark, folder, self.warehouse.location)
         self._raw_layer = RawLayer(spark, f"{folder}/raw")
 
     def run(self, workbooks: DataFrame) -> Tables:
@@ -55,6 +62,11 @@ class WarehouseBuild:
         with self.progress.running("clean", starts_build=raw is not None):
             write_clean_layer(self.spark, tables, f"{self.folder}/clean")
 
+    def adopt_clean(self, clean: Tables) -> None:
+        """Start the build from tables that were cleaned elsewhere, taking them as they are."""
+        with self.progress.running("clean", starts_build=True):
+            store_clean_layer(self.spark, clean, f"{self.folder}/clean")
+
     def transform(self) -> None:
         """Build the star layer from the stored clean layer."""
         with self.progress.running("transform"):
@@ -66,12 +78,18 @@ class WarehouseBuild:
         if not self.progress.finished("export"):
             with self.progress.running("export"):
                 export_star(self.spark, self.star_tables(), exports)
-        for table in STAR_SCHEMAS:
-            if table == stop_before:
-                return
-            if not self.progress.finished(table):
-                with self.progress.running(table):
-                    load_star_table(self.spark, table, exports, self.warehouse, "replace")
+
+        def load_table(table: str) -> None:
+            load_star_table(self.spark, table, exports, self.warehouse, "replace")
+
+        wanted = takewhile(lambda table: table != stop_before, STAR_SCHEMAS)
+        pending = [table for table in wanted if not self.progress.finished(table)]
+        for group in (DIMENSIONS, [FACT]):
+            tables = [table for table in group if table in pending]
+            with started_concurrently(self.spark, load_table, tables) as loads:
+                for table, loading in zip(tables, loads, strict=True):
+                    with self.progress.running(table):
+                        loading.result()
 
     def raw_tables(self) -> Tables:
         """The tables of the finished raw layer."""

@@ -1,6 +1,7 @@
 """How far a warehouse build has come, kept in the build's own folder."""
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from starforge.schemas import STAR_SCHEMAS
-from starforge.storage import list_names, write_marker
+from starforge.storage import list_names, qualified, write_marker
 
 logger = logging.getLogger(__name__)
 
@@ -25,11 +26,13 @@ class Progress:
     """A series of marker files, the newest of which names the first unfinished step.
 
     Starting a step moves that mark back to it, so neither half-written output nor anything built
-    on older input counts as finished.
+    on older input counts as finished. A marker also records the ``warehouse`` folder, since tables
+    that were loaded into another one are not loaded into this one.
     """
 
     spark: SparkSession
     folder: str
+    warehouse: str
 
     def started(self) -> bool:
         """Whether the folder holds a build at all."""
@@ -38,7 +41,12 @@ class Progress:
     def next_step(self) -> str:
         """The first of ``STEPS`` that has not finished."""
         markers = self._markers()
-        return markers[-1].partition("-")[2] if markers else STEPS[0]
+        if not markers:
+            return STEPS[0]
+        step = markers[-1].split("-")[1]
+        if markers[-1].endswith(self._warehouse_digest()):
+            return step
+        return min(step, *STAR_SCHEMAS, key=STEPS.index)
 
     def finished(self, step: str) -> bool:
         """Whether the step's output is complete and built on the current input."""
@@ -62,7 +70,11 @@ class Progress:
         self._mark(STEPS[position + 1])
 
     def _mark(self, step: str) -> None:
-        write_marker(self.spark, f"{self.folder}/_progress/{len(self._markers()):09d}-{step}")
+        name = f"{len(self._markers()):09d}-{step}-{self._warehouse_digest()}"
+        write_marker(self.spark, f"{self.folder}/_progress/{name}")
+
+    def _warehouse_digest(self) -> str:
+        return uuid.uuid5(uuid.NAMESPACE_URL, qualified(self.spark, self.warehouse)).hex
 
     def _markers(self) -> list[str]:
         return list_names(self.spark, f"{self.folder}/_progress")

@@ -1,11 +1,13 @@
 """Load: from the star schema, through CSV, to queryable warehouse tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.nulls import fill
 from starforge.operators.tidy import apply_schema
-from starforge.schemas import FACT, INT, LONG, STAR_SCHEMAS, TEXT, schema_of
+from starforge.schemas import DIMENSIONS, FACT, INT, LONG, STAR_SCHEMAS, TEXT, schema_of
 from starforge.session import run_concurrently, small_frame
 from starforge.sinks.catalog import Warehouse
 from starforge.sinks.files import write_csv
@@ -38,13 +40,8 @@ def read_fact_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_star(spark: SparkSession, star: Tables, folder: str) -> None:
-    """Write the star tables side by side as header CSV, each under its name."""
-
-    def export(name: str) -> None:
-        write = export_fact if name == FACT else write_csv
-        write(star[name], f"{folder}/{name}")
-
-    run_concurrently(spark, export, star)
+    """Write the declared columns of the star tables as header CSV, each under its name."""
+    run_concurrently(spark, lambda name: _export_table(star, name, folder), star)
 
 
 def load_star_table(
@@ -69,10 +66,15 @@ def publish_star(
     spark: SparkSession, star: Tables, export_folder: str, warehouse: Warehouse, mode: str
 ) -> Tables:
     """Export the star and load it, dimensions first. Returns each table's rejected rows."""
-    export_star(spark, star, export_folder)
-    return {
-        name: load_star_table(spark, name, export_folder, warehouse, mode) for name in STAR_SCHEMAS
-    }
+    load = partial(load_star_table, spark, export_folder=export_folder, warehouse=warehouse)
+
+    def prepare(name: str) -> DataFrame | None:
+        _export_table(star, name, export_folder)
+        return load(name, mode=mode) if name in DIMENSIONS else None
+
+    # The dimensions load while the fact is still being built.
+    rejects = dict(zip(STAR_SCHEMAS, run_concurrently(spark, prepare, STAR_SCHEMAS), strict=True))
+    return rejects | {FACT: load(FACT, mode=mode)}
 
 
 def append_to_external(
@@ -93,6 +95,10 @@ def append_to_external(
 def loaded_tables(spark: SparkSession, warehouse: Warehouse) -> Tables:
     """The star tables of a warehouse, registered in this session's catalog if need be."""
     return LazyTables(
-        STAR_SCHEMAS,
-        lambda name: spark.table(warehouse.ensure_table(spark, name, STAR_SCHEMAS[name])),
+        STAR_SCHEMAS, lambda name: warehouse.loaded_table(spark, name, STAR_SCHEMAS[name])
     )
+
+
+def _export_table(star: Tables, name: str, folder: str) -> None:
+    write = export_fact if name == FACT else write_csv
+    write(star[name].select(*STAR_SCHEMAS[name].names), f"{folder}/{name}")

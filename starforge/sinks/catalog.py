@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starforge.storage import make_folder, qualified
+from starforge.storage import exists, make_folder, qualified
 
 
 @dataclass(frozen=True)
@@ -19,18 +19,36 @@ class Warehouse:
     location: str
 
     def ensure_table(self, spark: SparkSession, name: str, schema: StructType) -> str:
-        """Create the namespace and the table where missing, and return the table's full name."""
-        table = f"{self.namespace}.{name}"
+        """Create the namespace and the table where missing, and return the table's full name.
+
+        A table of that name whose files lie elsewhere belongs to someone else, and is refused.
+        """
+        table, root = f"{self.namespace}.{name}", qualified(spark, self.location)
         if not spark.catalog.tableExists(table):
-            root = qualified(spark, self.location)
             spark.sql(
                 "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :root",
                 args={"namespace": self.namespace, "root": root},
             )
             make_folder(spark, f"{root}/{name}")
             spark.catalog.createTable(table, f"{root}/{name}", "parquet", schema)
+        elif (found := _location(spark, table)) != f"{root}/{name}":
+            raise FileExistsError(
+                f"{table} is stored at {found}, not under {root}. "
+                "Choose another namespace, or drop that table."
+            )
         return table
 
+    def loaded_table(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        """A table that was loaded before, registered in this session's catalog if need be."""
+        if not exists(spark, f"{self.location}/{name}"):
+            raise FileNotFoundError(f"{name} has not been loaded into {self.location}.")
+        return spark.table(self.ensure_table(spark, name, schema))
+
     def rejects_path(self, name: str) -> str:
-        """Where the rows that the latest load of a table set aside are kept."""
+        """Where the rows that the loads of a table set aside are kept."""
         return f"{self.location}/rejected/{name}"
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    about = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", args={"table": table})
+    return qualified(spark, {row.col_name: row.data_type for row in about.collect()}["Location"])

@@ -14,9 +14,10 @@ from starforge.functions.nulls import null_if_marker
 from starforge.functions.parsing import parse_as
 from starforge.operators.tidy import repair
 from starforge.schemas import TEXT
-from starforge.sinks.files import CSV_WRITE_DIALECT, write_parquet
+from starforge.sinks.files import CSV_WRITE_DIALECT, add_rejects, replacing
 from starforge.sources.csv_files import text_reader
 from starforge.sources.csv_lines import data_lines, split_fields
+from starforge.storage import exists
 
 LOADED = "loaded"
 FIELD_COUNT = "field_count"
@@ -64,6 +65,7 @@ def load_judged(
 ) -> DataFrame:
     """Insert the accepted records into an existing table, and store and return the rejected ones.
 
+    The rejects of earlier loads stay as long as their rows do, so until a load with ``replace``.
     Rejects are counted on the way, so clean input is read only once.
     """
     schema = judged.sparkSession.table(table).schema
@@ -71,7 +73,10 @@ def load_judged(
     watched = judged.observe(seen, F.count_if(F.col("outcome") != LOADED).alias("rejects"))
     accepted(watched).select(*schema.names).write.insertInto(table, overwrite=replace)
     rejects = rejected(judged, schema)
-    return write_parquet(rejects if seen.get["rejects"] else rejects.limit(0), rejects_path)
+    if replace and exists(judged.sparkSession, rejects_path):
+        no_loads = rejects.limit(0).withColumn("load", F.lit(0))
+        replacing(no_loads, rejects_path).save(format="parquet", partitionBy="load")
+    return add_rejects(rejects, rejects_path) if seen.get["rejects"] else rejects.limit(0)
 
 
 def _judge(

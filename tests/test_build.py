@@ -10,6 +10,7 @@ from starforge.functions.nulls import NULL_MARKERS
 from starforge.plans import build as build_module
 from starforge.plans.build import WarehouseBuild
 from starforge.plans.progress import StageNotReady
+from starforge.plans.publish import loaded_tables
 from starforge.queries import audits, cleaning, cleaning_sql, loading, star, star_sql
 from starforge.schemas import FACT, RAW_SCHEMAS, STAR_INPUTS, STAR_SCHEMAS, TEXT, accepted_headers
 from starforge.sinks.catalog import Warehouse
@@ -115,6 +116,28 @@ def test_a_crash_in_the_load_is_resumed_without_repeating_work(
         new_build().load()
 
 
+def test_a_build_never_loads_into_the_folders_of_another(spark, campus_data, tmp_path):
+    def new_build(warehouse):
+        target = Warehouse("shared", f"{tmp_path}/{warehouse}")
+        return WarehouseBuild(spark, f"{tmp_path}/build", target)
+
+    def empty_the_catalog():
+        for table in STAR_SCHEMAS:
+            spark.sql(f"DROP TABLE IF EXISTS shared.{table}")
+
+    new_build("first one").clean(raw_tables(spark, campus_data, STAR_INPUTS))
+    new_build("first one").resume()
+    before = files_under(tmp_path / "first one")
+    with pytest.raises(FileExistsError, match="another namespace"):
+        new_build("second").resume()
+    with pytest.raises(FileNotFoundError):
+        loaded_tables(spark, new_build("second").warehouse)[FACT]
+    for _ in ("loads", "finds the loaded rows"):
+        empty_the_catalog()
+        assert_campus_fact(new_build("second").resume()[FACT])
+    assert files_under(tmp_path / "first one") == before
+
+
 def test_a_stage_does_not_start_before_its_input_is_finished(spark, folder):
     build = WarehouseBuild(spark, folder, Warehouse("unused", f"{folder}/warehouse"))
     for stage in (build.clean, build.transform, build.load, build.resume):

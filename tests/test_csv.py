@@ -82,6 +82,13 @@ def test_load_appends_good_rows_and_keeps_the_others(spark, tmp_path, source):
     assert_rows(rejects.select("csv_text", "reason"), REJECTED)
     assert judged.where("outcome = 'loaded'").count() == len(LOADED)
 
+    def stored_rejects():
+        return spark.read.parquet(warehouse.rejects_path("t")).select("csv_text", "reason", "load")
+
+    assert_rows(stored_rejects(), [(*row, load) for row in REJECTED for load in (1, 2)])
+    load_judged(judged, table, warehouse.rejects_path("t"), replace=True)
+    assert_rows(stored_rejects(), [(*row, 1) for row in REJECTED])
+
 
 def test_a_line_with_more_fields_than_the_parser_takes_is_only_rejected(spark):
     judged = judge_lines(lines_of(spark, ["header", "1," * 50_000]), "t.csv", TARGET)
@@ -96,7 +103,7 @@ def test_raw_files_are_matched_by_header_and_keep_their_order(spark, tmp_path, m
         raw = raw_csv_tables(spark, str(tmp_path), multiline)
         rows = raw["attendance_records"].orderBy("row_id").drop("row_id").collect()
         tasks = raw["attendance_records"].rdd.getNumPartitions()
-    assert rows == [(f"S{n}", None, "2020-01-01", "P") for n in range(500)]
+    assert rows == [(f"S{n}", None, "2020-01-01", "P", "x") for n in range(500)]
     assert (tasks == 1) == multiline
     assert raw["students"].isEmpty()
 
