@@ -24,7 +24,7 @@ class MergeTable:
 
     A folder counts once its marker exists and is never touched again, so a stopped write leaves
     the earlier state readable. There must be one writer at a time. Without ``merge``, rows are
-    only ever added.
+    only ever added. ``layout`` arranges the rows of each write.
 
     Once the changes outweigh the last snapshot, the folded rows are stored as a new one and
     reading starts from there. So a row is rewritten only a few times, however long the table lives.
@@ -35,6 +35,7 @@ class MergeTable:
     schema: StructType
     merge: Callable[[DataFrame], DataFrame] | None = None
     weigh_every: int = 16
+    layout: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -83,7 +84,9 @@ class MergeTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_parquet(rows.select(*self.schema.names), f"{self.path}/{_name(version, kind)}")
+        rows = rows.select(*self.schema.names)
+        arranged = self.layout(rows) if self.layout else rows
+        write_parquet(arranged, f"{self.path}/{_name(version, kind)}")
         write_marker(self.spark, f"{self.path}/_commits/{_name(version, kind)}")
 
     def _commits(self) -> list[Commit]:

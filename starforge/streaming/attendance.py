@@ -10,13 +10,14 @@ from starforge.functions.nulls import is_missing, null_if_marker
 from starforge.functions.parsing import parse_date
 from starforge.functions.text import strip
 from starforge.functions.values import flag
+from starforge.operators.buckets import BUCKET, by_bucket, in_buckets_of, with_bucket
 from starforge.operators.dedupe import keep_first, keep_last
 from starforge.operators.joins import join_null_safe
 from starforge.operators.tidy import evaluate_once, markers_to_null, repair, strip_columns
 from starforge.plans import labels
 from starforge.plans.cleaners import MARK_KEY, repair_marks
 from starforge.plans.measures import STUDENT_COURSE, attended, with_attendance_rate
-from starforge.schemas import BOOLEAN, DATE, DOUBLE, LONG, ROW_ID, TEXT, schema_of
+from starforge.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, ROW_ID, TEXT, schema_of
 from starforge.sinks.merge_table import MergeTable
 from starforge.streaming.job import StreamJob
 
@@ -30,6 +31,7 @@ _MARKS = schema_of(
     row_id=LONG,
     attended=BOOLEAN,
     displaces=BOOLEAN,
+    bucket=INT,
 )
 _RATES = schema_of(
     student_id=TEXT,
@@ -38,6 +40,7 @@ _RATES = schema_of(
     total_sessions=LONG,
     attendance_rate=DOUBLE,
     batch=LONG,
+    bucket=INT,
 )
 _WEEKS = schema_of(
     course_id=TEXT, week_start=DATE, mark_count=LONG, attended_marks=LONG, unmarked_count=LONG
@@ -49,7 +52,8 @@ class AttendanceRates(StreamJob):
 
     Of the marks for a session, the one entered first counts, even if it arrives last. The stream's
     state tells which arrivals count. Those are logged, and the log is read only when a mark is
-    displaced and its share must be taken back out. A batch writes only the rates that it changes.
+    displaced and its share must be taken back out. Marks and rates are stored by bucket, so a batch
+    reads only the buckets that it touches, and writes only the rates that it changes.
     """
 
     def start(self, arrivals: DataFrame) -> list[StreamingQuery]:
@@ -57,14 +61,14 @@ class AttendanceRates(StreamJob):
         return [self._for_each_batch(counting, "rates", self._update)]
 
     def read(self) -> DataFrame:
-        return self._rates().read().drop("batch")
+        return self._rates().read().drop("batch", BUCKET)
 
     def _update(self, counting: DataFrame, batch: int) -> None:
         # Reading only earlier versions makes a repeated batch compute what it did the first time.
         marks, rates = self._marks(), self._rates()
-        added = marks.commit(counting, batch)
+        added = marks.commit(with_bucket(counting, MARK_KEY), batch)
         displaced = _displaced_marks(marks.unmerged(before=batch), added)
-        gains = _session_gains(added, displaced).persist()
+        gains = with_bucket(_session_gains(added, displaced), STUDENT_COURSE).persist()
         try:
             revised = _revised_rates(rates.unmerged(before=batch), gains)
             rates.commit(revised.withColumn("batch", F.lit(batch).cast("long")), batch)
@@ -73,10 +77,11 @@ class AttendanceRates(StreamJob):
 
     def _marks(self) -> MergeTable:
         first = partial(keep_first, keys=MARK_KEY, order=ROW_ID)
-        return MergeTable(self.spark, f"{self.folder}/marks", _MARKS, first)
+        return MergeTable(self.spark, f"{self.folder}/marks", _MARKS, first, layout=by_bucket)
 
     def _rates(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/rates", _RATES, _latest_rates)
+        path = f"{self.folder}/rates"
+        return MergeTable(self.spark, path, _RATES, _latest_rates, layout=by_bucket)
 
 
 def _latest_rates(rates: DataFrame) -> DataFrame:
@@ -103,12 +108,13 @@ def _marks_that_now_count(marks: DataFrame) -> DataFrame:
 
 def _displaced_marks(logged: DataFrame, added: DataFrame) -> DataFrame:
     """The marks that counted until ``added`` came."""
-    sessions = added.where("displaces").select(*MARK_KEY)
+    sessions = added.where("displaces").select(*MARK_KEY, BUCKET)
     size = sessions.agg(F.sum(F.octet_length(F.concat_ws(",", *MARK_KEY)))).first()[0]
     if size is None:
         return logged.limit(0)
     lookup = F.broadcast(sessions) if size <= _BROADCAST_BYTES else sessions
-    return keep_first(join_null_safe(logged, lookup, MARK_KEY, "semi"), MARK_KEY, ROW_ID)
+    earlier = join_null_safe(in_buckets_of(logged, sessions), lookup, MARK_KEY, "semi")
+    return keep_first(earlier, MARK_KEY, ROW_ID)
 
 
 def _session_gains(added: DataFrame, displaced: DataFrame) -> DataFrame:
@@ -127,9 +133,10 @@ def _session_gains(added: DataFrame, displaced: DataFrame) -> DataFrame:
 
 def _revised_rates(stored: DataFrame, gains: DataFrame) -> DataFrame:
     """The new counts and rate of each student and course that has gains."""
-    before = _latest_rates(stored.join(gains, STUDENT_COURSE, "semi")).select(*gains.columns)
+    touched = in_buckets_of(stored, gains).join(gains, STUDENT_COURSE, "semi")
+    before = _latest_rates(touched).select(*gains.columns)
     counts = [F.sum(name).alias(name) for name in ("attended_sessions", "total_sessions")]
-    return with_attendance_rate(before.union(gains).groupBy(*STUDENT_COURSE).agg(*counts))
+    return with_attendance_rate(before.union(gains).groupBy(*STUDENT_COURSE, BUCKET).agg(*counts))
 
 
 class WeeklyAttendance(StreamJob):

@@ -2,41 +2,58 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.storage import list_names, move, scratch_folder
+from starforge.sinks.files import replacing
+from starforge.storage import exists, list_names, make_folder, move, scratch_folder, write_marker
 from starforge.streaming.job import StreamJob
 
 
-def cut_into_deliveries(table: DataFrame, count: int) -> list[str]:
-    """Deal all rows of a table out into up to ``count`` Parquet folders, and return their paths."""
+def cut_into_deliveries(table: DataFrame, count: int, folder: str | None = None) -> list[str]:
+    """Deal all rows of a table out into up to ``count`` Parquet folders, and return their paths.
+
+    A ``folder`` that holds a finished cut is not written again; its remaining paths are returned.
+    """
     spark = table.sparkSession
-    folder = scratch_folder(spark, "deliveries")
-    dealt = table.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(count)))
-    dealt.write.parquet(folder, mode="append", partitionBy="delivery")
-    names = list_names(spark, folder)
-    return [f"{folder}/{name}" for name in names if name.startswith("delivery=")]
+    folder = folder or scratch_folder(spark, "deliveries")
+    if not exists(spark, f"{folder}/_cut"):
+        delivery = F.pmod(F.monotonically_increasing_id(), F.lit(count))
+        dealt = table.withColumn("delivery", delivery)
+        replacing(dealt, folder).save(format="parquet", partitionBy="delivery")
+        write_marker(spark, f"{folder}/_cut")
+    return _deliveries(spark, folder)
 
 
 def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     """Stream a whole table through a job in batches, and return the job's result.
 
-    The job stops before the last delivery arrives and then resumes from its saved progress.
-    The rows come on top of any that the job has seen before.
+    The job stops before the last delivery arrives and then resumes from its saved progress. The
+    deliveries are kept beside that progress, under a digest of the table's rows. So a replay that
+    is repeated or was cut short delivers each row once, and another table's rows come on top.
     """
-    spark = table.sparkSession
-    pending = list(enumerate(cut_into_deliveries(table, deliveries)))
-    names = (name for _, path in pending for name in list_names(spark, path))
-    files = sum(name.endswith(".parquet") for name in names)
-    inbox = scratch_folder(spark, "inbox")
+    spark, digest = table.sparkSession, _digest(table)
+    inbox = f"{job.folder}/replay/inbox"
+    pending = cut_into_deliveries(table, deliveries, f"{job.folder}/replay/pending/{digest}")
+    make_folder(spark, f"{inbox}/{digest}")
+    paths = pending + _deliveries(spark, f"{inbox}/{digest}")
+    files = sum(name.endswith(".parquet") for path in paths for name in list_names(spark, path))
     arrivals = (
         spark.readStream.schema(table.schema)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=math.ceil(files / deliveries) or 1)
         .parquet(inbox)
     )
     for wave in (pending[:-1], pending[-1:]):
-        for number, path in wave:
-            move(spark, path, f"{inbox}/{number}")
+        for path in wave:
+            move(spark, path, f"{inbox}/{digest}/delivery-{path.rpartition('=')[2]}")
         job.run(arrivals)
     return job.read()
+
+
+def _deliveries(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("delivery")]
+
+
+def _digest(table: DataFrame) -> str:
+    rows, total = table.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first()
+    return f"{rows}-{int(total or 0) % 2**64:016x}"

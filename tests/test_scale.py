@@ -7,15 +7,17 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starforge import storage
+from starforge.operators import joins
+from starforge.operators.buckets import by_bucket, in_buckets_of, with_bucket
 from starforge.operators.dedupe import keep_first
-from starforge.operators.joins import join_hot_keys
+from starforge.operators.joins import join_hot_keys, join_in_tiles, join_null_safe
 from starforge.operators.numbering import expand_and_number
-from starforge.plans.fact import counted_exam_driven_fact, counted_fact
+from starforge.plans.fact import counted_exam_driven_fact, counted_fact, pair_with_teachers
 from starforge.plans.measures import feedback_deviations
 from starforge.queries import audits, ingest, reports, star
 from starforge.queries.folders import cleaned
 from starforge.session import session_settings
-from tests.support import final_plan, frame
+from tests.support import assert_rows, final_plan, frame
 
 # With these limits a small table is treated as one that is too large to broadcast.
 AS_IF_LARGE = {
@@ -80,6 +82,10 @@ def test_a_table_used_twice_is_cleaned_once(spark, small_data):
     assert plan.count("FileScan") == 1
 
 
+def test_attendance_rates_need_no_sort(spark, small_data):
+    assert "Sort" not in planned(star.attendance_rate(spark, small_data))
+
+
 def test_a_hot_course_is_split_when_its_mean_is_joined_back(spark, ratings):
     sizes = ratings.groupBy("course_id").count()
     with session_settings(spark, AS_IF_LARGE):
@@ -88,6 +94,46 @@ def test_a_hot_course_is_split_when_its_mean_is_joined_back(spark, ratings):
         assert "skew=true" in final_plan(feedback_deviations(ratings))
 
 
+def test_an_offering_that_fans_out_is_shared_by_many_tasks(spark):
+    def rows(count, in_large_course, **others):
+        course = F.when(F.col("id") < in_large_course, -1).otherwise(F.col("id") % 5000)
+        columns = {"course_id": course, "semester_id": F.lit("SEM1"), **others}
+        return spark.range(count).withColumns(columns).drop("id")
+
+    enrollments = rows(200_000, 2000, student_id=F.col("id"))
+    assignments = rows(10_400, 400, faculty_id=F.col("id"))
+    students = enrollments.select("student_id", F.lit(1).alias("date_id"))
+    settings = AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        pairs = pair_with_teachers(enrollments, assignments, students)
+        tasks = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 2000 * 400 + 198_000 * 2
+    assert max(sizes) < 0.15 * sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_tiles_change_no_row_of_a_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "TILE_SIDE", 2)
+    monkeypatch.setattr(joins, "MODEST_FANOUT", 2)
+    keys = ["many", "alike", None, "only left"]
+    left = frame(spark, "key string, a int", *((key, n % 7) for key in keys for n in range(9)))
+    rights = [*(("many", n) for n in range(11)), *[("alike", 0)] * 9, (None, 1), ("only right", 1)]
+    right = frame(spark, "key string, b int", *rights)
+    expected = join_null_safe(left, right, ["key"], how).collect()
+    assert_rows(join_in_tiles(left, right, ["key"], how), expected)
+    assert_rows(join_in_tiles(left, right, ["key"], how, left_keys=right), expected)
+
+
+def test_looking_up_a_few_keys_reads_little_of_a_large_table(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = storage.stage(by_bucket(with_bucket(spark.range(3_000_000), ["id"])), "history")
+    found = in_buckets_of(stored, with_bucket(spark.range(3), ["id"]))
+    assert {0, 1, 2} <= {row.id for row in found.collect()}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.05 * 3_000_000
+
+
 def test_copies_of_a_key_are_reduced_before_the_shuffle(ratings):
     before_shuffle = planned(keep_first(ratings, ["course_id"], "id")).partition("Exchange")[2]
     assert "partial_min_by" in before_shuffle

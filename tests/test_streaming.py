@@ -10,6 +10,7 @@ from starforge.sinks.merge_table import MergeTable
 from starforge.streaming.attendance import AttendanceRates, WeeklyAttendance
 from starforge.streaming.ingest import TolerantLoad, WorkbookIngest, sheet_sizes
 from starforge.streaming.records import CleanExamResults
+from starforge.streaming.replay import replay
 from tests.support import assert_rows, frame, raw_frame
 from tests.workbook_files import delivery, xlsx
 
@@ -79,6 +80,17 @@ def test_a_mark_years_late_revises_its_own_week(spark, folder):
     assert_rows(weeks, [("C1", date(2019, 12, 30), 2, 1, 0), ("C1", date(2024, 1, 1), 1, 0, 1)])
 
 
+def test_a_replay_that_crashed_or_is_repeated_delivers_each_row_once(spark, folder, monkeypatch):
+    job = WeeklyAttendance(spark, folder)
+    table = marks(spark, *((n, "S1", "C1", "2024-01-01", "P") for n in range(9)))
+    with crash_after_writing("weeks", monkeypatch):
+        replay(table, job)
+    for _ in range(2):
+        assert_rows(replay(table, job), [("C1", date(2024, 1, 1), 9, 9, 0)])
+    more = marks(spark, (9, "S1", "C1", "2024-01-02", "A"))
+    assert_rows(replay(more, job), [("C1", date(2024, 1, 1), 10, 9, 0)])
+
+
 def test_a_repeat_is_recognised_after_a_restart(spark, folder):
     def exams(*rows):
         return raw_frame(spark, "exam_results", "student_id score", *rows)
