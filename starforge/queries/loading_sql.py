@@ -62,6 +62,21 @@ WHERE student_id IS NOT NULL
 QUALIFY row_id = max(row_id) OVER (PARTITION BY student_id)
 """
 
+STUDENT_VERSIONS = f"""
+WITH entries AS (
+    SELECT *, row(full_name, gender, dob, nationality, admission_date, department_id) AS entry
+    FROM {reread(REPAIRED_STUDENTS, "student_id", "full_name", "nationality", "department_id")}
+    WHERE student_id IS NOT NULL
+    QUALIFY entry IS DISTINCT FROM lag(entry) OVER (PARTITION BY student_id ORDER BY row_id)
+)
+SELECT student_id, (row_number() OVER in_turn)::INT AS version_no,
+       full_name, gender, dob, nationality, admission_date, department_id,
+       row_id AS valid_from_row, lead(row_id) OVER in_turn AS valid_to_row,
+       valid_to_row IS NULL AS is_current
+FROM entries
+WINDOW in_turn AS (PARTITION BY student_id ORDER BY row_id)
+"""
+
 EXTENDED_DATES = f"""
 WITH stored AS ({DATE_KEYS}),
 added AS (

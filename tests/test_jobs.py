@@ -61,6 +61,7 @@ STATED_IN_SQL = {
     loading.publish_star: loading_sql.LOAD_BALANCE,
     loading.tolerant_load: loading_sql.JUDGED_SCHEDULE_LINES,
     loading.upsert_student_dimension: loading_sql.LATEST_STUDENTS,
+    loading.student_history: loading_sql.STUDENT_VERSIONS,
     loading.extend_date_dimension: loading_sql.EXTENDED_DATES,
     audits.raw_column_profile: audits_sql.COLUMN_PROFILE,
     audits.date_parse_audit: audits_sql.DATE_AUDIT,
