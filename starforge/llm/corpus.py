@@ -36,8 +36,9 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``document_key`` in the only column of ``keys``."""
     key, turn = unused_name(docs, "_key"), unused_name(docs, "_turn")
+    # Were the join to cast the key itself, it would shuffle the documents a second time.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(keys.schema[0].dataType))
         .withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(turn) == 1)
         .join(keys.toDF(key), key, "semi")
