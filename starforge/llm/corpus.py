@@ -1,8 +1,13 @@
 """Column expressions and joins that all operators on documents share."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# With more tasks than this in one stage, scheduling them costs more than larger tasks do.
+MAX_TASKS = 200_000
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty and bytes that are not UTF-8 as U+FFFD."""
@@ -25,6 +30,11 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def task_count(work: int, per_task: int) -> int:
+    """The tasks for a costly step, which adaptive execution would size by shuffled bytes alone."""
+    return min(MAX_TASKS, max(1, math.ceil(work / per_task)))
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, evaluating the struct once."""
     name = unused_name(frame, "_fields")

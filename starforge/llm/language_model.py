@@ -3,8 +3,8 @@
 A text's tokens are its words between ASCII white space, with A to Z in lower case, and one end
 token. Words and n-grams are known by 64-bit hashes. Every n-gram of the training texts is counted:
 each task counts its own first, and sends a shard one packed row per slice of text. There is a
-shard for every ``SHARD_TEXT_BYTES`` of training text, so a shard's size stays the same while the
-model grows.
+shard for every ``SHARD_TEXT_BYTES`` of training text and a task for every few shards, so both keep
+their size while the model grows.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.batches import pack_rows, text_runs, unpack_rows
 from starforge.llm.bloom import build_filter, count_of, probe_levels
-from starforge.llm.corpus import whole_text
+from starforge.llm.corpus import task_count, whole_text
 from starforge.llm.hashing import GOLDEN, mix, spaced_words
 from starforge.llm.sharded import (
     BROADCAST_BYTES,
@@ -37,6 +37,7 @@ BACKOFF_STRENGTH = 8.0
 BACKOFF_GROWTH = 0.75
 
 _COUNTED_SLICE_BYTES = 4 << 20
+_SHARDS_PER_TASK = 4
 _END_TOKEN, _START_CONTEXT = GOLDEN, np.uint64(0)
 _SHARD = "shard long, filter binary, exact binary, tokens long, vocabulary long, filter_size long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -62,8 +63,8 @@ def train_language_model(
     count = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_text_bytes
     tallies = texts.mapInArrow(
         partial(_tally, order=order, shard_count=count),
-        "shard long, is_token boolean, keys binary, counts binary",
-    )
+        "shard int, is_token boolean, keys binary, counts binary",
+    ).repartitionById(task_count(count, _SHARDS_PER_TASK), "shard")
     shards = stage(tallies.groupBy("shard").applyInArrow(_build_shard, _SHARD), "ngrams")
     totals = shards.agg(*map(F.sum, ("tokens", "vocabulary", "filter_size"))).first()
     tokens, vocabulary, filter_size = (total or 0 for total in totals)
@@ -121,7 +122,7 @@ def _tally(
                 shards, offsets = split_by_shard(keys, shard_count)
                 yield pa.record_batch(
                     {
-                        "shard": shards,
+                        "shard": shards.astype(np.int32),
                         "is_token": np.full(len(shards), is_token),
                         "keys": pack_rows(keys, offsets),
                         "counts": pack_rows(counts.astype(np.uint32), offsets),
