@@ -28,6 +28,7 @@ class MergeTable:
 
     Once the changes outweigh the last snapshot, the folded rows are stored as a new one and
     reading starts from there. So a row is rewritten only a few times, however long the table lives.
+    For a table that only grows, this gathers the small files of many commits into a few.
     """
 
     spark: SparkSession
@@ -57,7 +58,7 @@ class MergeTable:
             changes.write.format("noop").mode("overwrite").save()
         else:
             self._write(changes, version, _CHANGES)
-            if self.merge and (version + 1) % self.weigh_every == 0 and self._outgrown():
+            if (version + 1) % self.weigh_every == 0 and self._outgrown():
                 self._write(self.read(), version, _SNAPSHOT)
         return self._scan([(version, _CHANGES)])
 

@@ -5,6 +5,7 @@ Paths are Hadoop paths, so local folders, HDFS and object stores all work.
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,13 @@ def folder_size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, whose name is all it says. Fails if it exists already."""
     file_system, path = _resolve(spark, location)

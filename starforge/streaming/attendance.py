@@ -19,6 +19,7 @@ from starforge.plans.cleaners import MARK_KEY, repair_marks
 from starforge.plans.measures import STUDENT_COURSE, attended, with_attendance_rate
 from starforge.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, ROW_ID, TEXT, schema_of
 from starforge.sinks.merge_table import MergeTable
+from starforge.storage import stage
 from starforge.streaming.job import StreamJob
 
 # Up to this many bytes of session keys are broadcast to look up the marks that they displace.
@@ -66,6 +67,8 @@ class AttendanceRates(StreamJob):
     def _update(self, counting: DataFrame, batch: int) -> None:
         # Reading only earlier versions makes a repeated batch compute what it did the first time.
         marks, rates = self._marks(), self._rates()
+        if self._repeats_a_time("rates", batch):
+            counting = _not_yet_logged(stage(counting, "batch"), marks.unmerged(before=batch))
         added = marks.commit(with_bucket(counting, MARK_KEY), batch)
         displaced = _displaced_marks(marks.unmerged(before=batch), added)
         gains = with_bucket(_session_gains(added, displaced), STUDENT_COURSE).persist()
@@ -106,6 +109,12 @@ def _marks_that_now_count(marks: DataFrame) -> DataFrame:
     )
 
 
+def _not_yet_logged(counting: DataFrame, logged: DataFrame) -> DataFrame:
+    """The new marks of a batch whose time does not tell. Any of them may displace another."""
+    new = join_null_safe(counting, logged, [*MARK_KEY, ROW_ID], "anti")
+    return new.withColumn("displaces", F.lit(True))
+
+
 def _displaced_marks(logged: DataFrame, added: DataFrame) -> DataFrame:
     """The marks that counted until ``added`` came."""
     sessions = added.where("displaces").select(*MARK_KEY, BUCKET)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder for output and progress, a trigger and a state store."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starforge.session import preferred_settings, session_settings
+from starforge.storage import list_names, read_text, write_marker
 
 # Records may be corrected years later, so no state ever expires and it cannot live on the heap.
 _STATE_STORE = {
@@ -64,6 +66,19 @@ class StreamJob(ABC):
         """Hand each batch's new or changed rows to ``store``, which may see a batch twice."""
         return self._launch(rows.writeStream.outputMode("update").foreachBatch(store), table)
 
+    def _repeats_a_time(self, table: str, batch: int) -> bool:
+        """Whether an earlier batch had this one's time, as after the clock was set back.
+
+        State tells old rows from new ones by that time, so such a batch must check what is stored.
+        """
+        entry = read_text(self.spark, f"{self.folder}/progress/{table}/offsets/{batch}")
+        time = json.loads(entry.splitlines()[1])["batchTimestampMs"]
+        claims = f"{self.folder}/batch_times/{table}/{time}"
+        owners = list_names(self.spark, claims)
+        if not owners:
+            write_marker(self.spark, f"{claims}/{batch}")
+        return any(int(owner) != batch for owner in owners)
+
     def _launch(self, writer: DataStreamWriter, table: str) -> StreamingQuery:
         # A query copies the session's settings as it starts.
         with session_settings(self.spark, preferred_settings(self.spark, _STATE_STORE)):

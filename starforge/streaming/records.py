@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.operators.joins import join_null_safe
 from starforge.operators.tidy import markers_to_null
 from starforge.plans.cleaners import repair_enrollments, repair_exam_results
 from starforge.plans.fact import BASE_SCHEMA, pair_with_teachers, student_date_keys
@@ -20,7 +21,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     A streaming ``distinct`` sends every copy of a row to one task. An aggregation merges the
     copies before the shuffle, and a row is new if it has been seen under one batch time only.
-    Spark records that time, so a repeated batch gives the same rows.
+    Spark records that time, so a repeated batch gives the same rows. Only a batch with the time of
+    an earlier one can give a row again.
     """
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
     is_new = F.min("_batch_time") == F.max("_batch_time")
@@ -31,16 +33,28 @@ def _clean_table(job: StreamJob, name: str) -> MergeTable:
     return MergeTable(job.spark, f"{job.folder}/{name}_clean", CLEAN_SCHEMAS[name])
 
 
+def _store_new(table: MergeTable, rows: DataFrame, batch: int, may_repeat: bool) -> DataFrame:
+    """Store a batch of ``first_arrivals``, and return it as stored."""
+    if may_repeat:
+        # Staging computes the whole batch, and so saves its state, whatever the join skips.
+        rows = join_null_safe(stage(rows, "batch"), table.unmerged(batch), rows.columns, "anti")
+    return table.commit(rows, batch)
+
+
 class CleanExamResults(StreamJob):
     """Appends each different cleaned exam result once, however late its repeats come."""
 
     def start(self, arrivals: DataFrame) -> list[StreamingQuery]:
         exams = first_arrivals(repair_exam_results(arrivals))
-        return [self._for_each_batch(exams, "exams", _clean_table(self, "exam_results").commit)]
+        return [self._for_each_batch(exams, "exams", self._store)]
 
     def read(self) -> DataFrame:
         return _clean_table(self, "exam_results").read()
 
+    def _store(self, exams: DataFrame, batch: int) -> None:
+        table = _clean_table(self, "exam_results")
+        _store_new(table, exams, batch, self._repeats_a_time("exams", batch))
+
 
 class EnrollmentBase(StreamJob):
     """Extends the base of the fact with each new enrollment.
@@ -64,7 +78,8 @@ class EnrollmentBase(StreamJob):
 
     def _extend(self, enrollments: DataFrame, batch: int) -> None:
         # A join of stored rows adapts to their size and skew, which a stateful query cannot.
-        stored = _clean_table(self, "student_course_enrollments").commit(enrollments, batch)
+        table = _clean_table(self, "student_course_enrollments")
+        stored = _store_new(table, enrollments, batch, self._repeats_a_time("base", batch))
         self._base().commit(pair_with_teachers(markers_to_null(stored), *self._sides), batch)
 
     def _base(self) -> MergeTable:

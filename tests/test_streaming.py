@@ -1,3 +1,4 @@
+import re
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -9,6 +10,7 @@ from starforge.schemas import INT, TEXT, schema_of
 from starforge.sinks.merge_table import MergeTable
 from starforge.streaming.attendance import AttendanceRates, WeeklyAttendance
 from starforge.streaming.ingest import TolerantLoad, WorkbookIngest, sheet_sizes
+from starforge.streaming.job import StreamJob
 from starforge.streaming.records import CleanExamResults
 from starforge.streaming.replay import replay
 from tests.support import assert_rows, frame, raw_frame
@@ -38,6 +40,23 @@ def crash_after_writing(table_name, monkeypatch):
         yield
 
 
+def deliver_at_the_first_time(job, rows, monkeypatch):
+    """Deliver a second batch that is stamped with the time of the first."""
+
+    def stop(*_):
+        raise ConnectionError("lost before the batch was computed")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StreamJob, "_repeats_a_time", stop)
+        deliver(job, rows)
+    first, second = sorted(Path(job.folder).glob("progress/*/offsets/[01]"))
+    time = re.compile(r'"batchTimestampMs":\d+')
+    second.write_text(time.sub(time.search(first.read_text())[0], second.read_text()))
+    second.with_name(".1.crc").unlink(missing_ok=True)
+    job.run(job.spark.readStream.schema(rows.schema).parquet(f"{job.folder}/inbox"))
+    return job.read()
+
+
 def marks(spark, *rows):
     columns = "row_id student_id course_id session_date attendance_status"
     return raw_frame(spark, "attendance_records", columns, *rows)
@@ -72,6 +91,33 @@ def test_a_repeated_batch_still_updates_what_the_job_remembers(spark, folder, mo
     assert_rows(deliver(job, exams(2, 3)).select("score"), [(1,), (2,), (3,)])
 
 
+def test_batches_with_the_same_time_store_no_row_twice(spark, folder, monkeypatch):
+    first, second = (raw_frame(spark, "exam_results", "score", (1,), (n,)) for n in (2, 3))
+    job = CleanExamResults(spark, folder)
+    deliver(job, first)
+    clean = deliver_at_the_first_time(job, second, monkeypatch)
+    assert_rows(clean.select("score"), [(1,), (2,), (3,)])
+
+
+def test_batches_with_the_same_time_count_each_session_once(spark, folder, monkeypatch):
+    def sessions(*rows):
+        return marks(spark, *((n, "S1", "C1", f"2020-01-0{day}", mark) for n, day, mark in rows))
+
+    job = AttendanceRates(spark, folder)
+    deliver(job, sessions((5, 1, "P"), (6, 2, "P")))
+    later = sessions((3, 1, "A"), (9, 2, "A"), (10, 3, "P"), (11, 4, "P"))
+    assert_rows(deliver_at_the_first_time(job, later, monkeypatch), [("S1", "C1", 3, 4, 0.75)])
+
+
+def test_a_table_that_only_grows_gathers_its_small_files(spark, folder):
+    table = MergeTable(spark, folder, schema_of(n=INT), weigh_every=2)
+    for n in (1, 1, 2):
+        table.commit(frame(spark, "n int", (n,)))
+    assert_rows(table.read(), [(1,), (1,), (2,)])
+    assert_rows(table.unmerged(before=1), [(1,)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_a_mark_years_late_revises_its_own_week(spark, folder):
     job = WeeklyAttendance(spark, folder)
     on_time = marks(spark, (1, "S1", "C1", "2020-01-05", "p"), (2, "S1", "C1", "2024-01-01", ""))
