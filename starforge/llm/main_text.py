@@ -118,8 +118,12 @@ class _Page:
             # The title in an article's own header is part of the article.
             is_title = element.tag == "h1" and self._declared[furniture.parent]
             return len(line.text) if is_title else 0
-        if element.tag in HEADINGS and self._declared[element]:
+        declared = self._declared[element]
+        if declared and element.tag in HEADINGS:
             return len(line.text)
+        if declared and declared.tag == "article" and element.tag in _PARAGRAPHS:
+            # A paragraph of the article stays even if all of it is a link.
+            return max(1, len(line.text) - line.link_chars)
         if line.link_chars > _MAX_LINK_SHARE * len(line.text):
             return 0
         return len(line.text) - line.link_chars

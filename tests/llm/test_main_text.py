@@ -68,6 +68,12 @@ def test_references_inline_markup_and_white_space(spark):
     assert texts_of(spark, [page]) == ["Café & bar <p> 🙂 link, too\none\ntwo\na\nb\nx = 1 # set"]
 
 
+def test_a_linked_paragraph_of_the_article_stays_but_a_list_of_links_goes(spark):
+    linked = "<p><a href=/report>The full report</a><p>See <a href=/data>all of the many tables</a>"
+    page = f"{LINKS}<article><h1>The title</h1>{BODY}{linked}{LINKS}</article><p><a href=/>Home</a>"
+    assert texts_of(spark, [page]) == [f"{ARTICLE}\nThe full report\nSee all of the many tables"]
+
+
 def test_odd_pages(spark):
     long_page = "<article>" + "<p>Some more words.</p>" * 60_000
     cases = [
