@@ -69,12 +69,12 @@ def train_language_model(
     totals = shards.agg(*map(F.sum, ("tokens", "vocabulary", "filter_size"))).first()
     tokens, vocabulary, filter_size = (total or 0 for total in totals)
 
-    def table(column: str, size: int, look_up) -> ShardedTable:
+    def table(column: str, size: int, look_up, value_type) -> ShardedTable:
         payloads = shards.select("shard", F.col(column).alias("payload"))
-        return ShardedTable(payloads, count, size, look_up)
+        return ShardedTable(payloads, count, size, look_up, value_type)
 
-    ngram_filter = table("filter", filter_size, probe_levels)
-    token_counts = table("exact", 16 * vocabulary, _exact_counts)
+    ngram_filter = table("filter", filter_size, probe_levels, np.uint8)
+    token_counts = table("exact", 16 * vocabulary, _exact_counts, np.int64)
     return LanguageModel(order, tokens, vocabulary, ngram_filter, token_counts)
 
 

@@ -36,6 +36,7 @@ class ShardedTable(NamedTuple):
     count: int
     size: int
     look_up: LookUp
+    value_type: type[np.integer]
 
 
 def shard_of(keys: np.ndarray, count: int) -> np.ndarray:
@@ -86,6 +87,7 @@ def _map_by_routing(
 ) -> DataFrame:
     """Blocks of rows send each shard one request, in which even a frequent key appears once."""
     counts, look_ups = [table.count for table in tables], [table.look_up for table in tables]
+    value_types = [table.value_type for table in tables]
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,10 +100,11 @@ def _map_by_routing(
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
         keys, offsets = unpack_rows(requests["keys"], np.uint64)
-        values = np.zeros(len(keys), np.int64)
+        number = (requests if len(requests) else shard)["table"][0].as_py()
+        values = np.zeros(len(keys), value_types[number])
         if len(keys) and len(shard):
             data, bounds = unpack_rows(shard["payload"])
-            values[:] = look_ups[shard["table"][0].as_py()](data, bounds, keys)
+            values[:] = look_ups[number](data, bounds, keys)
         address = requests.select(["block", "table", "shard"])
         return address.append_column("values", pack_rows(values, offsets))
 
@@ -109,8 +112,11 @@ def _map_by_routing(
         _, finish = ask(_unpack_block(block["packed"][0]))
         answers = answers.sort_by("shard")
         origin = answers["table"].to_numpy()
-        values = (answers["values"].filter(origin == number) for number in range(len(counts)))
-        return pa.table(finish([unpack_rows(packed, np.int64)[0] for packed in values]))
+        values = [
+            unpack_rows(answers["values"].filter(origin == number), kind)[0].astype(np.int64)
+            for number, kind in enumerate(value_types)
+        ]
+        return pa.table(finish(values))
 
     packed = rows.mapInArrow(_pack_blocks, "packed binary")
     numbered = packed.withColumn("block", F.monotonically_increasing_id())
