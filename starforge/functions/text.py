@@ -1,5 +1,7 @@
 """White space and letter case, by Unicode rules."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,16 +31,21 @@ def collapse_whitespace(text: Column | str) -> Column:
 
 def capitalize(text: Column | str) -> Column:
     """Upper-case the first character and lower-case the rest."""
-    first = F.substring(text, 1, 1)
-    # Lower-casing the whole text lets a Greek sigma see whether it ends a word.
-    rest = F.substr(F.lower(text), F.length(F.lower(first)) + 1)
-    return F.concat(F.upper(first), rest)
+    return _start_with(F.upper, text)
 
 
 def title_case(text: Column | str) -> Column:
     """Capitalize every run of letters: ``mid-term`` becomes ``Mid-Term``.
 
-    Spark's ``initcap`` starts a word only after a space.
+    The first letter takes its title-case form, which is ``Ss`` for ``ß`` and ``ǅ`` for ``ǆ``.
+    Spark's ``initcap`` knows those forms, but starts a word only after a space.
     """
     runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    return F.array_join(F.transform(runs, capitalize), "")
+    return F.array_join(F.transform(runs, lambda run: _start_with(F.initcap, run)), "")
+
+
+def _start_with(case: Callable[[Column], Column], text: Column | str) -> Column:
+    first = F.substring(text, 1, 1)
+    # Lower-casing the whole text lets a Greek sigma see whether it ends a word.
+    rest = F.substr(F.lower(text), F.length(F.lower(first)) + 1)
+    return F.concat(case(first), rest)

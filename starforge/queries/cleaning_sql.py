@@ -102,11 +102,19 @@ SELECT DISTINCT {tidy("student_id", "course_id")}, {LABELS["exam_type"]} AS exam
 FROM exam_results
 """
 
+# Letters whose title-case form is not one upper-case letter. None lies beyond U+FFFF.
+_TITLE_FORMS = " ".join(
+    f"WHEN '{letter}' THEN '{letter.title()}'"
+    for letter in map(chr, range(0x10000))
+    if letter.title() != letter.upper()[0]
+)
+
 CLEAN_EXAM_SCHEDULE = rf"""
 SELECT DISTINCT * REPLACE (
     coalesce(array_to_string([
         CASE WHEN i > 1 AND regexp_matches(exam_type[i - 1], '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]')
-             THEN lower(exam_type[i]) ELSE upper(exam_type[i]) END
+             THEN lower(exam_type[i])
+             ELSE CASE exam_type[i] {_TITLE_FORMS} ELSE upper(exam_type[i]) END END
         FOR i IN range(1, length(exam_type) + 1)
     ], ''), '') AS exam_type
 )

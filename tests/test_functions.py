@@ -40,6 +40,13 @@ def test_case_changes_agree_with_python(spark):
     assert_maps(spark, capitalize, {text: text.capitalize() for text in texts} | {None: None})
 
 
+def test_a_word_starts_with_the_title_form_where_that_is_not_the_upper_case(spark):
+    letters = [sign for sign in map(chr, range(sys.maxunicode)) if sign.title() != sign.upper()]
+    texts = [f"{letter}A-x{letter}" for letter in letters]
+    assert {"ß", "ǆ", "ﬁ"} <= set(letters)
+    assert_maps(spark, title_case, {text: text.title() for text in texts})
+
+
 def test_runs_of_whitespace_collapse(spark):
     assert_maps(spark, collapse_whitespace, {"a \t\N{NO-BREAK SPACE}b\nc": "a b c"})
 
