@@ -62,6 +62,22 @@ def stage_and_count(frame: DataFrame, label: str, condition: Column) -> tuple[Da
     return staged, seen.get["rows"]
 
 
+def stage_in_buckets(frame: DataFrame, label: str, key: str) -> DataFrame:
+    """Stage ``frame`` so that grouping or joining it on ``key`` needs no shuffle.
+
+    A task writes a file for each bucket that it meets, so this suits tables of few, large rows.
+    """
+    spark = frame.sparkSession
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    table, folder = f"starforge_{uuid.uuid4().hex}", qualified(spark, scratch_folder(spark, label))
+    frame.write.bucketBy(buckets, key).saveAsTable(table, "parquet", "append", path=folder)
+    # Only the catalog can describe buckets. The scan keeps that description and the files stay.
+    staged = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return staged
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, path = _resolve(spark, folder)

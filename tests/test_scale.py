@@ -168,3 +168,13 @@ def test_a_cluster_must_name_a_shared_root(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="all executors share"):
         storage.shared_root(spark)
+
+
+def test_a_table_staged_in_buckets_is_grouped_without_a_shuffle(spark):
+    tables_before = spark.catalog.listTables()
+    rows = spark.range(30, numPartitions=3).select((F.col("id") % 10).alias("key"))
+    counts = storage.stage_in_buckets(rows, "rows", "key").groupBy("key").count()
+    assert "Exchange" not in final_plan(counts)
+    assert_rows(counts, [(key, 3) for key in range(10)])
+    assert storage.stage_in_buckets(rows.limit(0), "rows", "key").isEmpty()
+    assert spark.catalog.listTables() == tables_before
