@@ -3,6 +3,9 @@
 A count is rounded to a *level* on a geometric scale, and its key is inserted once for each level
 up to that one. Reading probes level after level until the first miss. A level that is read back is
 never too low, and is too high in about one case in a hundred.
+
+The upper half of a key chooses its shard and the lower half its bits there, so only four bytes of
+it need to travel. Keys that agree in both are far rarer than the filter's own errors.
 """
 
 import math
@@ -15,6 +18,7 @@ from starforge.llm.sharded import shard_of
 LEVEL_RATIO = 1.5
 BITS_PER_ENTRY = 10
 BITS_PER_PROBE = 5
+FILTER_KEY = np.uint32
 
 
 def _level_floors() -> np.ndarray:
@@ -39,7 +43,7 @@ def count_of(levels: np.ndarray) -> np.ndarray:
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """A filter just large enough for these distinct keys and their counts."""
+    """A filter just large enough for these keys and their counts."""
     levels = level_of(counts)
     bits = np.zeros(math.ceil(levels.sum() * BITS_PER_ENTRY / 64) * 64, bool)
     for level in range(1, levels.max(initial=0) + 1):
@@ -71,7 +75,7 @@ def probe_levels(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.
 
 
 def _entry_hashes(keys: np.ndarray, level: int) -> np.ndarray:
-    return mix(keys + np.uint64(level))
+    return mix(keys.astype(FILTER_KEY).astype(np.uint64) | np.uint64(level << 32))
 
 
 def _bit_places(hashes: np.ndarray, size: np.ndarray) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 A text's tokens are its words between ASCII white space, with A to Z in lower case, and one end
 token. Words and n-grams are known by 64-bit hashes. Every n-gram of the training texts is counted:
-each task counts its own first, and sends a shard one packed row per slice of text. There is a
-shard for every ``SHARD_TEXT_BYTES`` of training text and a task for every few shards, so both keep
+each task counts its own first, and sends a shard one packed row per block of text. There is a
+shard, and a task that builds it, for every ``SHARD_TEXT_BYTES`` of training text, so both keep
 their size while the model grows.
 """
 
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.batches import pack_rows, text_runs, unpack_rows
-from starforge.llm.bloom import build_filter, count_of, probe_levels
+from starforge.llm.bloom import FILTER_KEY, build_filter, count_of, probe_levels
 from starforge.llm.corpus import task_count, whole_text
 from starforge.llm.hashing import GOLDEN, mix, spaced_words
 from starforge.llm.sharded import (
+    BLOCK_BYTES,
     BROADCAST_BYTES,
     Finish,
     ShardedTable,
@@ -29,15 +30,15 @@ from starforge.llm.sharded import (
 )
 from starforge.storage import stage
 
-SHARD_TEXT_BYTES = 4 << 20
+SHARD_TEXT_BYTES = 16 << 20
 
 # A context seen c times gives its own counts the weight c / (c + STRENGTH * c ** GROWTH). As in
 # Witten-Bell smoothing, the second term stands for its number of different successors.
 BACKOFF_STRENGTH = 8.0
 BACKOFF_GROWTH = 0.75
 
-_COUNTED_SLICE_BYTES = 4 << 20
-_SHARDS_PER_TASK = 4
+# Tokens are also counted exactly, so they keep their whole hash.
+_TOKEN_KEY = np.uint64
 _END_TOKEN, _START_CONTEXT = GOLDEN, np.uint64(0)
 _SHARD = "shard long, filter binary, exact binary, tokens long, vocabulary long, filter_size long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -64,17 +65,17 @@ def train_language_model(
     tallies = texts.mapInArrow(
         partial(_tally, order=order, shard_count=count),
         "shard int, is_token boolean, keys binary, counts binary",
-    ).repartitionById(task_count(count, _SHARDS_PER_TASK), "shard")
+    ).repartitionById(task_count(count, 1), "shard")
     shards = stage(tallies.groupBy("shard").applyInArrow(_build_shard, _SHARD), "ngrams")
     totals = shards.agg(*map(F.sum, ("tokens", "vocabulary", "filter_size"))).first()
     tokens, vocabulary, filter_size = (total or 0 for total in totals)
 
-    def table(column: str, size: int, look_up, value_type) -> ShardedTable:
+    def table(column: str, size: int, look_up, key_type, value_type) -> ShardedTable:
         payloads = shards.select("shard", F.col(column).alias("payload"))
-        return ShardedTable(payloads, count, size, look_up, value_type)
+        return ShardedTable(payloads, count, size, look_up, key_type, value_type)
 
-    ngram_filter = table("filter", filter_size, probe_levels, np.uint8)
-    token_counts = table("exact", 16 * vocabulary, _exact_counts, np.int64)
+    ngram_filter = table("filter", filter_size, probe_levels, FILTER_KEY, np.uint8)
+    token_counts = table("exact", 16 * vocabulary, _exact_counts, _TOKEN_KEY, np.int64)
     return LanguageModel(order, tokens, vocabulary, ngram_filter, token_counts)
 
 
@@ -115,11 +116,13 @@ def _tally(
     batches: Iterator[pa.RecordBatch], order: int, shard_count: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for run in text_runs(batch["text"], _COUNTED_SLICE_BYTES):
-            ngrams, _ = _ngram_keys(batch["text"][run], order)
+        for block in text_runs(batch["text"], BLOCK_BYTES):
+            texts = batch["text"][block]
+            ngrams = np.hstack([_ngram_keys(texts[run], order)[0] for run in text_runs(texts)])
             for is_token, occurrences in ((True, ngrams[0]), (False, ngrams[1:])):
                 keys, counts = np.unique(occurrences, return_counts=True)
                 shards, offsets = split_by_shard(keys, shard_count)
+                keys = keys.astype(_TOKEN_KEY if is_token else FILTER_KEY)
                 yield pa.record_batch(
                     {
                         "shard": shards.astype(np.int32),
@@ -132,8 +135,8 @@ def _tally(
 
 def _build_shard(tallies: pa.Table) -> pa.Table:
     is_token = tallies["is_token"].to_numpy()
-    tokens, token_counts = _add_up(tallies.filter(is_token))
-    longer, longer_counts = _add_up(tallies.filter(~is_token))
+    tokens, token_counts = _add_up(tallies.filter(is_token), _TOKEN_KEY)
+    longer, longer_counts = _add_up(tallies.filter(~is_token), FILTER_KEY)
     bits = build_filter(np.append(tokens, longer), np.append(token_counts, longer_counts))
     shard = {
         "shard": tallies["shard"][0].as_py(),
@@ -146,8 +149,8 @@ def _build_shard(tallies: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([shard])
 
 
-def _add_up(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, _ = unpack_rows(tallies["keys"], np.uint64)
+def _add_up(tallies: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray]:
+    keys, _ = unpack_rows(tallies["keys"], key_type)
     counts, _ = unpack_rows(tallies["counts"], np.uint32)
     distinct, places = np.unique(keys, return_inverse=True)
     return distinct, np.bincount(places, counts).astype(np.int64)

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.batches import offsets_of, pack_rows, text_runs, unpack_rows
-from starforge.storage import stage_and_count
+from starforge.storage import stage_in_buckets
 
 BROADCAST_BYTES = 256 << 20
 
-_ROUTED_BLOCK_BYTES = 4 << 20
+# The text whose keys are sent together, each of them once.
+BLOCK_BYTES = 16 << 20
 
 # Gives a value for each key, from the bytes of consecutive shards and the offsets between them.
 LookUp = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -30,12 +31,16 @@ Ask = Callable[[pa.RecordBatch], tuple[Sequence[np.ndarray], Finish]]
 
 
 class ShardedTable(NamedTuple):
-    """Stored rows of ``shard`` and ``payload``, for those of ``count`` shards that hold keys."""
+    """Stored rows of ``shard`` and ``payload``, for those of ``count`` shards that hold keys.
+
+    Within a shard, only as many low bits of a key matter as ``key_type`` holds.
+    """
 
     shards: DataFrame
     count: int
     size: int
     look_up: LookUp
+    key_type: type[np.unsignedinteger]
     value_type: type[np.integer]
 
 
@@ -85,44 +90,53 @@ def _broadcast(table: ShardedTable) -> Broadcast:
 def _map_by_routing(
     rows: DataFrame, tables: Sequence[ShardedTable], ask: Ask, schema: str
 ) -> DataFrame:
-    """Blocks of rows send each shard one request, in which even a frequent key appears once."""
+    """Blocks of rows send each shard one request, in which even a frequent key appears once.
+
+    The blocks wait in buckets for their answers, so no text is shuffled.
+    """
     counts, look_ups = [table.count for table in tables], [table.look_up for table in tables]
+    key_types = [table.key_type for table in tables]
     value_types = [table.value_type for table in tables]
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch["block"].to_pylist(), batch["packed"], strict=True):
-                for number, keys in enumerate(ask(_unpack_block(packed))[0]):
+                wanted = _united([keys for keys, _ in map(ask, _unpack_block(packed))])
+                for number, keys in enumerate(wanted):
                     shards, offsets = split_by_shard(keys, counts[number])
                     address = [np.full(len(shards), block), np.full(len(shards), number), shards]
-                    names = ["block", "table", "shard", "keys"]
-                    yield pa.record_batch([*address, pack_rows(keys, offsets)], names)
+                    sent = pack_rows(keys.astype(key_types[number]), offsets)
+                    yield pa.record_batch([*address, sent], ["block", "table", "shard", "keys"])
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, offsets = unpack_rows(requests["keys"], np.uint64)
         number = (requests if len(requests) else shard)["table"][0].as_py()
+        keys, offsets = unpack_rows(requests["keys"], key_types[number])
         values = np.zeros(len(keys), value_types[number])
         if len(keys) and len(shard):
             data, bounds = unpack_rows(shard["payload"])
-            values[:] = look_ups[number](data, bounds, keys)
+            values[:] = look_ups[number](data, bounds, keys.astype(np.uint64))
         address = requests.select(["block", "table", "shard"])
         return address.append_column("values", pack_rows(values, offsets))
 
     def complete(block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, finish = ask(_unpack_block(block["packed"][0]))
+        slices = list(map(ask, _unpack_block(block["packed"][0])))
+        wanted = _united([keys for keys, _ in slices])
         answers = answers.sort_by("shard")
         origin = answers["table"].to_numpy()
         values = [
             unpack_rows(answers["values"].filter(origin == number), kind)[0].astype(np.int64)
             for number, kind in enumerate(value_types)
         ]
-        return pa.table(finish(values))
+        return pa.Table.from_batches(
+            finish(list(map(np.take, values, map(np.searchsorted, wanted, keys))))
+            for keys, finish in slices
+        )
 
     packed = rows.mapInArrow(_pack_blocks, "packed binary")
     numbered = packed.withColumn("block", F.monotonically_increasing_id())
-    blocks, block_count = stage_and_count(numbered, "blocks", F.lit(True))
+    blocks = stage_in_buckets(numbered, "blocks", "block")
     # With more blocks than shards, copies of a shard share its requests.
-    lanes = max(1, block_count // min(counts))
+    lanes = max(1, blocks.count() // min(counts))
     requests = blocks.mapInArrow(request, "block long, table long, shard long, keys binary")
     requests = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
     labelled = (
@@ -140,12 +154,19 @@ def _map_by_routing(
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
-        for run in text_runs(batch["text"], _ROUTED_BLOCK_BYTES):
+        for run in text_runs(batch["text"], BLOCK_BYTES):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
                 stream.write_batch(batch[run])
             yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
 
 
-def _unpack_block(packed: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+def _unpack_block(packed: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    rows = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+    return (rows[run] for run in text_runs(rows["text"]))
+
+
+def _united(slices: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Per table, the sorted, distinct keys that any of the slices wants."""
+    ordered = (np.sort(np.concatenate(keys)) for keys in zip(*slices, strict=True))
+    return [np.delete(keys, np.flatnonzero(keys[1:] == keys[:-1])) for keys in ordered]

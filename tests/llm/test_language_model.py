@@ -55,6 +55,13 @@ def test_the_filter_never_reads_low_and_seldom_high():
     assert (abs(count_of(level_of(counts)) - counts) <= 0.25 * counts).all()
 
 
+def test_a_shard_of_the_filter_needs_only_the_lower_half_of_a_key():
+    keys = np.random.default_rng(1).integers(0, 2**64, 1_000, np.uint64)
+    data = np.frombuffer(build_filter(keys, np.arange(1_000)), np.uint8)
+    bounds, halves = np.array([0, len(data)]), keys % np.uint64(2**32)
+    assert (probe_levels(data, bounds, halves) == probe_levels(data, bounds, keys)).all()
+
+
 def test_sample_documents_match_their_sql_and_context_helps(spark, medium_data):
     scores = queries.language_model_scores(spark, medium_data)
     expected = run_sql(medium_data, queries_sql.UNIGRAM_SCORES)
@@ -84,7 +91,9 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores_on_odd_rows(spark)
     docs = with_clashing_columns(documents(spark, odd_rows()))
     model = train_language_model(docs.where("doc_id > 3"), order=3, shard_text_bytes=500_000)
     routed = score_texts(docs, model, broadcast_bytes=0)
-    assert "CoGroup" in final_plan(routed)
+    plan = final_plan(routed)
+    # Requests, shards and answers are shuffled; the texts are not.
+    assert "CoGroup" in plan and plan.count("Exchange") == 3
     assert_rows(routed, score_texts(docs, model))
     assert routed.where("score < 0 and base_score < 0").count() == len(odd_rows())
 
@@ -94,3 +103,8 @@ def test_a_model_of_nothing_scores_zero(spark, broadcast_bytes):
     model = train_language_model(documents(spark, []))
     scores = score_texts(documents(spark, ["a b", None]), model, broadcast_bytes)
     assert_rows(scores, [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)])
+
+
+def test_a_sharded_model_scores_an_empty_table(spark):
+    model = train_language_model(documents(spark, ["a b"]))
+    assert score_texts(documents(spark, []), model, broadcast_bytes=0).collect() == []
