@@ -5,7 +5,7 @@ Lines remember how much markup came with them and which element they stand in.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -52,6 +52,7 @@ _IMPLIED_ENDS = {
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
+_MARKUP_START = re.compile(r"<[A-Za-z!/?]")
 _FEED_CHARS = 1 << 20
 
 
@@ -109,8 +110,9 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.elements = [Element("", "", None, False, 0)]
         self._block = self.elements[0]
-        self._open: list[tuple[str, bool]] = []
-        self._open_counts = Counter()
+        # Each open tag and whether it mutes text. An inline element that ended early leaves None.
+        self._open: list[tuple[str, bool] | None] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._muting = 0
         self._parts: list[str] = []
         self._link_chars = self._tags = 0
@@ -126,7 +128,7 @@ class _LineReader(HTMLParser):
             return
         attributes = dict(attrs)
         if tag == "a":
-            if self._open_counts["a"] and self._open[-1][0] == "a":
+            if self._depths["a"] and self._open[-1][0] == "a":
                 self._close_through("a")
             if attributes.pop("href", None) is None:
                 return
@@ -135,8 +137,8 @@ class _LineReader(HTMLParser):
         hidden = bool(attributes) and not whole_page and _is_hidden(attributes)
         mutes = hidden or tag in _UNSEEN or (furniture and not is_block and not self._in_code())
         self._muting += mutes
+        self._depths[tag].append(len(self._open))
         self._open.append((tag, mutes))
-        self._open_counts[tag] += 1
         if is_block:
             furniture = tag in _FURNITURE_TAGS or (furniture and tag not in HEADINGS)
             classes = attributes.get("class") or ""
@@ -145,20 +147,18 @@ class _LineReader(HTMLParser):
 
     def handle_endtag(self, tag):
         self._tags += 1
-        if not self._open_counts[tag]:
+        if not self._depths[tag]:
             return
         if tag in _BLOCKS or tag in _UNSEEN:
             self._close_through(tag)
-            return
-        # The end of an inline element leaves the blocks that were opened inside it open.
-        place = next(at for at in range(len(self._open) - 1, -1, -1) if self._open[at][0] == tag)
-        self._muting -= self._open.pop(place)[1]
-        self._open_counts[tag] -= 1
+        else:
+            # The end of an inline element leaves the blocks that were opened inside it open.
+            self._close_innermost(tag)
 
     def handle_data(self, data):
         if not self._muting:
             self._parts.append(data)
-            if self._open_counts["a"]:
+            if self._depths["a"]:
                 self._link_chars += len(data.strip())
 
     def parse_marked_section(self, i, report=1):
@@ -170,24 +170,31 @@ class _LineReader(HTMLParser):
         return j
 
     def close(self):
+        # As in browsers, a tag or comment that never ends takes the rest of the page with it.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         while self._block:
             self._block.stop, self._block = len(self.lines), self._block.parent
 
     def _in_code(self) -> bool:
-        return bool(self._open_counts["pre"] or self._open_counts["code"])
+        return bool(self._depths["pre"] or self._depths["code"])
 
     def _close_through(self, tag: str) -> None:
-        while True:
-            closed, mutes = self._open.pop()
-            self._open_counts[closed] -= 1
-            self._muting -= mutes
-            if closed in _BLOCKS:
-                self._end_line()
-                self._block.stop, self._block = len(self.lines), self._block.parent
-            if closed == tag:
-                return
+        depth = self._depths[tag][-1]
+        while len(self._open) > depth:
+            self._close_innermost(self._open[-1][0])
+
+    def _close_innermost(self, tag: str) -> None:
+        depth = self._depths[tag].pop()
+        self._muting -= self._open[depth][1]
+        self._open[depth] = None
+        while self._open and self._open[-1] is None:
+            self._open.pop()
+        if tag in _BLOCKS:
+            self._end_line()
+            self._block.stop, self._block = len(self.lines), self._block.parent
 
     def _end_line(self) -> None:
         if not self._parts:

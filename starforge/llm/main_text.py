@@ -8,6 +8,7 @@ edges follow the page's elements, so that the article's own short lines stay wit
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,8 @@ def extract_main_text(
     and blocks are joined by line feeds in page order.
 
     A null or empty page, or one with only furniture, gives empty text. Broken markup is read as far
-    as it goes. Of regions that tie, the first wins. Every row is read on its own, repeated or not.
-    A clashing column is replaced.
+    as it goes, and a tag or comment that never ends hides the rest. Of regions that tie, the first
+    wins. Every row is read on its own, repeated or not. A clashing column is replaced.
     """
     if smoothing_lines <= 0:
         raise ValueError("The smoothing must be positive.")
@@ -168,17 +169,19 @@ class _Page:
         """The lines of siblings of the same kind, and of loose paragraphs beside them."""
         outer = self._container[home.parent]
         has_kind = bool(home.classes) or home.tag == "section"
+        holders = [self._container[line.element] for line in self._lines]
+        dense_holders = set(compress(holders, dense))
+        loose_dense = offsets_of(dense * [holder is outer for holder in holders])
+        taken_up_to = 0
         for part in self._elements[1:]:
-            if self._container[part.parent] is not outer:
+            if part.stop <= taken_up_to or self._container[part.parent] is not outer:
                 continue
             is_alike = has_kind and (part.tag, part.classes) == (home.tag, home.classes)
             is_loose = part.tag in _PARAGRAPHS and outer.tag not in _WHOLE_PAGE
-            is_declared = outer.tag == "main" and any(
-                dense[at] and self._container[self._lines[at].element] in (part, outer)
-                for at in range(part.first, part.stop)
-            )
-            if is_alike or is_loose or is_declared:
+            is_dense = part in dense_holders or loose_dense[part.stop] > loose_dense[part.first]
+            if is_alike or is_loose or (is_dense and outer.tag == "main"):
                 yield from range(part.first, part.stop)
+                taken_up_to = part.stop
 
     def _around_dense_lines(self, dense: np.ndarray) -> slice:
         """With no element around the article, it ends where dense lines and paragraphs do."""

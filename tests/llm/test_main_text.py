@@ -1,6 +1,7 @@
 import html
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -108,3 +109,17 @@ def test_tag_soup_never_fails(spark):
 def test_the_threshold_separates_two_clusters():
     assert two_means_threshold(np.array([0.2, 5.0, 0.0, 4.1, 0.9, 6.0])) == 4.1
     assert two_means_threshold(np.array([2.0])) == 2.0
+
+
+def test_deep_or_unfinished_markup_takes_time_in_proportion_to_its_length(spark):
+    depth = 50_000
+    pages = [
+        f"<article>{BODY}</article>" + "<b>" * depth + "<div>" * depth + "</b>" * depth,
+        f"<main><div class=part>{BODY}</div>" + "<ul><li><a href=/>x</a>" * depth,
+        BODY + "<a " * depth,
+        BODY + "<!-- >" * depth,
+    ]
+    started = time.monotonic()
+    assert texts_of(spark, pages) == ["\n".join(BLOCKS)] * len(pages)
+    # Work that grows with the square of the depth takes minutes for each of these.
+    assert time.monotonic() - started < 60
