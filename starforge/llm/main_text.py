@@ -25,6 +25,7 @@ _WHOLE_PAGE = ("", "html", "body")
 _DECLARED = ("article", "main")
 _CONTAINERS = frozenset([*_WHOLE_PAGE, *_DECLARED, "center", "div", "form", "section", "td"])
 _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
+_ITEMS = ("li", "dt", "dd", "td", "th")
 
 # How much more a dense line counts inside an article or main element, or near the page's title.
 _DECLARED_WEIGHT = 4
@@ -81,12 +82,17 @@ def _main_text(html: str, kernel: np.ndarray) -> str:
     return "\n".join(line.text for line in page.region(prose, dense))
 
 
+def _is_link(line: Line) -> bool:
+    return line.link_chars > _MAX_LINK_SHARE * len(line.text)
+
+
 class _Page:
     """What the nesting of a page's elements says about its lines."""
 
     def __init__(self, lines: Sequence[Line], elements: Sequence[Element]):
         self._lines, self._elements = lines, elements
         chars = offsets_of([len(line.text) - line.link_chars for line in lines]).tolist()
+        self._links_before = offsets_of([_is_link(line) for line in lines]).tolist()
         titles = offsets_of([line.element.tag == "h1" for line in lines]).tolist()
         holds_article = set()
         for element in reversed(elements):
@@ -122,12 +128,18 @@ class _Page:
         declared = self._declared[element]
         if declared and element.tag in HEADINGS:
             return len(line.text)
-        if declared and declared.tag == "article" and element.tag in _PARAGRAPHS:
-            # A paragraph of the article stays even if all of it is a link.
+        in_article = declared and declared.tag == "article"
+        if in_article and (element.tag in _PARAGRAPHS or self._is_item_among_prose(element)):
+            # Such a part of the article stays even if all of it is a link.
             return max(1, len(line.text) - line.link_chars)
-        if line.link_chars > _MAX_LINK_SHARE * len(line.text):
-            return 0
-        return len(line.text) - line.link_chars
+        return 0 if _is_link(line) else len(line.text) - line.link_chars
+
+    def _is_item_among_prose(self, element: Element) -> bool:
+        """Whether it is an item or a cell, and at most half of its list or row are links."""
+        if element.tag not in _ITEMS:
+            return False
+        first, stop = element.parent.first, element.parent.stop
+        return 2 * (self._links_before[stop] - self._links_before[first]) <= stop - first
 
     def region(self, prose: np.ndarray, dense: np.ndarray) -> list[Line]:
         """The prose in the element that has most of the dense text, and in its continuations."""

@@ -75,6 +75,13 @@ def test_a_linked_paragraph_of_the_article_stays_but_a_list_of_links_goes(spark)
     assert texts_of(spark, [page]) == [f"{ARTICLE}\nThe full report\nSee all of the many tables"]
 
 
+def test_a_linked_item_or_cell_among_the_prose_of_an_article_stays(spark):
+    items = "<ul><li>Flour<li><a href=/yeast>Yeast</a><li>Salt</ul>"
+    row = "<table><tr><td><a href=/rye>Rye</a><td>40 minutes</table>"
+    page = f"<article><h1>The title</h1>{BODY}{items}{row}{LINKS}</article>"
+    assert texts_of(spark, [page]) == [f"{ARTICLE}\nFlour\nYeast\nSalt\nRye\n40 minutes"]
+
+
 def test_odd_pages(spark):
     long_page = "<article>" + "<p>Some more words.</p>" * 60_000
     cases = [
