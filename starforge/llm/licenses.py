@@ -27,7 +27,8 @@ from starforge.llm.license_rules import (
 _SENTENCE_END = r"""[.!?](?<![ ,](?:v|inc|ltd|corp)\.)["')]*+\s|\n[^\p{L}\p{N}\n]*+\n"""
 
 # A line such as "License: MIT", which is read as a sentence of its own.
-_LICENSE_FIELD = r"(?m)^[^\p{L}\p{N}\n]*+(?:spdx-)?licen[cs]e(?:-identifier)?:(.*)"
+_LINE_ENDS = r"\n\r\x85\x{2028}\x{2029}"
+_LICENSE_FIELD = rf"(?m)^[^\p{{L}}\p{{N}}{_LINE_ENDS}]*+(?:spdx-)?licen[cs]e(?:-identifier)?:(.*)"
 _FIELD_AS_SENTENCE = ". licensed under $1 license. "
 
 # Stands for a sentence that is not known, and keeps a rule from matching across it.

@@ -1,3 +1,5 @@
+import time
+
 from starforge.llm import queries
 from starforge.llm.licenses import scan_licenses
 from tests.llm.support import documents, odd_rows, prose, read_texts, with_clashing_columns
@@ -104,3 +106,12 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_many_wordless_lines_are_read_once_however_they_end(spark):
+    texts = [f"-{end}" * 100_000 + "License: MIT" for end in ("\n", "\r", "\u2028")]
+    started = time.monotonic()
+    scanned = scan_licenses(documents(spark, texts)).select("licenses").collect()
+    assert [row.licenses for row in scanned] == [["MIT"]] * len(texts)
+    # Reading on from every line start to the next word takes minutes.
+    assert time.monotonic() - started < 60
