@@ -132,11 +132,12 @@ def _map_by_routing(
             for keys, finish in slices
         )
 
-    packed = rows.mapInArrow(_pack_blocks, "packed binary")
+    packed = rows.mapInArrow(_pack_blocks, "packed binary, size long")
     numbered = packed.withColumn("block", F.monotonically_increasing_id())
     blocks = stage_in_buckets(numbered, "blocks", "block")
-    # With more blocks than shards, copies of a shard share its requests.
-    lanes = max(1, blocks.count() // min(counts))
+    # With more than a full block of text to a shard, copies of the shard share its requests.
+    full_blocks = (blocks.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES
+    lanes = max(1, full_blocks // min(counts))
     requests = blocks.mapInArrow(request, "block long, table long, shard long, keys binary")
     requests = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
     labelled = (
@@ -158,7 +159,8 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
                 stream.write_batch(batch[run])
-            yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+            packed = sink.getvalue().to_pybytes()
+            yield pa.record_batch({"packed": [packed], "size": [batch[run].nbytes]})
 
 
 def _unpack_block(packed: pa.Scalar) -> Iterator[pa.RecordBatch]:
