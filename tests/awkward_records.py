@@ -57,7 +57,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     capacities = ["1", "2", "2.0", "4", "0", "-3", "2.5", "x", "70000", "-2147483648", "3000000000"]
     ranges = ["0-40", "40-70", "60-100", "90-999", "70-60", "101+", f"{WIDE_FOUR}0-99", "007-9"]
-    kinds = ["final", "mid-term", "2nd TRY", "tutor's viva", 'the "big", one', "épreuve 😀x", "ßa-ǆ"]
+    kinds = ["final", "mid-term", "2nd TRY", "tutor's viva", 'the "big", one', "épreuve 😀x"]
+    kinds.append("ßa-ǆ")
     room_types = ["Lab", "Hall", ""]
     files = [
         *lines("classrooms", rows(60, ROOMS, ['Old "Mill", East'], capacities, room_types)),
