@@ -51,12 +51,19 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut from every document the passages that occur earlier in the corpus."""
-    return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
+    """Cut from every document all lines and passages that occur earlier in the corpus.
+
+    ``has_repeats`` tells that anything was cut. ``has_repeated_passage`` and ``passage_spans`` tell
+    of long repeats alone, so that a stock line does not mark a document as a copy.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    return remove_repeated_passages(docs, min_words=1, passage_words=20).select(
         "doc_id",
         (F.col("removed_chars") > 0).alias("has_repeats"),
+        (F.size("passage_spans") > 0).alias("has_repeated_passage"),
         "removed_chars",
         "removed_spans",
+        "passage_spans",
         "clean_text",
     )
 

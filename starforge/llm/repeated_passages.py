@@ -31,7 +31,12 @@ UNIT_ENDS = {"line": r"\n(?:[^\S\n]*+\n)*+", "paragraph": r"\n(?:[^\S\n]*+\n)++"
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _CUT = pa.struct(
-    [("clean_text", pa.string()), ("removed_spans", pa.list_(_SPAN)), ("removed_chars", pa.int64())]
+    [
+        ("clean_text", pa.string()),
+        ("removed_spans", pa.list_(_SPAN)),
+        ("removed_chars", pa.int64()),
+        ("passage_spans", pa.list_(_SPAN)),
+    ]
 )
 _WORD_AND_SPACE = re.compile(r"\S++[^\S\n]*+")
 
@@ -77,6 +82,7 @@ def remove_repeated_passages(
     min_words: int = 20,
     rank: Column | None = None,
     embedded_words: int | None = 50,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add ``clean_text`` without repeated passages, ``removed_spans`` and ``removed_chars``.
 
@@ -89,6 +95,9 @@ def remove_repeated_passages(
     A repeated passage of ``embedded_words`` or more is found wherever it lies. It is removed but
     for less than a third of that many words at either end. With None, only whole units count.
 
+    With ``passage_words``, ``passage_spans`` is added too, which tells copied passages from stock
+    lines. Of what was removed, it has the runs of that many words and the embedded passages.
+
     Null and blank texts lose nothing. Null ranks and ids come last. Rows with the same id and text
     are one document, and each gets its result. Clashing columns are replaced.
     """
@@ -97,15 +106,18 @@ def remove_repeated_passages(
     spacing = max(1, (embedded_words or 0) // 3)
     units = _Units(re.compile(UNIT_ENDS[unit]), (embedded_words or 0) - spacing + 1, spacing)
     key, firsts = unused_name(docs, "_key"), unused_name(docs, "_firsts")
+    least, passage_least = max(1, min_words), max(1, min_words, passage_words or 0)
 
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), places.fill_null([]).to_numpy(False), strict=True)
-        least = max(1, min_words)
-        return pa.array([_cut(text, units, set(own.tolist()), least) for text, own in rows], _CUT)
+        cuts = [_cut(text, units, set(own.tolist()), least, passage_least) for text, own in rows]
+        return pa.array(cuts, _CUT)
 
     first_units = _first_units(docs, units, rank).toDF(key, firsts)
     informed = join_hot_keys(docs.withColumn(key, document_key()), first_units, [key], "left")
     result = map_texts(lambda: cut, from_arrow_type(_CUT), whole_text(), F.col(firsts))
+    if passage_words is None:
+        result = result.dropFields("passage_spans")
     return with_fields(informed, result).drop(key, firsts)
 
 
@@ -129,13 +141,14 @@ def _normalise(unit: str) -> bytes:
     return " ".join(unit.casefold().split()).encode()
 
 
-def _cut(text: str, units: _Units, firsts: set[int], min_words: int) -> tuple:
+def _cut(text: str, units: _Units, firsts: set[int], min_words: int, passage_words: int) -> tuple:
     lines = units.lines(text)
-    repeated = _repeated_lines(text, lines, firsts, min_words)
-    spans = _merged([*repeated, *_repeated_stretches(text, units, firsts, len(lines))])
+    stretches = _repeated_stretches(text, units, firsts, len(lines))
+    spans = _merged([*_repeated_lines(text, lines, firsts, min_words), *stretches])
+    passages = _merged([*_repeated_lines(text, lines, firsts, passage_words), *stretches])
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     clean = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-    return clean, spans, len(text) - len(clean)
+    return clean, spans, len(text) - len(clean), passages
 
 
 def _repeated_lines(text: str, lines: list[Span], firsts: set[int], words: int) -> Iterator[Span]:

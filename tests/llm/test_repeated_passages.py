@@ -3,7 +3,14 @@ from pyspark.sql import functions as F
 
 from starforge.llm import queries
 from starforge.llm.repeated_passages import remove_repeated_passages
-from tests.llm.support import documents, odd_rows, prose, read_texts, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    odd_rows,
+    prose,
+    read_texts,
+    with_clashing_columns,
+    write_documents,
+)
 from tests.support import assert_rows
 
 
@@ -30,13 +37,33 @@ def test_every_repeated_line_goes_as_in_a_single_pass(spark, medium_data):
 def test_spans_point_into_the_original_text(spark, medium_data):
     texts = read_texts(medium_data)
     rows = queries.passage_dedup(spark, medium_data).collect()
-    assert len(rows) == len(texts) and 0 < sum(row.has_repeats for row in rows) < len(rows) / 3
+    assert len(rows) == len(texts)
+    assert 0 < sum(row.has_repeated_passage for row in rows) < len(rows) / 3
     for row in rows:
         text = texts[row.doc_id]
         for start, end in reversed(row.removed_spans):
             text = text[:start] + text[end:]
         assert text == row.clean_text
         assert row.removed_chars == len(texts[row.doc_id]) - len(text)
+        assert row.has_repeats == (text != texts[row.doc_id])
+
+
+def test_the_job_cuts_every_later_line_and_tells_passages_apart(spark, folder):
+    stock, line, pasted = "Thanks for reading.\n", f"{prose(1, 20)}\n", prose(2, 60)
+    texts = [
+        f"{stock}Menu\n{line}{pasted}",
+        f"second\n{stock}more\nMENU",
+        stock,
+        f"{stock}fourth\n{line}",
+        f"before {pasted} after",
+    ]
+    result = queries.passage_dedup(spark, write_documents(folder, enumerate(texts)))
+    rows = result.orderBy("doc_id").collect()
+    assert [row.clean_text for row in rows[:4]] == [texts[0], "second\nmore\n", "", "fourth\n"]
+    assert [row.has_repeats for row in rows] == [False, True, True, True, True]
+    assert [row.has_repeated_passage for row in rows] == [False, False, False, True, True]
+    assert [texts[3][start:end] for start, end in rows[3].passage_spans] == [line]
+    assert rows[4].passage_spans == rows[4].removed_spans
 
 
 def test_a_passage_of_short_lines_goes_but_a_stock_line_stays(spark):
