@@ -8,7 +8,18 @@ their SPDX identifiers.
 from typing import NamedTuple
 
 # Every known sentence has one of these in it, so text without any needs no closer look.
-CUES = ("licen", "right", "under", "permi", "redistribut", "software", "domain", "©")
+CUES = (
+    "licen",
+    "right",
+    "under",
+    "permi",
+    "redistribut",
+    "software",
+    "domain",
+    "©",
+    "governed",
+    "subject",
+)
 
 # From the fewest conditions on reuse to the most.
 CATEGORIES = (

@@ -1,6 +1,7 @@
 import time
 
 from starforge.llm import queries
+from starforge.llm.license_rules import CLAUSES
 from starforge.llm.licenses import scan_licenses
 from tests.llm.support import documents, odd_rows, prose, read_texts, with_clashing_columns
 from tests.support import assert_rows, final_plan
@@ -77,6 +78,41 @@ def test_notices_are_told_apart_by_their_sentences(spark):
     assert_rows(scanned.select("text", "licenses", "license_category"), CASES)
 
 
+def test_cues_let_every_known_sentence_through(spark, monkeypatch):
+    verbs = "licensed|released|distributed|published|available|provided|modify it".split("|")
+    grants = [f"{verb}{to} under" for verb in verbs for to in ("", " to you")]
+    grants += ["licenses this file to you under", "subject to the terms of", "governed by"]
+    # Made-up sentences whose licence names hold no cue, so that the grant has to.
+    names = {"the MPL 2.0": "MPL-2.0", "CC BY-NC 4.0": "CC-BY-NC-4.0"}
+    granted = {f"It is {grant} {name}.": names[name] for grant in grants for name in names}
+    clauses = [
+        "Copyright 2020",
+        "© 2020",
+        "All rights reserved",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "Above copyright notice and this permission notice shall be included",
+        "Permission is hereby granted, free of charge, to any person or organization",
+        "Redistribution and use in source and binary forms are permitted",
+        "Redistributions of source code must retain",
+        "Redistributions in binary form must reproduce",
+        "Advertising materials mentioning features or use of this software",
+        "Be used to endorse or promote products derived from this software",
+        "Permission to use, copy, modify, and distribute this software for any",
+        "Above copyright notice and this permission notice appear in all copies",
+        "Permission is granted to anyone to use this software for any purpose",
+        "Origin of this software must not be misrepresented",
+        "This is free and unencumbered software",
+        *(f"{how} in the public domain" for how in ("Released", "Placed", "Dedicated", "Work is")),
+        "Software is provided as is",
+    ]
+    docs = documents(spark, [*granted, *clauses])
+    scanned = {row.text: row for row in scan_licenses(docs).collect()}
+    monkeypatch.setattr("starforge.llm.licenses.CUES", ("",))
+    assert scanned == {row.text: row for row in scan_licenses(docs).collect()}
+    assert all(scanned[text].licenses == [name] for text, name in granted.items())
+    assert {name for text in clauses for name in scanned[text].license_sentences} == set(CLAUSES)
+
+
 def test_sample_notices_are_found_without_python_or_a_shuffle(spark, medium_data):
     notices = {
         "licensed under cc by-nc 4.0": "CC-BY-NC-4.0",
