@@ -4,6 +4,7 @@ A document overlaps a benchmark item if the two can be aligned so that, among ``
 consecutive positions, all but ``substitutions`` hold the same word. Spaced seeds find these places:
 each mask hashes some words of a stretch and ignores the others, and the masks are chosen so that
 one of them avoids any allowed set of substitutions. Every hit is then verified word by word.
+An item shorter than the window is a window of its own, with its own masks and fewer substitutions.
 
 The benchmark's seeds are broadcast and joined with the documents' seeds inside the tasks, so the
 corpus is never shuffled. Words are runs of letters, marks and digits in lower case; a Chinese or
@@ -41,14 +42,30 @@ _SPAN_FIELDS = ("start", "end", "matched_words")
 class SpacedSeeds(NamedTuple):
     """What counts as an overlap, and the masks that find it. A 1 in a mask is a hashed word.
 
-    An item too short to fill the window must appear whole, and have at least ``shortest_item``
-    words: a shorter one turns up by chance.
+    An item too short to fill the window is allowed substitutions in proportion to its length,
+    rounded down. By default that is one from 7 words on, and a shorter item must appear whole.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "111010111", "111000010111")
-    shortest_item: int = 8
+
+    def needed(self, item_words: np.ndarray | int) -> np.ndarray:
+        """How many words of a window must be equal, for items of these lengths."""
+        size = np.minimum(item_words, self.window)
+        return size - size * self.substitutions // self.window
+
+    def short_masks(self, item_words: int) -> Iterator[tuple[str, int]]:
+        """The masks for an item shorter than the window, each with the word at which it starts.
+
+        The item is cut into parts, and each mask ignores as many as can hold a substitution.
+        """
+        allowed = item_words - int(self.needed(item_words))
+        parts = min(item_words, allowed + 2)
+        part_of = [place * parts // item_words for place in range(item_words)]
+        for ignored in combinations(range(parts), allowed):
+            mask = "".join("0" if part in ignored else "1" for part in part_of)
+            yield mask.strip("0"), mask.index("1")
 
     def check(self) -> None:
         """Raise unless the masks hit every possible overlap."""
@@ -62,8 +79,6 @@ class SpacedSeeds(NamedTuple):
                 raise ValueError(f"No mask avoids substitutions at {changed}.")
         if any(mask != mask.strip("0") for mask in self.masks):
             raise ValueError("A mask must begin and end with 1.")
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError("No mask fits into the shortest item.")
 
 
 class _Index(NamedTuple):
@@ -76,6 +91,7 @@ class _Index(NamedTuple):
     key_offsets: np.ndarray
     places: np.ndarray
     folding: np.ndarray
+    masks: tuple[str, ...]
 
 
 def find_contamination(
@@ -91,6 +107,9 @@ def find_contamination(
     ``start`` of the first and the ``end`` of the last, in code points from 0. A benchmark of more
     than ``block_chars`` is taken in blocks, with one pass over the corpus for each.
 
+    Items of every length are searched. One of very few words also turns up by chance, which a small
+    number of ``matched_words`` shows.
+
     Null and empty texts overlap nothing, on either side, and neither does an empty benchmark. Every
     row is searched on its own, and a repeated item is listed twice. A clashing column is replaced.
     """
@@ -170,20 +189,27 @@ def _build_index(items: pa.RecordBatch, seeds: SpacedSeeds, folding: np.ndarray)
     words = _words(items["text"], folding)
     owners = owners_of(words.offsets)
     room = words.offsets[owners + 1] - np.arange(len(owners))
-    room[np.diff(words.offsets)[owners] < seeds.shortest_item] = 0
-    starts = {mask: np.flatnonzero(room >= len(mask)) for mask in seeds.masks}
-    hashes = np.concatenate([_seed_hashes(words.hashes, mask)[at] for mask, at in starts.items()])
-    places = np.concatenate(list(starts.values()))[np.argsort(hashes)].astype(np.int32)
+    lengths = np.diff(words.offsets)
+    room[lengths[owners] < seeds.window] = 0
+    starts = [(mask, np.flatnonzero(room >= len(mask))) for mask in seeds.masks]
+    for length in np.intersect1d(lengths, np.arange(1, seeds.window)).tolist():
+        firsts = words.offsets[:-1][lengths == length]
+        starts += [(mask, firsts + shift) for mask, shift in seeds.short_masks(length)]
+    hashes = np.concatenate([_seed_hashes(words.hashes, mask)[at] for mask, at in starts])
+    places = np.concatenate([at for _, at in starts])[np.argsort(hashes)].astype(np.int32)
     keys, counts = np.unique(hashes, return_counts=True)
     key_offsets = offsets_of(counts).astype(np.int32)
-    return _Index(items["item_id"], words.offsets, words.hashes, keys, key_offsets, places, folding)
+    masks = tuple(sorted({mask for mask, at in starts if len(at)}))
+    return _Index(
+        items["item_id"], words.offsets, words.hashes, keys, key_offsets, places, folding, masks
+    )
 
 
 def _search(index: _Index, keys: SortedKeys, seeds: SpacedSeeds, texts: pa.Array) -> pa.Array:
     words = _words(texts, index.folding)
     stride = len(words.hashes) + 1
     matches = [np.empty(0, np.int64)]
-    for in_text, in_items in _hits(index, keys, seeds, words):
+    for in_text, in_items in _hits(index, keys, words):
         items, places = _verify(index, seeds, words, in_text, in_items)
         matches.append(np.unique(items * stride + places))
         if sum(map(len, matches)) > 2 * len(matches[0]):
@@ -199,11 +225,9 @@ def _search(index: _Index, keys: SortedKeys, seeds: SpacedSeeds, texts: pa.Array
     return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
 
 
-def _hits(
-    index: _Index, keys: SortedKeys, seeds: SpacedSeeds, words: Words
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _hits(index: _Index, keys: SortedKeys, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Join the seeds: all pairs of a word of the texts and one of the items, a few at a time."""
-    for mask in seeds.masks:
+    for mask in index.masks:
         found = keys.find(_seed_hashes(words.hashes, mask))
         in_text = np.flatnonzero(found >= 0)
         firsts = index.key_offsets[found[in_text]]
@@ -230,7 +254,7 @@ def _verify(
     items, inside_item, item_words = neighbourhood(index.words, index.item_offsets, in_items)
     equal = inside_text & inside_item & (text_words == item_words)
     item_lengths = index.item_offsets[items + 1] - index.item_offsets[items]
-    needed = np.minimum(seeds.window - seeds.substitutions, item_lengths)
+    needed = seeds.needed(item_lengths)
     good = sliding_window_view(equal, seeds.window, axis=1).sum(axis=2) >= needed[:, None]
     covered = np.zeros_like(equal)
     for first in range(seeds.window):

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -20,12 +21,13 @@ def overlaps(spark, texts, items, **options):
 def matched_words(text, item):
     """Tries every alignment and every window."""
     words, wanted, matched = text.split(), item.split(), set()
+    needed = min(11, len(wanted) - (len(wanted) >= 7))
     for shift in range(-len(wanted), len(words)):
         equal = [at for at, word in enumerate(wanted, shift) if words[at : at + 1] == [word]]
         equal = [at for at in equal if at >= 0]
         for first in equal:
             window = [at for at in equal if first <= at < first + 13]
-            if len(wanted) >= 8 and len(window) >= min(11, len(wanted)):
+            if len(window) >= needed:
                 matched.update(window)
     return len(matched)
 
@@ -66,6 +68,24 @@ def test_damaged_passages_match_a_search_of_all_alignments(spark, block_chars):
     assert 30 < sum(map(bool, expected)) < 140
 
 
+def test_short_items_are_allowed_substitutions_by_their_length(spark):
+    allowances = {length: (length >= 7) + (length >= 13) for length in range(1, 14)}
+    items, texts, expected = [], [], []
+    # Made-up items, and copies of them with every choice of up to three words replaced.
+    for length, allowed in allowances.items():
+        words = [f"i{length}w{place}" for place in range(length)]
+        items.append((length, " ".join(words)))
+        for count in range(4):
+            for changed in combinations(words, count):
+                copy = " ".join("zzz" if word in changed else word for word in words)
+                texts += [copy, f"before {copy} after"]
+                expected += [[(length, length - count)] if count <= allowed else []] * 2
+    found = overlaps(spark, texts, items)
+    assert [[(entry[0], entry[3]) for entry in entries] for entries in found] == expected
+    kept = drop_contaminated(documents(spark, texts), benchmark_of(spark, items))
+    assert_rows(kept.select("doc_id"), [(n,) for n, leaks in enumerate(expected) if not leaks])
+
+
 def test_offsets_ignore_case_and_punctuation_and_do_not_span_documents(spark):
     item = "What is the sum of the first ten odd numbers when counted from one"
     quoted = "WHAT is—the “sum” of the first 10 odd numbers, when counted from ONE"
@@ -85,7 +105,8 @@ def test_odd_rows_and_odd_items(spark):
     benchmark = benchmark_of(spark, [None, "", "two words", (None, leak), (7, leak), (7, leak)])
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[1] != prose(22, 60)])
+    leaking = (prose(22, 60), "two words")
+    assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[1] not in leaking])
     found = find_contamination(docs, benchmark).where("doc_id = 23").first().overlaps
     assert [entry.item_id for entry in found] == [None, 7, 7]
 
