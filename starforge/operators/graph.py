@@ -51,7 +51,8 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the ``length`` of its longest chain; null if it leads into a cycle.
 
     Every node holds the longest walk found so far, which it extends by an edge in front or by the
-    walk of the node where it ends. A walk that must repeat a node goes on without end.
+    walk of the node where it ends. A walk that must repeat a node goes on without end. So do all
+    that still grow once the finite chains are settled, which takes at most a pass per level.
     """
     edges = stage(edges, "edges")
     nodes = _nodes(edges).select("node", _walk(F.lit(0).cast("long"), F.col("node"), None))
@@ -62,8 +63,8 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     length = F.when(head.least == tail.least, endless).otherwise(
         F.least(head.length + tail.length, F.lit(endless))
     )
-    changed = endless
-    while changed:
+    gap = None
+    while gap is None:
         tails = walks.select(F.col("node").alias("via"), head.alias("tail"))
         extended = (
             steps.union(walks.select("node", "walk", head.length))
@@ -75,7 +76,8 @@ def longest_chains(edges: DataFrame) -> DataFrame:
             )
         )
         walks, changed = stage_and_count(extended, "walks", head.length > F.col("known"))
-    return walks.select("node", F.nullif(head.length, F.lit(endless)).alias("length"))
+        gap = _vacated_length(walks) if changed else endless
+    return walks.select("node", F.when(head.length < gap, head.length).alias("length"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -118,6 +120,18 @@ def _best_stride(heads: DataFrame, tails: DataFrame, reach: int) -> int:
     return stride
 
 
+def _vacated_length(walks: DataFrame) -> int | None:
+    """The least length from which a walk has just grown, if no walk has stayed at it.
+
+    Shorter walks depend only on each other, so they are final. A finite chain has a node of every
+    lesser length on it, so all longer walks lead into a cycle.
+    """
+    grew = F.col("walk.length") > F.col("known")
+    lengths = walks.groupBy("known").agg(F.bool_or(grew).alias("any"), F.every(grew).alias("all"))
+    least = lengths.where(F.col("any")).orderBy("known").first()
+    return least["known"] if least["all"] else None
+
+
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """The edges that have an edge before them and one after them, as any on a cycle must."""
     entered = edges.select(F.col("target").alias("source")).distinct()

@@ -80,6 +80,22 @@ def test_a_deep_chain_takes_few_passes(spark, monkeypatch):
     assert len(passes) < 20
 
 
+def test_a_cycle_with_a_way_out_takes_few_passes_in_a_large_graph(spark, monkeypatch):
+    passes, stage_and_count = [], graph.stage_and_count
+
+    def counting(*arguments):
+        passes.append(arguments)
+        assert len(passes) < 12
+        return stage_and_count(*arguments)
+
+    monkeypatch.setattr(graph, "stage_and_count", counting)
+    blocked = [("in", "m"), ("m", "n"), ("n", "m"), ("m", "a"), ("n", "a"), ("m", "z"), ("n", "z")]
+    free = [(name, "z") for name in ("a", *map(str, range(200)))]
+    chains = graph.longest_chains(frame(spark, "source string, target string", *blocked, *free))
+    levels = {"z": 0} | {name: 1 for name, _ in free} | {name: None for name, _ in blocked}
+    assert_rows(chains, levels.items())
+
+
 @pytest.fixture
 def join_rows(monkeypatch):
     """The rows that each pass of a search for paths joins."""
