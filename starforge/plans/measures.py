@@ -28,9 +28,14 @@ def attended(status: str = "attendance_status") -> Column:
     return F.col(status).isin(*ATTENDED_STATUSES)
 
 
+def attended_mark(attendance: DataFrame) -> Column:
+    """``attended()`` for the rows of this table, from its flag if it has one."""
+    return F.col(ATTENDED) if ATTENDED in attendance.columns else attended()
+
+
 def session_counts(attendance: DataFrame, *keys: str) -> DataFrame:
     """Per key, the sessions attended and the sessions with any status."""
-    mark = F.col(ATTENDED) if ATTENDED in attendance.columns else attended()
+    mark = attended_mark(attendance)
     return attendance.groupBy(*keys).agg(
         F.count_if(mark).alias("attended_sessions"), F.count(mark).alias("total_sessions")
     )

@@ -1,15 +1,22 @@
 """Attendance over time.
 
-Marks are reduced to days or semesters before any window sees them, so the calendar bounds each
-window, however many marks a student has.
+Marks are reduced to semesters, or by cleaning to one per day and spelling of the ids, before any
+window sees them. So the calendar bounds each window, however many marks a student has.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import join_hot_keys
-from starforge.plans.measures import STUDENT_COURSE, attended, session_counts, with_attendance_rate
+from starforge.plans.measures import (
+    STUDENT_COURSE,
+    attended,
+    attended_mark,
+    session_counts,
+    with_attendance_rate,
+)
 from starforge.reports.semesters import in_semesters, with_semester_start
+from starforge.storage import stage_in_small_tasks
 
 
 def dated_marks(attendance: DataFrame) -> DataFrame:
@@ -33,31 +40,28 @@ def rates_by_semester(attendance: DataFrame, semesters: DataFrame) -> DataFrame:
 
 def missed_streaks(attendance: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of recorded days that a student missed in one course, with no attended day between."""
-    days = (
-        dated_marks(attendance)
-        .dropna(subset="course_id")
-        # Cleaning left one mark per day and spelling of the ids, so one shuffle serves all steps.
-        .repartition(*STUDENT_COURSE)
-        .groupBy(*STUDENT_COURSE, "session_date")
-        .agg(F.bool_or(attended()).alias("attended"))
-    )
-    so_far = (
-        Window.partitionBy(*STUDENT_COURSE)
-        .orderBy("session_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        days.withColumn("days_attended", F.count_if("attended").over(so_far))
-        .where(~F.col("attended"))
-        .groupBy(*STUDENT_COURSE, "days_attended")
+    mark = attended_mark(attendance).alias("attended")
+    marks = attendance.select(*STUDENT_COURSE, "session_date", mark).dropna()
+    # Cleaning left one mark per day and spelling of the ids. A day's best mark stands for it.
+    in_order = Window.partitionBy(*STUDENT_COURSE).orderBy("session_date", F.desc("attended"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    streaks = (
+        marks.select(
+            "*",
+            F.count_if("attended").over(so_far).alias("marks_attended"),
+            F.lag("session_date").over(in_order).alias("date_before"),
+        )
+        .where(~F.col("attended") & ~F.col("session_date").eqNullSafe(F.col("date_before")))
+        .groupBy(*STUDENT_COURSE, "marks_attended")
         .agg(
             F.min("session_date").alias("first_date"),
             F.max("session_date").alias("last_date"),
             F.count("*").alias("missed_days"),
         )
         .where(F.col("missed_days") >= min_days)
-        .drop("days_attended")
+        .drop("marks_attended")
     )
+    return stage_in_small_tasks(streaks, "streaks")
 
 
 def before_leaving(attendance: DataFrame, dropouts: DataFrame, recent_days: int = 28) -> DataFrame:

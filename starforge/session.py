@@ -40,6 +40,15 @@ _LOCAL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# Hash tables and sorts hold narrow rows at some twenty times their compressed size.
+SMALL_TASK_BYTES = 16 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 20_000
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -84,6 +93,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(frame: DataFrame) -> Iterator[None]:
+    """Inside a ``with`` block, more files behind ``frame`` make more tasks instead of larger ones.
+
+    This suits grouping by nearly unique keys, where a task keeps all that it reads in memory.
+    Settings that already give smaller tasks stay as they are.
+    """
+    spark = frame.sparkSession
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(in_bytes(spark.conf.get(key)), SMALL_TASK_BYTES) for key in _TASK_SIZES}
+    usual = spark.conf.get(_INITIAL_PARTITIONS) or spark.conf.get("spark.sql.shuffle.partitions")
+    # Shuffled rows take about three times the room of their Parquet files.
+    needed = min(3 * _file_bytes(frame) // SMALL_TASK_BYTES, _MAX_SHUFFLE_PARTITIONS)
+    if needed > int(usual):
+        sizes[_INITIAL_PARTITIONS] = needed
+    with session_settings(spark, {key: str(size) for key, size in sizes.items()}):
+        yield
+
+
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which its other users therefore never see."""
     sibling = spark.newSession()
@@ -123,3 +151,13 @@ def started_concurrently(
             yield futures
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def _file_bytes(frame: DataFrame) -> int:
+    """The size of the largest stored table that ``frame`` reads."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    stored = (source for source in sources if source.nodeName() == "LogicalRelation")
+    sizes = (source.relation().sizeInBytes() for source in stored)
+    # A source that does not know its size reports the largest long.
+    return max((size for size in sizes if size < 2**63 - 1), default=0)

@@ -10,7 +10,7 @@ from contextlib import closing
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import is_single_process
+from starforge.session import is_single_process, small_tasks
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,6 +55,12 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def stage_in_small_tasks(frame: DataFrame, label: str) -> DataFrame:
+    """Stage ``frame`` with tasks whose memory does not grow with the tables that it reads."""
+    with small_tasks(frame):
+        return stage(frame, label)
+
+
 def stage_and_count(frame: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
     """Stage ``frame``, counting in the same pass the rows for which ``condition`` holds."""
     seen = Observation()
