@@ -48,7 +48,7 @@ def stream_attendance_rate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep attendance rates current as marks arrive, late and repeated ones included."""
-    job = AttendanceRates(spark, output_folder(spark, out_dir))
+    job = AttendanceRates(spark, output_folder(spark, out_dir), large_batches=True)
     return replay(read_table(spark, data_dir, "attendance_records"), job)
 
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ from starforge.plans import labels
 from starforge.plans.cleaners import MARK_KEY, repair_marks
 from starforge.plans.measures import STUDENT_COURSE, attended, with_attendance_rate
 from starforge.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, ROW_ID, TEXT, schema_of
+from starforge.session import small_tasks
 from starforge.sinks.merge_table import MergeTable
 from starforge.storage import stage
 from starforge.streaming.job import StreamJob
@@ -25,15 +26,16 @@ from starforge.streaming.job import StreamJob
 # Up to this many bytes of session keys are broadcast to look up the marks that they displace.
 _BROADCAST_BYTES = 16 * 2**20
 
-_MARKS = schema_of(
-    student_id=TEXT,
-    course_id=TEXT,
-    session_date=DATE,
-    row_id=LONG,
-    attended=BOOLEAN,
-    displaces=BOOLEAN,
-    bucket=INT,
-)
+_MARK_COLUMNS = {
+    "student_id": TEXT,
+    "course_id": TEXT,
+    "session_date": DATE,
+    "row_id": LONG,
+    "attended": BOOLEAN,
+    "displaces": BOOLEAN,
+}
+_MARKS = schema_of(**_MARK_COLUMNS, bucket=INT)
+_COMPARED_MARKS = schema_of(**_MARK_COLUMNS, attended_before=BOOLEAN)
 _RATES = schema_of(
     student_id=TEXT,
     course_id=TEXT,
@@ -55,22 +57,53 @@ class AttendanceRates(StreamJob):
     state tells which arrivals count. Those are logged, and the log is read only when a mark is
     displaced and its share must be taken back out. Marks and rates are stored by bucket, so a batch
     reads only the buckets that it touches, and writes only the rates that it changes.
+
+    State costs a lookup and a write per mark, which pays while batches are small beside the log.
+    With ``large_batches``, each batch is instead grouped together with the whole log, to the same
+    effect. A job must resume with the choice that it began with.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        large_batches: bool = False,
+    ):
+        super().__init__(spark, folder, interval)
+        self._large_batches = large_batches
+
     def start(self, arrivals: DataFrame) -> list[StreamingQuery]:
-        counting = _marks_that_now_count(repair_marks(arrivals))
-        return [self._for_each_batch(counting, "rates", self._update)]
+        marks = _flagged(repair_marks(arrivals))
+        if self._large_batches:
+            return [self._for_each_batch(marks, "rates", self._update_from_log)]
+        return [self._for_each_batch(_marks_that_now_count(marks), "rates", self._update)]
 
     def read(self) -> DataFrame:
         return self._rates().read().drop("batch", BUCKET)
 
     def _update(self, counting: DataFrame, batch: int) -> None:
         # Reading only earlier versions makes a repeated batch compute what it did the first time.
-        marks, rates = self._marks(), self._rates()
+        marks = MergeTable(
+            self.spark, f"{self.folder}/marks", _MARKS, _first_marks, layout=by_bucket
+        )
         if self._repeats_a_time("rates", batch):
             counting = _not_yet_logged(stage(counting, "batch"), marks.unmerged(before=batch))
         added = marks.commit(with_bucket(counting, MARK_KEY), batch)
-        displaced = _displaced_marks(marks.unmerged(before=batch), added)
+        self._revise(added, _displaced_marks(marks.unmerged(before=batch), added), batch)
+
+    def _update_from_log(self, arrived: DataFrame, batch: int) -> None:
+        # The batch has a session of its own, so the size of its tasks concerns no other job.
+        spark = arrived.sparkSession
+        marks = MergeTable(spark, f"{self.folder}/marks", _COMPARED_MARKS, _first_marks)
+        counting = _marks_ahead_of_log(arrived, marks.unmerged(before=batch))
+        with small_tasks(counting):
+            added = marks.commit(counting, batch)
+        displaced = added.where("displaces").withColumn("attended", F.col("attended_before"))
+        self._revise(added, displaced, batch)
+
+    def _revise(self, added: DataFrame, displaced: DataFrame, batch: int) -> None:
+        rates = self._rates()
         gains = with_bucket(_session_gains(added, displaced), STUDENT_COURSE).persist()
         try:
             revised = _revised_rates(rates.unmerged(before=batch), gains)
@@ -78,10 +111,6 @@ class AttendanceRates(StreamJob):
         finally:
             gains.unpersist()
 
-    def _marks(self) -> MergeTable:
-        first = partial(keep_first, keys=MARK_KEY, order=ROW_ID)
-        return MergeTable(self.spark, f"{self.folder}/marks", _MARKS, first, layout=by_bucket)
-
     def _rates(self) -> MergeTable:
         path = f"{self.folder}/rates"
         return MergeTable(self.spark, path, _RATES, _latest_rates, layout=by_bucket)
@@ -91,10 +120,35 @@ def _latest_rates(rates: DataFrame) -> DataFrame:
     return keep_last(rates, STUDENT_COURSE, "batch")
 
 
-def _marks_that_now_count(marks: DataFrame) -> DataFrame:
+def _first_marks(marks: DataFrame) -> DataFrame:
+    return keep_first(marks, MARK_KEY, ROW_ID)
+
+
+def _flagged(marks: DataFrame) -> DataFrame:
+    """Marks with a flag instead of the status; it is null where the status was blank."""
+    stated = repair(marks, attendance_status=null_if_marker)
+    return stated.select(*MARK_KEY, ROW_ID, attended().alias("attended"))
+
+
+def _marks_ahead_of_log(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+    """The arrivals that now count, each with the flag of the logged mark that it displaces."""
+    earlier = logged.select(*arrived.columns, F.col(ROW_ID).alias("logged_id"))
+    return (
+        arrived.unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*MARK_KEY)
+        .agg(
+            F.min(ROW_ID).alias(ROW_ID),
+            F.min_by("attended", ROW_ID).alias("attended"),
+            F.min("logged_id").alias("logged_id"),
+            F.min_by("attended", "logged_id").alias("attended_before"),
+        )
+        .where(~F.col(ROW_ID).eqNullSafe(F.col("logged_id")))
+        .withColumn("displaces", F.isnotnull("logged_id"))
+    )
+
+
+def _marks_that_now_count(flagged: DataFrame) -> DataFrame:
     """Each session's first mark, in the batch that brings it, and whether it displaces another."""
-    # The state keeps a flag instead of the status; it is null where the status was blank.
-    flagged = repair(marks, attendance_status=null_if_marker).withColumn("attended", attended())
     return (
         flagged.withColumn("batch_time", F.current_timestamp())
         .groupBy(*MARK_KEY)

@@ -81,6 +81,27 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, folder, monkeyp
     assert_rows(rates, [("S1", "C1", 1, 2, 0.5)])
 
 
+def test_large_batches_displace_marks_without_state_for_each_session(spark, folder):
+    job = AttendanceRates(spark, folder, large_batches=True)
+    first = marks(spark, (5, "S1", "C1", "2020-01-01", "P"), (6, "S1", "C1", None, "P"))
+    assert_rows(deliver(job, first), [("S1", "C1", 2, 2, 1.0)])
+    second = marks(spark, (3, "S1", "C1", "2020-01-01", "A"), (9, "S1", "C1", "bad", "A"))
+    assert_rows(deliver(job, second.union(first)), [("S1", "C1", 1, 2, 0.5)])
+    blanks = marks(spark, (1, "S1", "C1", "2020-01-01", " "), (2, "S1", "C1", None, " "))
+    assert_rows(deliver(job, blanks), [("S1", "C1", 0, 0, None)])
+    assert not list(Path(folder).glob("progress/*/state/*"))
+
+
+@pytest.mark.parametrize("last_written", ["marks", "rates"])
+def test_a_crash_within_a_large_batch_displaces_once(spark, folder, monkeypatch, last_written):
+    job = AttendanceRates(spark, folder, large_batches=True)
+    deliver(job, marks(spark, (5, "S1", "C1", "2020-01-01", "A")))
+    with crash_after_writing(last_written, monkeypatch):
+        deliver(job, marks(spark, (1, "S1", "C1", "2020-01-01", "P")))
+    rates = deliver(job, marks(spark, (2, "S1 ", "C1", "2020-01-01", "A")))
+    assert_rows(rates, [("S1", "C1", 1, 2, 0.5)])
+
+
 def test_a_repeated_batch_still_updates_what_the_job_remembers(spark, folder, monkeypatch):
     def exams(*scores):
         return raw_frame(spark, "exam_results", "score", *((score,) for score in scores))
