@@ -5,10 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.session import session_settings
 from starforge.sinks.files import replacing
 from starforge.storage import exists, list_names, make_folder, move, scratch_folder, write_marker
 from starforge.streaming.job import StreamJob
 
+# Each open file buffers a row group, so a task sorts the rows for any further deliveries.
+_MAX_OPEN_FILES = 8
+
 
 def cut_into_deliveries(table: DataFrame, count: int, folder: str | None = None) -> list[str]:
     """Deal all rows of a table out into up to ``count`` Parquet folders, and return their paths.
@@ -20,7 +24,10 @@ def cut_into_deliveries(table: DataFrame, count: int, folder: str | None = None)
     if not exists(spark, f"{folder}/_cut"):
         delivery = F.pmod(F.monotonically_increasing_id(), F.lit(count))
         dealt = table.withColumn("delivery", delivery)
-        replacing(dealt, folder).save(format="parquet", partitionBy="delivery")
+        # Spark sorts all remaining rows of a task as soon as it has this many files open.
+        writers = str(min(count, _MAX_OPEN_FILES) + 1)
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": writers}):
+            replacing(dealt, folder).save(format="parquet", partitionBy="delivery")
         write_marker(spark, f"{folder}/_cut")
     return _deliveries(spark, folder)
 
