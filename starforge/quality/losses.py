@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.plans.cleaners import CLEANERS, REPEATED_KEY, REPEATED_ROW
 from starforge.sources.tables import Tables
+from starforge.storage import stage_in_small_tasks
 
 
 def rule_losses(raw: Tables) -> DataFrame:
@@ -17,7 +18,7 @@ def rule_losses(raw: Tables) -> DataFrame:
     counts = [count for table in raw for count in _rows_left(table, raw[table])]
     rows_in = F.lag("rows_left").over(Window.partitionBy("table_name").orderBy("rule_no"))
     is_repeat = F.col("rule_name").isin(REPEATED_KEY, REPEATED_ROW)
-    return (
+    losses = (
         reduce(DataFrame.union, counts)
         .toDF("table_name", "rule_name", "rule_no", "rows_left")
         .select(
@@ -30,6 +31,7 @@ def rule_losses(raw: Tables) -> DataFrame:
         )
         .where(F.col("rule_no") > 0)
     )
+    return stage_in_small_tasks(losses, "losses")
 
 
 def _rows_left(table: str, raw: DataFrame) -> list[DataFrame]:

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from starforge import session
-from starforge.queries import reports
+from starforge.queries import audits, reports
 from starforge.reports.attendance import missed_streaks
 from tests.support import assert_rows, complete_rows, frame, write_data_folder
 
@@ -56,3 +56,10 @@ def test_several_marks_of_a_day_count_as_its_best_one(spark):
     schema = "student_id string, course_id string, session_date date, attendance_status string"
     streaks = missed_streaks(frame(spark, schema, *rows), min_days=2)
     assert_rows(streaks, [("S1", "C1", date(2020, 1, 3), date(2020, 1, 5), 3)])
+
+
+def test_rule_losses_take_more_tasks_for_more_marks(spark, many_marks):
+    rows, tasks = rows_and_most_tasks(spark, audits.cleaning_rule_losses, many_marks)
+    losses = [(row.rule_name, row.rows_in, row.dropped_rows) for row in rows if row.rows_in]
+    assert_rows(losses, [("no_status", 4 * STUDENTS, 0), ("repeated_key", 4 * STUDENTS, STUDENTS)])
+    assert tasks > 45
