@@ -8,7 +8,7 @@ so a retried task hands out the same ones.
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.copies import CHUNK, COPIES, split_into_chunks
@@ -65,18 +65,14 @@ def expand_and_number(
     parts = _part_count(counted, rows)
     chunks = split_into_chunks(counted).withColumn("_hash", F.xxhash64(*values, CHUNK))
     chunks = chunks.withColumn("_part", F.pmod("_hash", F.lit(parts)).cast("int"))
-    # The hash settles nearly every comparison. The values only make the order repeatable.
-    so_far = (
-        Window.partitionBy("_part")
-        .orderBy("_hash", *values, COPIES)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    stop = _first_number(chunks, F.sum(COPIES), first_id) + F.sum(COPIES).over(so_far)
-    numbers = F.sequence(F.col("_stop") - F.col(COPIES), F.col("_stop") - 1)
+    place_in_part = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+    number = _first_number(chunks, F.sum(COPIES), first_id) + place_in_part
     return (
         chunks.repartitionById(parts, "_part")
-        .withColumn("_stop", stop)
-        .select(F.explode(numbers).alias(id_column), *values)
+        # The hash settles nearly every comparison. The values only make the order repeatable.
+        .sortWithinPartitions("_hash", *values, COPIES)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), COPIES)))
+        .select(number.alias(id_column), *values)
     )
 
 

@@ -23,7 +23,7 @@ from starforge.plans.dimensions import with_date_id
 from starforge.plans.measures import STUDENT_COURSE
 from starforge.schemas import FACT, LONG, STAR_SCHEMAS, TEXT, schema_of
 from starforge.sources.tables import Tables
-from starforge.storage import stage
+from starforge.storage import stage_in_small_tasks
 
 OFFERING = ["course_id", "semester_id"]
 ENROLLMENT = ["student_id", *OFFERING]
@@ -92,7 +92,8 @@ def counted_exam_driven_fact(clean: Tables) -> DataFrame:
 def number_fact(counted: DataFrame) -> DataFrame:
     """Run the joins of a counted fact once, then expand it and number its rows from 1."""
     seen = Observation()
-    stored = stage(counted.observe(seen, F.sum(COPIES).alias("rows")), "counted-fact")
+    totalled = counted.observe(seen, F.sum(COPIES).alias("rows"))
+    stored = stage_in_small_tasks(totalled, "counted-fact")
     return expand_and_number(stored, FACT_ID, rows=seen.get["rows"])
 
 

@@ -139,6 +139,15 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(ratings):
     assert "partial_min_by" in before_shuffle
 
 
+def test_copies_are_numbered_without_buffering_a_window(spark):
+    counted = spark.range(600).withColumn("copies", F.lit(200))
+    keys = expand_and_number(counted, "key")
+    assert "Window" not in planned(keys)
+    rows = keys.collect()
+    assert sorted(row.key for row in rows) == list(range(1, 120_001))
+    assert_rows(keys.where("id = 7").coalesce(1), [row for row in rows if row.id == 7])
+
+
 def test_keys_have_no_gaps_or_repeats_when_tasks_fail_halfway(spark):
     def fail_on_first_attempt(batches):
         task = TaskContext.get()
